@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 # Declared column types of the three modelled sources, in declared order.
 GAME_LINES_DDL = (
@@ -32,8 +34,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one table; filters and projections applied later reach the parquet reader."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Scan one table; filters and projections applied later reach the parquet reader.
+
+    Landing times stored without a time zone are read as session-time-zone TIMESTAMP values.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if any(isinstance(f.dataType, TimestampNTZType) for f in df.schema.fields):
+        df = df.select(*[F.col(f.name).cast("timestamp").alias(f.name) if isinstance(f.dataType, TimestampNTZType)
+                         else F.col(f.name) for f in df.schema.fields])
+    return df
 
 
 def register_tables(spark: SparkSession, tables_dir: str, names: list[str]) -> None:
