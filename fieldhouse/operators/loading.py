@@ -39,11 +39,13 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
 
 
-def load_if_absent(spark: SparkSession, df: DataFrame, namespace: str, table: str, base_dir: str) -> bool:
+def load_if_absent(spark: SparkSession, df, namespace: str, table: str, base_dir: str) -> bool:
     """Create `namespace.table` from df unless it exists; return True when this call created it.
 
-    An existing table is left untouched: no append, no refresh, no deduplication. A table whose
-    data folder completed in an earlier session is re-registered instead of loaded again.
+    df may be a DataFrame or a function returning one, called only when the table is absent, so an
+    existing table costs no work. An existing table is left untouched: no append, no refresh, no
+    deduplication. A table whose data folder completed in an earlier session is re-registered
+    instead of loaded again.
     """
     ensure_namespace(spark, namespace)
     qualified = f"`{namespace}`.`{table}`"
@@ -53,6 +55,8 @@ def load_if_absent(spark: SparkSession, df: DataFrame, namespace: str, table: st
     previous = completed_load(spark, table_dir)
     if previous is None:
         target = f"{table_dir}/run-{uuid.uuid4().hex[:12]}"
+        if callable(df):
+            df = df()
         df.write.mode("errorifexists").parquet(target)
         previous, created = target, True
     else:

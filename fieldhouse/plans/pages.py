@@ -152,3 +152,19 @@ def page_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = headers.join(played_n, "page_url", "left").join(matched_n, "page_url", "left")
     return out.select("page_url", YEAR, F.coalesce("played", F.lit(0)).cast("bigint").alias("played"),
                       F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"))
+
+
+PAGE_ARCHIVE_COVERAGE_SQL = """
+WITH t AS (SELECT regexp_extract(page_url, '/([^/]+)/years/', 1) AS league,
+                  TRY_CAST(regexp_extract(page_url, '/years/([0-9]+)', 1) AS BIGINT) AS year, http_status
+           FROM season_pages),
+l AS (SELECT DISTINCT league FROM t WHERE league <> ''),
+g AS (SELECT league, CAST(y AS BIGINT) AS year FROM l, range(1966, 2018) r(y))
+SELECT g.league, g.year, count(t.league) AS fetches, coalesce(bool_or(t.http_status = 200), false) AS landed
+FROM g LEFT JOIN t ON g.league = t.league AND g.year = t.year
+GROUP BY g.league, g.year
+"""
+PAGE_STORE_UPSERT_SQL = """
+SELECT page_url, fetched_at, http_status, body FROM season_pages
+QUALIFY row_number() OVER (PARTITION BY page_url ORDER BY fetched_at DESC) = 1
+"""
