@@ -11,7 +11,7 @@ from fieldhouse.functions.names import snake_name
 from fieldhouse.operators.latest import latest_per_key
 from fieldhouse.operators.loading import export_csv, load_if_absent, read_csv_export
 from fieldhouse.session import fresh_work_dir, unique_name
-from fieldhouse.sources.html_tables import aligned_table_rows, table_headers, table_rows
+from fieldhouse.sources.html_tables import aligned_table_rows, named_table_rows, table_headers, table_rows
 from fieldhouse.sources.page_archive import coverage, in_range, latest_fetch, url_year
 from fieldhouse.sources.tables import read_table
 
@@ -52,17 +52,16 @@ def page_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_per_key(_pages(spark, tables_dir), ["page_url"], ["fetched_at"])
 
 
-def game_table_columns(headers: DataFrame) -> list[str]:
+def game_table_columns(named_rows: DataFrame) -> list[str]:
     """Final column order of the season game table.
 
     Names are the snake-cased header names, in order of first appearance with pages ordered by year
     and URL; 'year' follows the first page's own columns, as each page's rows are tagged with it
     before the pages are stacked. Only distinct names reach the driver.
     """
-    snake = F.udf(lambda names: [snake_name(n) for n in names], "array<string>")
-    good = headers.where(F.col("error").isNull()).select(
-        url_year(F.col("page_url")).alias("__year"), "page_url", snake(F.col("columns")).alias("names"))
-    firsts = good.select("__year", "page_url", F.posexplode("names").alias("pos", "name")).where(
+    heads = named_rows.where(F.col("row_number") == 0).select(
+        url_year(F.col("page_url")).alias("__year"), "page_url", "names")
+    firsts = heads.select("__year", "page_url", F.posexplode("names").alias("pos", "name")).where(
         F.col("name") != YEAR).groupBy("name").agg(F.min(F.struct("__year", "page_url", "pos")).alias("first"))
     ranks = {r.name: (r.first["__year"], r.first["page_url"], r.first["pos"]) for r in firsts.collect()}
     if not ranks:
@@ -72,18 +71,36 @@ def game_table_columns(headers: DataFrame) -> list[str]:
     return sorted(ranks, key=lambda n: ranks[n])
 
 
-def season_games_frame(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(typed season game rows, rejected fetches) for the latest fetch of each in-range URL."""
-    latest = latest_fetch(in_range(_pages(spark, tables_dir))).checkpoint()
-    headers = table_headers(latest).checkpoint()
-    columns = game_table_columns(headers)
+def games_from_rows(named_rows: DataFrame) -> DataFrame:
+    """The typed season game table from one-pass page rows (see named_table_rows).
+
+    Each cell is picked by the position of its column name in the row's own header names, so pages
+    with different layouts align by name inside one projection; 'year' comes from the URL; then
+    every other column takes the type inferred from all of its values.
+    """
+    columns = game_table_columns(named_rows)
+    body = named_rows.where(F.col("row_number") > 0)
+
+    def cell(name):
+        pos = F.array_position(F.col("names"), F.lit(name))
+        return F.when(pos > 0, F.element_at(F.col("cells"), pos.cast("int"))).alias(name)
+
+    tagged = body.select(*[url_year(F.col("page_url")).alias(YEAR) if c == YEAR else cell(c) for c in columns])
     cell_columns = [c for c in columns if c != YEAR]
-    rows = aligned_table_rows(latest, cell_columns, rename=snake_name)
-    tagged = rows.select(*[F.col(f"`{c}`") if c != YEAR else url_year(F.col("page_url")).alias(YEAR)
-                           for c in columns]).checkpoint()
     types = infer_types(tagged, cell_columns, CSV_CANDIDATES)
-    rejects = headers.where(F.col("error").isNotNull()).select("page_url", "fetched_at", "http_status", "error")
-    return apply_types(tagged, types), rejects
+    return apply_types(tagged, types)
+
+
+def season_games_frame(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(typed season game rows, rejected fetches) for the latest fetch of each in-range URL.
+
+    Pages are parsed once; the parsed rows are checkpointed to the shared folder and both the column
+    order and the typed projection read them from there.
+    """
+    latest = latest_fetch(in_range(_pages(spark, tables_dir)))
+    named = named_table_rows(latest, rename=snake_name).checkpoint()
+    rejects = named.where(F.col("error").isNotNull()).select("page_url", "fetched_at", "http_status", "error")
+    return games_from_rows(named), rejects
 
 
 def ingest_season_pages(spark: SparkSession, tables_dir: str, namespace: str | None = None,

@@ -312,3 +312,47 @@ def aligned_table_rows(pages: DataFrame, columns: list[str], rename=lambda n: n)
     schema = "page_url string, row_number bigint, " + ", ".join(f"c{i} string" for i in range(len(columns)))
     parsed = inputs.mapInPandas(lambda it: _aligned_batches(it, columns, rename), schema)
     return parsed.select("page_url", "row_number", *[F.col(f"c{i}").alias(n) for i, n in enumerate(columns)])
+
+
+NAMED_SCHEMA = ("page_url string, fetched_at timestamp, http_status int, row_number bigint, "
+                "names array<string>, cells array<string>, error string")
+
+
+def _named_batches(batches, rename):
+    def empty():
+        return {"page_url": [], "fetched_at": [], "http_status": [], "row_number": [], "names": [], "cells": [],
+                "error": []}
+
+    def add(out, url, fetched, status, number, names, cells, error):
+        out["page_url"].append(url)
+        out["fetched_at"].append(fetched)
+        out["http_status"].append(status)
+        out["row_number"].append(number)
+        out["names"].append(names)
+        out["cells"].append(cells)
+        out["error"].append(error)
+
+    for pdf in batches:
+        out = empty()
+        for url, fetched, status, body in zip(pdf["page_url"], pdf["fetched_at"], pdf["http_status"], pdf["body"]):
+            names, rows, error = parse_first_table(body if isinstance(body, str) else None)
+            if error:
+                add(out, url, fetched, status, None, None, None, error)
+                continue
+            renamed = [rename(n) for n in names]
+            add(out, url, fetched, status, 0, renamed, None, None)
+            for number, cells in enumerate(rows, start=1):
+                add(out, url, fetched, status, number, renamed, cells, None)
+                if len(out["page_url"]) >= BATCH_ROWS:
+                    yield pd.DataFrame(out)
+                    out = empty()
+        if out["page_url"]:
+            yield pd.DataFrame(out)
+
+
+def named_table_rows(pages: DataFrame, rename=lambda n: n) -> DataFrame:
+    """Every fetch's first table in one pass: a row_number 0 row carrying the (renamed) header names,
+    one row per body row with its cells and the names, or one row with the error for a fetch
+    without a table."""
+    inputs = pages.select("page_url", "fetched_at", "http_status", "body")
+    return inputs.mapInPandas(lambda it: _named_batches(it, rename), NAMED_SCHEMA)
