@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.functions.numbers import DECIMAL_PATTERN
 
 # Text shapes accepted by each candidate type.
 BOOLEAN_PATTERN = r"(?i)^(true|false)$"
 BIGINT_PATTERN = r"^-?(0|[1-9][0-9]*)$"
+# A decimal number without leading zeros, so codes such as 02035 stay text.
+DOUBLE_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -41,7 +42,7 @@ def _fits(type_name: str, c: Column) -> Column:
     if type_name == "BIGINT":
         return c.rlike(BIGINT_PATTERN) & c.try_cast("bigint").isNotNull()
     if type_name == "DOUBLE":
-        return c.rlike(DECIMAL_PATTERN) & c.try_cast("double").isNotNull()
+        return c.rlike(DOUBLE_PATTERN) & c.try_cast("double").isNotNull()
     if type_name == "DATE":
         return F.coalesce(_iso_date(c), _us_date(c)).isNotNull()
     if type_name == "TIMESTAMP":
