@@ -55,19 +55,22 @@ def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact null counts and HyperLogLog++ distinct-value estimates for every game column, in one pass."""
+    """Exact null counts and HyperLogLog++ distinct-value estimates for every game column, in one pass.
+
+    Each row is unpivoted into one (column, null flag, 64-bit value hash) entry per column and a
+    single sketch per column is aggregated map-side, so one pass serves all columns and a sketch
+    never grows with the data.
+    """
     df = read_table(spark, tables_dir, "game_lines")
-    aggs = []
-    for name in df.columns:
-        aggs.append(F.count_if(F.col(name).isNull()).alias(f"n_{name}"))
-        aggs.append(F.approx_count_distinct(F.col(name), rsd).alias(f"d_{name}"))
-    wide = df.agg(*aggs)
-    rows = F.inline(F.array(*[
-        F.struct(F.lit(name).alias("column_name"), F.col(f"n_{name}").alias("nulls"),
-                 F.col(f"d_{name}").cast("bigint").alias("approx_distinct"))
+    entries = df.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(name).isNull().alias("is_null"),
+                 F.xxhash64(F.col(name)).alias("h"))
         for name in df.columns
-    ]))
-    return wide.select(rows)
+    ])))
+    stats = entries.groupBy("column_name").agg(
+        F.count_if("is_null").alias("nulls"),
+        F.approx_count_distinct(F.when(~F.col("is_null"), F.col("h")), rsd).alias("approx_distinct"))
+    return stats.select("column_name", "nulls", F.col("approx_distinct").cast("bigint").alias("approx_distinct"))
 
 
 def unparsed_total_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
