@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -71,3 +72,26 @@ def unique_name(prefix: str) -> str:
 
 
 __all__ = ["build_session", "checkpoint_dir", "fresh_work_dir", "exists", "local_path", "unique_name"]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers, once per Spark context.
+
+    Executors unpickle the functions that mapInPandas, applyInPandas and pandas UDFs run, so they
+    need the package; a zip of its modules is added to the context like a --py-files entry.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_fieldhouse_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="fieldhouse-py-"), "fieldhouse.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    sc._fieldhouse_shipped = True

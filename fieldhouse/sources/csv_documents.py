@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.names import header_names
+from fieldhouse.sources import spread_documents
 
 BATCH_ROWS = 4096
 HEADER_SCHEMA = "file_name string, landed_at timestamp, columns array<string>, names array<string>, records bigint"
@@ -59,7 +60,7 @@ def _header_batches(batches: Iterator[pd.DataFrame], count_records: bool) -> Ite
 
 def csv_headers(docs: DataFrame, count_records: bool = False) -> DataFrame:
     """One row per document: its header fields exactly as written and, on request, its record count."""
-    inputs = docs.select("file_name", "landed_at", "content")
+    inputs = spread_documents(docs.select("file_name", "landed_at", "content"), "file_name")
     return inputs.mapInPandas(lambda it: _header_batches(it, count_records), HEADER_SCHEMA)
 
 
@@ -109,7 +110,7 @@ def csv_records(docs: DataFrame, columns: list[str]) -> DataFrame:
 
     Fields beyond a file's header are dropped; columns a file lacks are null.
     """
-    inputs = docs.select("file_name", "landed_at", "content")
+    inputs = spread_documents(docs.select("file_name", "landed_at", "content"), "file_name")
     schema = "file_name string, landed_at timestamp, record_number bigint, " + ", ".join(
         f"c{i} string" for i in range(len(columns)))
     parsed = inputs.mapInPandas(lambda it: _record_batches(it, columns), schema)

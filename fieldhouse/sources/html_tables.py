@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.names import header_names
+from fieldhouse.sources import spread_documents
 
 NO_BODY = "no_body"
 NO_TABLE = "no_table"
@@ -246,7 +247,7 @@ def table_headers(pages: DataFrame) -> DataFrame:
 
     Parsing stops as soon as the header is settled, so this pass reads little of each page.
     """
-    inputs = pages.select("page_url", "fetched_at", "http_status", "body")
+    inputs = spread_documents(pages.select("page_url", "fetched_at", "http_status", "body"), "page_url")
     return inputs.mapInPandas(_header_batches, HEADER_SCHEMA)
 
 
@@ -269,7 +270,7 @@ def _row_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def table_rows(pages: DataFrame) -> DataFrame:
     """One row per body row of every fetch's first table: page_url, fetched_at, row_number, cells."""
-    inputs = pages.select("page_url", "fetched_at", "body")
+    inputs = spread_documents(pages.select("page_url", "fetched_at", "body"), "page_url")
     return inputs.mapInPandas(_row_batches, ROW_SCHEMA)
 
 
@@ -308,7 +309,7 @@ def aligned_table_rows(pages: DataFrame, columns: list[str], rename=lambda n: n)
 
     columns is the final column order; header names that rename to none of them are dropped.
     """
-    inputs = pages.select("page_url", "body")
+    inputs = spread_documents(pages.select("page_url", "body"), "page_url")
     schema = "page_url string, row_number bigint, " + ", ".join(f"c{i} string" for i in range(len(columns)))
     parsed = inputs.mapInPandas(lambda it: _aligned_batches(it, columns, rename), schema)
     return parsed.select("page_url", "row_number", *[F.col(f"c{i}").alias(n) for i, n in enumerate(columns)])
@@ -354,5 +355,5 @@ def named_table_rows(pages: DataFrame, rename=lambda n: n) -> DataFrame:
     """Every fetch's first table in one pass: a row_number 0 row carrying the (renamed) header names,
     one row per body row with its cells and the names, or one row with the error for a fetch
     without a table."""
-    inputs = pages.select("page_url", "fetched_at", "http_status", "body")
+    inputs = spread_documents(pages.select("page_url", "fetched_at", "http_status", "body"), "page_url")
     return inputs.mapInPandas(lambda it: _named_batches(it, rename), NAMED_SCHEMA)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+from fieldhouse.session import ship_package
+
 # Declared column types of the three modelled sources, in declared order.
 GAME_LINES_DDL = (
     "schedule_date DATE, schedule_season BIGINT, schedule_week STRING, schedule_playoff BOOLEAN, "
@@ -38,6 +40,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
     Landing times stored without a time zone are read as session-time-zone TIMESTAMP values.
     """
+    ship_package(spark)
     df = spark.read.parquet(table_path(tables_dir, name))
     if any(isinstance(f.dataType, TimestampNTZType) for f in df.schema.fields):
         df = df.select(*[F.col(f.name).cast("timestamp").alias(f.name) if isinstance(f.dataType, TimestampNTZType)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.names import header_names
+from fieldhouse.sources import spread_documents
 
 UNREADABLE = "unreadable"
 BATCH_ROWS = 4096
@@ -262,7 +263,8 @@ def _header_batches(batches):
 
 def workbook_headers(docs: DataFrame) -> DataFrame:
     """One row per workbook: its first sheet's header cells, or error 'unreadable'."""
-    return docs.select("file_name", "landed_at", "content").mapInPandas(_header_batches, HEADER_SCHEMA)
+    inputs = spread_documents(docs.select("file_name", "landed_at", "content"), "file_name")
+    return inputs.mapInPandas(_header_batches, HEADER_SCHEMA)
 
 
 def _row_batches(batches, dates_as_iso):
@@ -295,7 +297,7 @@ def workbook_rows(docs: DataFrame, dates_as_iso: bool = False) -> DataFrame:
     Values are raw text (numbers as stored); with dates_as_iso, date-styled numbers become
     yyyy-MM-dd dates in the workbook's own date system.
     """
-    inputs = docs.select("file_name", "landed_at", "content")
+    inputs = spread_documents(docs.select("file_name", "landed_at", "content"), "file_name")
     return inputs.mapInPandas(lambda it: _row_batches(it, dates_as_iso), ROW_SCHEMA)
 
 
@@ -335,7 +337,7 @@ def _aligned_batches(batches, columns, rename):
 def aligned_workbook_rows(docs: DataFrame, columns: list[str], rename=lambda n: n) -> DataFrame:
     """Data rows of every readable workbook's first sheet, each cell placed in the column of its
     renamed header, date-styled numbers as yyyy-MM-dd dates."""
-    inputs = docs.select("file_name", "landed_at", "content")
+    inputs = spread_documents(docs.select("file_name", "landed_at", "content"), "file_name")
     schema = "file_name string, landed_at timestamp, row_number bigint, " + ", ".join(
         f"c{i} string" for i in range(len(columns)))
     parsed = inputs.mapInPandas(lambda it: _aligned_batches(it, columns, rename), schema)

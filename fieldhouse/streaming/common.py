@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from fieldhouse.session import fresh_work_dir
+from fieldhouse.session import fresh_work_dir, ship_package
 from fieldhouse.sources.tables import read_table
 
 
@@ -16,6 +16,7 @@ def file_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
 
     The schema comes from the table itself; landing times without a zone become session TIMESTAMPs.
     """
+    ship_package(spark)
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
