@@ -43,8 +43,8 @@ def workbook_columns(headers: DataFrame) -> list[str]:
     return [r.name for r in sorted(rows, key=lambda r: (r.first.landed_at, r.first.file_name, r.first.pos))]
 
 
-def odds_games_frame(spark: SparkSession, tables_dir: str, keep_provenance: bool = False):
-    """(typed odds rows of each file's latest landing, rejected files)."""
+def odds_games_frame(spark: SparkSession, tables_dir: str, keep_provenance: bool = False, with_headers: bool = False):
+    """(typed odds rows of each file's latest landing, rejected files[, per-file header rows])."""
     latest = latest_landing(_docs(spark, tables_dir)).checkpoint()
     headers = workbook_headers(latest).checkpoint()
     columns = workbook_columns(headers)
@@ -54,6 +54,8 @@ def odds_games_frame(spark: SparkSession, tables_dir: str, keep_provenance: bool
     if not keep_provenance:
         typed = typed.drop(*_PROVENANCE)
     rejects = headers.where(F.col("error").isNotNull()).select("file_name", "landed_at", "error")
+    if with_headers:
+        return typed, rejects, headers
     return typed, rejects
 
 
@@ -79,7 +81,7 @@ def export_odds_csv(spark: SparkSession, tables_dir: str, folder: str | None = N
 def odds_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per readable workbook (latest landing): rows, rows matching a game, and matches whose closing
     home line agrees with the game's home line (the favourite's spread seen from the home side)."""
-    odds, _ = odds_games_frame(spark, tables_dir, keep_provenance=True)
+    odds, _, headers = odds_games_frame(spark, tables_dir, keep_provenance=True, with_headers=True)
     rows = odds.select(
         "file_name", "row_number",
         F.col("date").cast("date").alias("k_date"), F.col("home_team").cast("string").alias("k_home"),
@@ -102,8 +104,7 @@ def odds_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_file = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
     m = matched.groupBy("file_name").agg(F.count(F.lit(1)).alias("matched"))
     a = agree.groupBy("file_name").agg(F.count(F.lit(1)).alias("line_agrees"))
-    readable = latest_landing(_docs(spark, tables_dir))
-    files = workbook_headers(readable).where(F.col("error").isNull()).select("file_name").distinct()
+    files = headers.where(F.col("error").isNull()).select("file_name").distinct()
     out = files.join(per_file, "file_name", "left").join(m, "file_name", "left").join(a, "file_name", "left")
     return out.select("file_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                      for c in ["rows", "matched", "line_agrees"]])

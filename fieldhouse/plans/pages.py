@@ -11,7 +11,7 @@ from fieldhouse.functions.names import snake_name
 from fieldhouse.operators.latest import latest_per_key
 from fieldhouse.operators.loading import export_csv, load_if_absent, read_csv_export
 from fieldhouse.session import fresh_work_dir, unique_name
-from fieldhouse.sources.html_tables import aligned_table_rows, named_table_rows, table_headers, table_rows
+from fieldhouse.sources.html_tables import named_cell, named_table_rows, table_headers, table_rows
 from fieldhouse.sources.page_archive import coverage, in_range, latest_fetch, url_year
 from fieldhouse.sources.tables import read_table
 
@@ -80,12 +80,7 @@ def games_from_rows(named_rows: DataFrame) -> DataFrame:
     """
     columns = game_table_columns(named_rows)
     body = named_rows.where(F.col("row_number") > 0)
-
-    def cell(name):
-        pos = F.array_position(F.col("names"), F.lit(name))
-        return F.when(pos > 0, F.element_at(F.col("cells"), pos.cast("int"))).alias(name)
-
-    tagged = body.select(*[url_year(F.col("page_url")).alias(YEAR) if c == YEAR else cell(c) for c in columns])
+    tagged = body.select(*[url_year(F.col("page_url")).alias(YEAR) if c == YEAR else named_cell(c) for c in columns])
     cell_columns = [c for c in columns if c != YEAR]
     types = infer_types(tagged, cell_columns, CSV_CANDIDATES)
     return apply_types(tagged, types)
@@ -140,11 +135,10 @@ def page_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     and the winner's and loser's points. Each played row is expanded into its two possible
     home/away readings and semi-joined to the distinct game keys, so no pairs are enumerated.
     """
-    pages = latest_fetch(_pages(spark, tables_dir))
-    headers = table_headers(pages).where(F.col("error").isNull()).select(
-        "page_url", url_year(F.col("page_url")).alias(YEAR))
+    named = named_table_rows(latest_fetch(_pages(spark, tables_dir)), rename=snake_name).checkpoint()
+    headers = named.where(F.col("row_number") == 0).select("page_url", url_year(F.col("page_url")).alias(YEAR))
     needed = ["date", "winning_team", "losing_team", "pts_w", "pts_l"]
-    rows = aligned_table_rows(pages, needed, rename=snake_name)
+    rows = named.where(F.col("row_number") > 0).select("page_url", "row_number", *[named_cell(c) for c in needed])
     whole = r"^[0-9]+$"
     played = rows.where(F.col("pts_w").rlike(whole) & F.col("pts_l").rlike(whole)).select(
         "page_url", "row_number",

@@ -143,6 +143,8 @@ class _FirstTableParser(HTMLParser):
 
 
 def _span(value) -> int:
+    if value is None:
+        return 1
     try:
         n = int(str(value).strip())
     except (TypeError, ValueError):
@@ -274,47 +276,6 @@ def table_rows(pages: DataFrame) -> DataFrame:
     return inputs.mapInPandas(_row_batches, ROW_SCHEMA)
 
 
-def _aligned_batches(batches, columns, rename):
-    index = {name: i for i, name in enumerate(columns)}
-
-    def empty():
-        return {"page_url": [], "row_number": [], **{f"c{i}": [] for i in range(len(columns))}}
-
-    for pdf in batches:
-        out, n = empty(), 0
-        for url, body in zip(pdf["page_url"], pdf["body"]):
-            names, rows, error = parse_first_table(body if isinstance(body, str) else None)
-            if error:
-                continue
-            slots = [index.get(rename(name)) for name in names]
-            for number, cells in enumerate(rows, start=1):
-                row = [None] * len(columns)
-                for slot, value in zip(slots, cells):
-                    if slot is not None:
-                        row[slot] = value
-                out["page_url"].append(url)
-                out["row_number"].append(number)
-                for i, value in enumerate(row):
-                    out[f"c{i}"].append(value)
-                n += 1
-                if n >= BATCH_ROWS:
-                    yield pd.DataFrame(out)
-                    out, n = empty(), 0
-        if n:
-            yield pd.DataFrame(out)
-
-
-def aligned_table_rows(pages: DataFrame, columns: list[str], rename=lambda n: n) -> DataFrame:
-    """Body rows of every page's first table, each cell placed in the column of its renamed header.
-
-    columns is the final column order; header names that rename to none of them are dropped.
-    """
-    inputs = spread_documents(pages.select("page_url", "body"), "page_url")
-    schema = "page_url string, row_number bigint, " + ", ".join(f"c{i} string" for i in range(len(columns)))
-    parsed = inputs.mapInPandas(lambda it: _aligned_batches(it, columns, rename), schema)
-    return parsed.select("page_url", "row_number", *[F.col(f"c{i}").alias(n) for i, n in enumerate(columns)])
-
-
 NAMED_SCHEMA = ("page_url string, fetched_at timestamp, http_status int, row_number bigint, "
                 "names array<string>, cells array<string>, error string")
 
@@ -357,3 +318,9 @@ def named_table_rows(pages: DataFrame, rename=lambda n: n) -> DataFrame:
     without a table."""
     inputs = spread_documents(pages.select("page_url", "fetched_at", "http_status", "body"), "page_url")
     return inputs.mapInPandas(lambda it: _named_batches(it, rename), NAMED_SCHEMA)
+
+
+def named_cell(name: str) -> F.Column:
+    """The cell of a named_table_rows row whose header name is `name`, or null when the page lacks it."""
+    pos = F.array_position(F.col("names"), F.lit(name))
+    return F.when(pos > 0, F.element_at(F.col("cells"), pos.cast("int"))).alias(name)
