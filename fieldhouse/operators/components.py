@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from fieldhouse.session import materialize
 
 
 def connected_components(edges: DataFrame, group_cols: list[str], src: str, dst: str,
@@ -12,18 +13,19 @@ def connected_components(edges: DataFrame, group_cols: list[str], src: str, dst:
     component within its group (graphs of different groups never connect).
 
     Each round every vertex takes the least label among itself and its neighbours; the round's
-    labels are checkpointed to the shared checkpoint folder, which cuts the lineage and makes the
+    labels are written to the shared checkpoint folder, which cuts the lineage and makes the
     change count cheap. Rounds needed grow with the graph's diameter, not its size.
     """
-    both = edges.select(*group_cols, F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
-        edges.select(*group_cols, F.col(dst).alias("a"), F.col(src).alias("b"))).distinct().checkpoint()
-    labels = both.select(*group_cols, F.col("a").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
+    both = materialize(edges.select(*group_cols, F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
+        edges.select(*group_cols, F.col(dst).alias("a"), F.col(src).alias("b"))).distinct(), "graph-edges")
+    labels = materialize(both.select(*group_cols, F.col("a").alias("v")).distinct().withColumn("label", F.col("v")),
+                         "graph-labels")
     for _ in range(max_rounds):
         offers = both.join(labels.select(*group_cols, F.col("v").alias("b"), F.col("label").alias("offer")),
                            [*group_cols, "b"]).groupBy(*group_cols, "a").agg(F.min("offer").alias("best"))
-        new = labels.join(offers.withColumnRenamed("a", "v"), [*group_cols, "v"], "left").select(
+        new = materialize(labels.join(offers.withColumnRenamed("a", "v"), [*group_cols, "v"], "left").select(
             *group_cols, "v", F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"),
-            (F.col("best") < F.col("label")).alias("moved")).checkpoint()
+            (F.col("best") < F.col("label")).alias("moved")), "graph-labels")
         moved = new.where(F.col("moved")).limit(1).count()
         labels = new.drop("moved")
         if not moved:

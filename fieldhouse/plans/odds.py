@@ -13,6 +13,7 @@ from fieldhouse.session import fresh_work_dir, unique_name
 from fieldhouse.sources.csv_documents import latest_landing
 from fieldhouse.sources.tables import read_table
 from fieldhouse.sources.workbooks import UNREADABLE, aligned_workbook_rows, workbook_headers, workbook_rows
+from fieldhouse.session import materialize
 
 _PROVENANCE = ["file_name", "landed_at", "row_number"]
 
@@ -45,10 +46,10 @@ def workbook_columns(headers: DataFrame) -> list[str]:
 
 def odds_games_frame(spark: SparkSession, tables_dir: str, keep_provenance: bool = False, with_headers: bool = False):
     """(typed odds rows of each file's latest landing, rejected files[, per-file header rows])."""
-    latest = latest_landing(_docs(spark, tables_dir)).checkpoint()
-    headers = workbook_headers(latest).checkpoint()
+    latest = materialize(latest_landing(_docs(spark, tables_dir)), "workbooks")
+    headers = materialize(workbook_headers(latest), "workbook-headers")
     columns = workbook_columns(headers)
-    rows = aligned_workbook_rows(latest, columns, rename=snake_name).checkpoint()
+    rows = materialize(aligned_workbook_rows(latest, columns, rename=snake_name), "workbook-rows")
     types = infer_types(rows, columns, WORKBOOK_CANDIDATES)
     typed = apply_types(rows, types)
     if not keep_provenance:

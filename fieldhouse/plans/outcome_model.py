@@ -21,6 +21,7 @@ from fieldhouse.functions.numbers import decimal_or_null
 from fieldhouse.operators.dedup import distinct_rows
 from fieldhouse.plans.betting import with_favorite_side
 from fieldhouse.sources.tables import read_table
+from fieldhouse.session import materialize
 
 HELD_OUT_SEASONS = 5
 NUMERIC = ["spread_size", "favorite_home", "total_line", "temperature", "wind", "humidity",
@@ -106,8 +107,8 @@ def evaluate_target(rows: DataFrame, label: str, test_from_season: int) -> tuple
 
 def line_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and score both models; one metrics row per target on the held-out latest seasons."""
-    rows = feature_rows(read_table(spark, tables_dir, "game_lines"), read_table(spark, tables_dir, "teams"),
-                        read_table(spark, tables_dir, "venues")).checkpoint()
+    rows = materialize(feature_rows(read_table(spark, tables_dir, "game_lines"), read_table(spark, tables_dir, "teams"),
+                                    read_table(spark, tables_dir, "venues")), "model-rows")
     labelled = rows.where(F.col("covers").isNotNull() | F.col("goes_over").isNotNull())
     last = labelled.agg(F.max("season_key")).first()[0]
     test_from = (last or 0) - HELD_OUT_SEASONS + 1

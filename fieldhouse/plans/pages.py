@@ -14,6 +14,7 @@ from fieldhouse.session import fresh_work_dir, unique_name
 from fieldhouse.sources.html_tables import named_cell, named_table_rows, table_headers, table_rows
 from fieldhouse.sources.page_archive import coverage, in_range, latest_fetch, url_year
 from fieldhouse.sources.tables import read_table
+from fieldhouse.session import materialize
 
 YEAR = "year"
 # Month names that belong to the following calendar year within a season (post-season games).
@@ -93,7 +94,7 @@ def season_games_frame(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
     order and the typed projection read them from there.
     """
     latest = latest_fetch(in_range(_pages(spark, tables_dir)))
-    named = named_table_rows(latest, rename=snake_name).checkpoint()
+    named = materialize(named_table_rows(latest, rename=snake_name), "page-rows")
     rejects = named.where(F.col("error").isNotNull()).select("page_url", "fetched_at", "http_status", "error")
     return games_from_rows(named), rejects
 
@@ -135,17 +136,17 @@ def page_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     and the winner's and loser's points. Each played row is expanded into its two possible
     home/away readings and semi-joined to the distinct game keys, so no pairs are enumerated.
     """
-    named = named_table_rows(latest_fetch(_pages(spark, tables_dir)), rename=snake_name).checkpoint()
+    named = materialize(named_table_rows(latest_fetch(_pages(spark, tables_dir)), rename=snake_name), "page-rows")
     headers = named.where(F.col("row_number") == 0).select("page_url", url_year(F.col("page_url")).alias(YEAR))
     needed = ["date", "winning_team", "losing_team", "pts_w", "pts_l"]
     rows = named.where(F.col("row_number") > 0).select("page_url", "row_number", *[named_cell(c) for c in needed])
     whole = r"^[0-9]+$"
-    played = rows.where(F.col("pts_w").rlike(whole) & F.col("pts_l").rlike(whole)).select(
+    played = materialize(rows.where(F.col("pts_w").rlike(whole) & F.col("pts_l").rlike(whole)).select(
         "page_url", "row_number",
         _row_date(F.col("date"), url_year(F.col("page_url"))).alias("d"),
         F.col("winning_team").alias("w"), F.col("losing_team").alias("l"),
         F.col("pts_w").cast("bigint").alias("pw"), F.col("pts_l").cast("bigint").alias("pl"),
-    ).checkpoint()
+    ), "played-rows")
     readings = played.select("page_url", "row_number", F.inline(F.array(
         F.struct(F.col("d").alias("k_date"), F.col("w").alias("k_home"), F.col("l").alias("k_away"),
                  F.col("pw").alias("k_sh"), F.col("pl").alias("k_sa")),

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from fieldhouse.operators.components import connected_components
 from fieldhouse.operators.dedup import distinct_rows
 from fieldhouse.sources.tables import read_table
+from fieldhouse.session import materialize
 
 SOLVE_SCHEMA = ("schedule_season bigint, component string, team string, p double, q double, "
                 "s_part double, t_part double, pq double, qq double")
@@ -63,11 +64,11 @@ def _solve_component(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def margin_ratings(games: DataFrame) -> DataFrame:
     """(schedule_season, team, rating, home_edge) from completed distinct game rows."""
-    g = games.select(
+    g = materialize(games.select(
         "schedule_season", F.col("team_home").alias("home"), F.col("team_away").alias("away"),
         (F.col("score_home") - F.col("score_away")).cast("double").alias("y"),
         F.when(F.col("stadium_neutral") == F.lit(False), 1.0).otherwise(0.0).alias("s"),
-    ).checkpoint()
+    ), "rating-games")
     comps = connected_components(g, ["schedule_season"], "home", "away").select(
         "schedule_season", F.col("vertex").alias("team"), "component")
     g = g.join(comps.withColumnRenamed("team", "home"), ["schedule_season", "home"])
@@ -86,7 +87,7 @@ def margin_ratings(games: DataFrame) -> DataFrame:
     entries = diag.select("schedule_season", "component", "i", "j", "w", "b", "c").unionByName(off)
     entries = entries.join(scalars, ["schedule_season", "component"])
     solved = entries.groupBy("schedule_season", "component").applyInPandas(_solve_component, SOLVE_SCHEMA)
-    solved = solved.checkpoint()
+    solved = materialize(solved, "rating-solutions")
     per_component = solved.select("schedule_season", "component", "s_part", "t_part", "pq", "qq").distinct()
     season = per_component.groupBy("schedule_season").agg(
         F.sum("s_part").alias("S"), F.sum("t_part").alias("T"), F.sum("pq").alias("PQ"), F.sum("qq").alias("QQ"))

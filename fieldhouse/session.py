@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "fieldhouse", shuffle_partitions: int = 8,
@@ -95,3 +95,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(target)
     sc._fieldhouse_shipped = True
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write df once as parquet under the shared checkpoint folder and return a scan of it.
+
+    This cuts the lineage like a reliable checkpoint, but in a single job (a checkpoint of an
+    uncached plan computes it twice) and with file statistics the planner can use to size joins.
+    A lost executor costs only the re-read of files on shared storage.
+    """
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

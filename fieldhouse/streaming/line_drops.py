@@ -19,6 +19,7 @@ from fieldhouse.plans.line_files import LINES_FILE_PATTERN
 from fieldhouse.plans.models import GAME_COLUMNS
 from fieldhouse.sources.csv_documents import read_csv_documents
 from fieldhouse.streaming.common import file_stream, run_folders
+from fieldhouse.session import materialize
 
 KEY = ["__date", "team_home", "team_away"]
 _ORDER = ["landed_at", "record_number"]
@@ -52,7 +53,7 @@ def run_line_drops(spark: SparkSession, drops_dir: str, out_dir: str, max_files_
     store = SnapshotTable(spark, output)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        landings = batch.where(F.col("file_name").rlike(LINES_FILE_PATTERN)).checkpoint()
+        landings = materialize(batch.where(F.col("file_name").rlike(LINES_FILE_PATTERN)), "line-landings")
         previous = store.read(before=batch_id)
         if landings.isEmpty():
             if previous is not None:

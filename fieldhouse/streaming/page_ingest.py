@@ -19,6 +19,7 @@ from fieldhouse.plans.pages import games_from_rows
 from fieldhouse.sources.html_tables import NAMED_SCHEMA, named_table_rows
 from fieldhouse.sources.page_archive import in_range, latest_fetch
 from fieldhouse.streaming.common import file_stream, run_folders
+from fieldhouse.session import materialize
 
 
 class PageStores:
@@ -35,9 +36,9 @@ class PageStores:
         if prev_w is not None:
             stale = (fetches["page_url"] == prev_w["page_url"]) & (prev_w["fetched_at"] >= fetches["fetched_at"])
             fetches = fetches.join(prev_w, stale, "left_anti")
-        newer = fetches.checkpoint()
+        newer = materialize(fetches, "page-fetches")
         urls = newer.select("page_url").distinct()
-        parsed = named_table_rows(newer, rename=snake_name).checkpoint()
+        parsed = materialize(named_table_rows(newer, rename=snake_name), "page-rows")
         prev_rows = self.rows.read(before=batch_id)
         if prev_rows is None:
             prev_rows = spark.createDataFrame([], NAMED_SCHEMA)
