@@ -254,3 +254,72 @@ SELECT wind_band, count(*) AS games, avg(t) AS mean_total_points, count(*) FILTE
        count(*) FILTER (WHERE gap < 0) AS unders
 FROM b GROUP BY wind_band
 """
+
+
+def spread_band(size: F.Column) -> F.Column:
+    """Bands of the favourite's spread size in points: '0-3', '3.5-7', '7.5-10', '10.5+'."""
+    return (F.when(size <= 3, "0-3").when(size <= 7, "3.5-7").when(size <= 10, "7.5-10").otherwise("10.5+"))
+
+
+def cover_rate_by_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often favourites cover, push or miss by size of the spread, over completed distinct games."""
+    games, teams = _inputs(spark, tables_dir)
+    done = distinct_rows(games).where(F.col("score_home").isNotNull() & F.col("score_away").isNotNull())
+    sided = with_favorite_side(done, teams)
+    margin = F.col("score_home") - F.col("score_away")
+    fav_margin = F.when(F.col("favorite_side") == "home", margin).when(F.col("favorite_side") == "away", -margin)
+    gap = fav_margin + F.col("spread_favorite")
+    rows = sided.select(spread_band(F.abs(F.col("spread_favorite"))).alias("spread_band"), gap.alias("gap")).where(
+        F.col("gap").isNotNull())
+    out = rows.groupBy("spread_band").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if(F.col("gap") > 0).alias("covers"),
+        F.count_if(F.col("gap") == 0).alias("pushes"), F.count_if(F.col("gap") < 0).alias("misses"))
+    decided = F.col("covers") + F.col("misses")
+    return out.select("spread_band", "games", "covers", "pushes", "misses",
+                      F.when(decided > 0, F.col("covers") / decided).alias("cover_rate"))
+
+
+def temperature_band(temp: F.Column) -> F.Column:
+    """'freezing' under 32 F, 'cold' 32 to 49, 'mild' 50 to 69, 'hot' 70 or more, 'unknown' when missing."""
+    return (F.when(temp.isNull(), "unknown").when(temp < 32, "freezing").when(temp < 50, "cold")
+            .when(temp < 70, "mild").otherwise("hot"))
+
+
+def venue_weather_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring and over/under results by venue type and temperature band, for completed distinct
+    games paired with every venue row of exactly their stadium name."""
+    games = read_table(spark, tables_dir, "game_lines")
+    venues = read_table(spark, tables_dir, "venues").select("stadium_name", "stadium_type")
+    done = distinct_rows(games).where(F.col("score_home").isNotNull() & F.col("score_away").isNotNull())
+    pairs = done.join(venues, done["stadium"] == venues["stadium_name"], "inner")
+    total = F.col("score_home") + F.col("score_away")
+    gap = total - decimal_or_null(F.col("over_under_line"))
+    return pairs.groupBy("stadium_type", temperature_band(F.col("weather_temperature")).alias("temperature_band")).agg(
+        F.count(F.lit(1)).alias("games"),
+        F.avg(total).cast("double").alias("mean_total_points"),
+        F.count_if(gap > 0).alias("overs"),
+        F.count_if(gap < 0).alias("unders"),
+    )
+
+
+COVER_RATE_BY_SPREAD_SQL = OUTCOMES_BASE_SQL + """
+SELECT CASE WHEN abs(spread_favorite) <= 3 THEN '0-3' WHEN abs(spread_favorite) <= 7 THEN '3.5-7'
+            WHEN abs(spread_favorite) <= 10 THEN '7.5-10' ELSE '10.5+' END AS spread_band,
+       count(*) AS games, count(*) FILTER (WHERE spread_gap > 0) AS covers,
+       count(*) FILTER (WHERE spread_gap = 0) AS pushes, count(*) FILTER (WHERE spread_gap < 0) AS misses,
+       CASE WHEN count(*) FILTER (WHERE spread_gap <> 0) > 0
+            THEN (count(*) FILTER (WHERE spread_gap > 0)) / (count(*) FILTER (WHERE spread_gap <> 0)) END AS cover_rate
+FROM r WHERE spread_gap IS NOT NULL GROUP BY 1
+"""
+VENUE_WEATHER_SCORING_SQL = f"""
+WITH g AS (SELECT DISTINCT * FROM game_lines WHERE score_home IS NOT NULL AND score_away IS NOT NULL)
+SELECT v.stadium_type,
+       CASE WHEN weather_temperature IS NULL THEN 'unknown' WHEN weather_temperature < 32 THEN 'freezing'
+            WHEN weather_temperature < 50 THEN 'cold' WHEN weather_temperature < 70 THEN 'mild' ELSE 'hot' END
+         AS temperature_band,
+       count(*) AS games, avg(score_home + score_away) AS mean_total_points,
+       count(*) FILTER (WHERE (score_home + score_away) - ({DECIMAL_SQL}) > 0) AS overs,
+       count(*) FILTER (WHERE (score_home + score_away) - ({DECIMAL_SQL}) < 0) AS unders
+FROM g JOIN venues v ON g.stadium = v.stadium_name
+GROUP BY 1, 2
+"""

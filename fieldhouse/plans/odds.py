@@ -109,3 +109,26 @@ def odds_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = files.join(per_file, "file_name", "left").join(m, "file_name", "left").join(a, "file_name", "left")
     return out.select("file_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                      for c in ["rows", "matched", "line_agrees"]])
+
+
+def odds_line_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season, how often and how far the home line and the total moved from open to close.
+
+    Rows are the typed first-sheet rows of each workbook's latest landing; a game dated January or
+    February belongs to the previous calendar year's season.
+    """
+    games, _ = odds_games_frame(spark, tables_dir)
+    date = F.col("date").cast("date")
+    season = (F.year(date) - F.when(F.month(date) <= 2, 1).otherwise(0)).cast("bigint")
+    line_move = F.col("home_line_close").try_cast("double") - F.col("home_line_open").try_cast("double")
+    total_move = F.col("total_score_close").try_cast("double") - F.col("total_score_open").try_cast("double")
+    rows = games.select(season.alias("season"), line_move.alias("lm"), total_move.alias("tm"))
+    return rows.where(F.col("season").isNotNull()).groupBy("season").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count("lm").alias("line_pairs"),
+        F.count_if(F.col("lm") != 0).alias("lines_moved"),
+        F.avg(F.abs("lm")).alias("mean_abs_line_move"),
+        F.count("tm").alias("total_pairs"),
+        F.count_if(F.col("tm") != 0).alias("totals_moved"),
+        F.avg(F.abs("tm")).alias("mean_abs_total_move"),
+    )

@@ -12,6 +12,8 @@ CASES = [
     (betting.team_season_records, betting.TEAM_SEASON_RECORDS_SQL),
     (betting.home_edge_by_venue_type, betting.HOME_EDGE_BY_VENUE_TYPE_SQL),
     (betting.totals_by_wind_band, betting.TOTALS_BY_WIND_BAND_SQL),
+    (betting.cover_rate_by_spread, betting.COVER_RATE_BY_SPREAD_SQL),
+    (betting.venue_weather_scoring, betting.VENUE_WEATHER_SCORING_SQL),
 ]
 
 
