@@ -11,7 +11,7 @@ from fieldhouse.functions.text import BLANK_PATTERN, light_normal
 from fieldhouse.operators.dedup import distinct_rows, repeated_rows
 from fieldhouse.operators.identity import with_stable_id
 from fieldhouse.operators.loading import load_if_absent
-from fieldhouse.session import fresh_work_dir, unique_name
+from fieldhouse.session import fresh_work_dir, materialize, unique_name
 from fieldhouse.sources.tables import read_table
 
 
@@ -26,7 +26,8 @@ def game_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
     games = read_table(spark, tables_dir, "game_lines").select(*key)
     keyed = games.where(F.col("schedule_date").isNotNull() & F.col("team_home").isNotNull()
                         & F.col("team_away").isNotNull())
-    counts = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+    # The keys are written once, so the clash check and the ids read them instead of the game table.
+    counts = materialize(keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")), "game-keys")
     return with_stable_id(counts, key, "game_id").select(*key, "game_id", "rows")
 
 

@@ -68,3 +68,18 @@ def test_load_if_absent_leaves_existing_table(spark, tmp_path):
     assert load_if_absent(spark, spark.range(100), "t_load_once", "numbers", base) is False
     assert load_if_absent(spark, lambda: 1 / 0, "t_load_once", "numbers", base) is False
     assert spark.table("t_load_once.numbers").count() == 4
+
+
+def test_csv_export_round_trips_awkward_text(spark, tmp_path):
+    from fieldhouse.operators.loading import export_csv, read_csv_export
+    # Made-up values with the characters CSV must quote or keep.
+    rows = [(1, 'comma, inside'), (2, 'say "hi"'), (3, "two\nlines"), (4, "  outer spaces  "), (5, "Ünïcødé"),
+            (6, None), (7, "crlf\r\ninside")]
+    df = spark.createDataFrame(rows, "id bigint, text string")
+    folder = str(tmp_path / "out")
+    export_csv(df, folder)
+    export_csv(df, folder)  # a second export replaces the first
+    back = read_csv_export(spark, folder, df.schema)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda r: r[0])
+    header = next(p for p in (tmp_path / "out").glob("part-*.csv") if p.stat().st_size > 0).read_text().split("\n")[0]
+    assert header == "id,text"
