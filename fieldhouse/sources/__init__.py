@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 
 
-def spread_documents(docs: DataFrame, key: str) -> DataFrame:
-    """Spread documents over at least as many tasks as the cluster has cores before parsing them.
+def spread_documents(docs: DataFrame) -> DataFrame:
+    """Spread documents over as many tasks as the cluster has cores before parsing them.
 
     A small table of large documents often scans as a single partition, which would parse every
-    document in one task; hashing on the document key spreads them evenly. Inputs that already scan
-    as enough partitions are left as they are, so large tables pay no extra shuffle.
+    document in one task. Round-robin placement spreads them evenly even when one page or file
+    name accounts for a large share of the documents. Inputs that already scan as enough partitions
+    are left as they are, so large tables pay no extra shuffle.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
     if docs.rdd.getNumPartitions() >= cores:
         return docs
-    return docs.repartition(cores * 2, key)
+    return docs.repartition(cores)

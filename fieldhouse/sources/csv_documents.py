@@ -24,6 +24,8 @@ from fieldhouse.functions.names import header_names
 from fieldhouse.sources import spread_documents
 
 BATCH_ROWS = 4096
+# Long free-text fields (weather notes, addresses) must not hit the reader's default field limit.
+csv.field_size_limit(2**31 - 1)
 HEADER_SCHEMA = "file_name string, landed_at timestamp, columns array<string>, names array<string>, records bigint"
 
 
@@ -60,7 +62,7 @@ def _header_batches(batches: Iterator[pd.DataFrame], count_records: bool) -> Ite
 
 def csv_headers(docs: DataFrame, count_records: bool = False) -> DataFrame:
     """One row per document: its header fields exactly as written and, on request, its record count."""
-    inputs = spread_documents(docs.select("file_name", "landed_at", "content"), "file_name")
+    inputs = spread_documents(docs.select("file_name", "landed_at", "content"))
     return inputs.mapInPandas(lambda it: _header_batches(it, count_records), HEADER_SCHEMA)
 
 
@@ -110,7 +112,7 @@ def csv_records(docs: DataFrame, columns: list[str]) -> DataFrame:
 
     Fields beyond a file's header are dropped; columns a file lacks are null.
     """
-    inputs = spread_documents(docs.select("file_name", "landed_at", "content"), "file_name")
+    inputs = spread_documents(docs.select("file_name", "landed_at", "content"))
     schema = "file_name string, landed_at timestamp, record_number bigint, " + ", ".join(
         f"c{i} string" for i in range(len(columns)))
     parsed = inputs.mapInPandas(lambda it: _record_batches(it, columns), schema)

@@ -249,7 +249,7 @@ def table_headers(pages: DataFrame) -> DataFrame:
 
     Parsing stops as soon as the header is settled, so this pass reads little of each page.
     """
-    inputs = spread_documents(pages.select("page_url", "fetched_at", "http_status", "body"), "page_url")
+    inputs = spread_documents(pages.select("page_url", "fetched_at", "http_status", "body"))
     return inputs.mapInPandas(_header_batches, HEADER_SCHEMA)
 
 
@@ -272,7 +272,7 @@ def _row_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def table_rows(pages: DataFrame) -> DataFrame:
     """One row per body row of every fetch's first table: page_url, fetched_at, row_number, cells."""
-    inputs = spread_documents(pages.select("page_url", "fetched_at", "body"), "page_url")
+    inputs = spread_documents(pages.select("page_url", "fetched_at", "body"))
     return inputs.mapInPandas(_row_batches, ROW_SCHEMA)
 
 
@@ -316,7 +316,7 @@ def named_table_rows(pages: DataFrame, rename=lambda n: n) -> DataFrame:
     """Every fetch's first table in one pass: a row_number 0 row carrying the (renamed) header names,
     one row per body row with its cells and the names, or one row with the error for a fetch
     without a table."""
-    inputs = spread_documents(pages.select("page_url", "fetched_at", "http_status", "body"), "page_url")
+    inputs = spread_documents(pages.select("page_url", "fetched_at", "http_status", "body"))
     return inputs.mapInPandas(lambda it: _named_batches(it, rename), NAMED_SCHEMA)
 
 

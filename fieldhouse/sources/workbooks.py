@@ -30,6 +30,9 @@ from fieldhouse.sources import spread_documents
 
 UNREADABLE = "unreadable"
 BATCH_ROWS = 4096
+# Rows read ahead before a sheet starts streaming out: a damaged sheet within this many rows is
+# rejected whole; a larger sheet streams with bounded memory and fails its task if damaged later.
+READ_AHEAD_ROWS = 200_000
 # Built-in number formats that show dates or times.
 BUILTIN_DATE_FORMATS = set(range(14, 23)) | set(range(27, 37)) | set(range(45, 48)) | set(range(50, 59))
 _DATE_TOKENS = re.compile(r"[dmyhs]", re.I)
@@ -251,7 +254,9 @@ def _header_batches(batches):
         columns, errors = [], []
         for content in pdf["content"]:
             try:
-                header, _ = first_sheet(content)
+                header, body = first_sheet(content)
+                for _ in body:  # the whole sheet must read, not just its first row
+                    pass
                 columns.append(header)
                 errors.append(None)
             except Exception:
@@ -262,11 +267,37 @@ def _header_batches(batches):
 
 
 def workbook_headers(docs: DataFrame) -> DataFrame:
-    """One row per workbook: its first sheet's header cells, or error 'unreadable'."""
-    inputs = spread_documents(docs.select("file_name", "landed_at", "content"), "file_name")
+    """One row per workbook: its first sheet's header cells, or error 'unreadable' when the archive or
+    any part of its first sheet cannot be read."""
+    inputs = spread_documents(docs.select("file_name", "landed_at", "content"))
     return inputs.mapInPandas(_header_batches, HEADER_SCHEMA)
 
 
+def sheet_rows(content, dates_as_iso: bool = False):
+    """(header, rows iterator) of a readable first sheet, or None when the workbook is unreadable.
+
+    Up to READ_AHEAD_ROWS rows are read before anything is returned, so ordinary workbooks are
+    checked whole; past that, rows stream and an error fails the task instead of giving partial rows.
+    """
+    try:
+        header, body = first_sheet(content, dates_as_iso)
+        ahead = []
+        for row in body:
+            ahead.append(row)
+            if len(ahead) >= READ_AHEAD_ROWS:
+                break
+        else:
+            return header, iter(ahead)
+    except Exception:
+        return None
+
+    def rest():
+        yield from ahead
+        yield from body
+
+    return header, rest()
+
+
 def _row_batches(batches, dates_as_iso):
     def empty():
         return {"file_name": [], "landed_at": [], "row_number": [], "cells": []}
@@ -274,12 +305,10 @@ def _row_batches(batches, dates_as_iso):
     for pdf in batches:
         out = empty()
         for name, landed, content in zip(pdf["file_name"], pdf["landed_at"], pdf["content"]):
-            try:
-                _, body = first_sheet(content, dates_as_iso)
-                rows = list(body)
-            except Exception:
+            opened = sheet_rows(content, dates_as_iso)
+            if opened is None:
                 continue
-            for number, cells in rows:
+            for number, cells in opened[1]:
                 out["file_name"].append(name)
                 out["landed_at"].append(landed)
                 out["row_number"].append(number)
@@ -297,7 +326,7 @@ def workbook_rows(docs: DataFrame, dates_as_iso: bool = False) -> DataFrame:
     Values are raw text (numbers as stored); with dates_as_iso, date-styled numbers become
     yyyy-MM-dd dates in the workbook's own date system.
     """
-    inputs = spread_documents(docs.select("file_name", "landed_at", "content"), "file_name")
+    inputs = spread_documents(docs.select("file_name", "landed_at", "content"))
     return inputs.mapInPandas(lambda it: _row_batches(it, dates_as_iso), ROW_SCHEMA)
 
 
@@ -310,11 +339,10 @@ def _aligned_batches(batches, columns, rename):
     for pdf in batches:
         out, n = empty(), 0
         for name, landed, content in zip(pdf["file_name"], pdf["landed_at"], pdf["content"]):
-            try:
-                header, body = first_sheet(content, dates_as_iso=True)
-                rows = list(body)
-            except Exception:
+            opened = sheet_rows(content, dates_as_iso=True)
+            if opened is None:
                 continue
+            header, rows = opened
             slots = [index.get(rename(h)) for h in header_names(header)]
             for number, cells in rows:
                 row = [None] * len(columns)
@@ -337,7 +365,7 @@ def _aligned_batches(batches, columns, rename):
 def aligned_workbook_rows(docs: DataFrame, columns: list[str], rename=lambda n: n) -> DataFrame:
     """Data rows of every readable workbook's first sheet, each cell placed in the column of its
     renamed header, date-styled numbers as yyyy-MM-dd dates."""
-    inputs = spread_documents(docs.select("file_name", "landed_at", "content"), "file_name")
+    inputs = spread_documents(docs.select("file_name", "landed_at", "content"))
     schema = "file_name string, landed_at timestamp, row_number bigint, " + ", ".join(
         f"c{i} string" for i in range(len(columns)))
     parsed = inputs.mapInPandas(lambda it: _aligned_batches(it, columns, rename), schema)
