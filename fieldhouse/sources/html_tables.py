@@ -153,34 +153,36 @@ def _span(value) -> int:
 
 
 def _grid(rows):
-    """Expand column and row spans into a rectangular list of value lists."""
-    grid, pending = [], {}
+    """Expand column and row spans into value lists, one per row."""
+    grid = []
+    carried: dict[int, tuple[str | None, int]] = {}  # column -> (value, rows it still covers)
+
+    def take_carried(out, col):
+        value, left = carried.pop(col)
+        if left > 1:
+            carried[col] = (value, left - 1)
+        out.append(value)
+
     for _, cells in rows:
         out, col = [], 0
-        queue = list(cells)
-        while queue or any(c >= col for c in pending):
-            while col in pending:
-                value, left = pending[col]
-                out.append(value)
-                if left <= 1:
-                    del pending[col]
-                else:
-                    pending[col] = (value, left - 1)
+        for parts, _, colspan, rowspan in cells:
+            while col in carried:
+                take_carried(out, col)
                 col += 1
-            if not queue:
-                if pending and max(pending) >= col:
-                    out.append(None)
-                    col += 1
-                    continue
-                break
-            parts, _, colspan, rowspan = queue.pop(0)
             text = "".join(parts).strip()
             value = text if text else None
             for _ in range(colspan):
                 out.append(value)
                 if rowspan > 1:
-                    pending[col] = (value, rowspan - 1)
+                    carried[col] = (value, rowspan - 1)
                 col += 1
+        later = [c for c in carried if c >= col]
+        while later and col <= max(later):
+            if col in carried:
+                take_carried(out, col)
+            else:
+                out.append(None)
+            col += 1
         grid.append(out)
     return grid
 

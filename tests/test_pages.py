@@ -156,3 +156,11 @@ def test_headers_and_reconciliation(spark, odd):
     assert {r.page_url for r in rec} == {r.page_url for r in heads}
     assert all(0 <= r.matched <= r.played for r in rec)
     assert sum(r.matched for r in rec) > 0.9 * sum(r.played for r in rec)
+
+
+def test_row_spans_fill_following_rows():
+    page = ("<table><tr><th>A</th><th>B</th><th>C</th></tr><tr><td>1</td><td rowspan=3>r</td><td>x</td></tr>"
+            "<tr><td>2</td></tr><tr><td>3</td><td>z</td></tr><tr><td>4</td></tr></table>")
+    assert parse_first_table(page)[1] == [["1", "r", "x"], ["2", "r", None], ["3", "r", "z"], ["4", None, None]]
+    trailing = "<table><tr><th>A</th><th>B</th><th>C</th></tr><tr><td>1<td>2<td rowspan=2>r<tr><td>3</table>"
+    assert parse_first_table(trailing)[1] == [["1", "2", "r"], ["3", None, "r"]]
