@@ -35,8 +35,11 @@ def completed_load(spark: SparkSession, table_dir: str) -> str | None:
     return sorted(done)[0][2] if done else None
 
 
-def ensure_namespace(spark: SparkSession, namespace: str) -> None:
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
+    """Create the namespace if absent; with a location, its folder lies there rather than in the
+    session's default warehouse."""
+    where = f" LOCATION '{location.rstrip('/')}/{namespace}.db'" if location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`{where}")
 
 
 def load_if_absent(spark: SparkSession, df, namespace: str, table: str, base_dir: str) -> bool:
@@ -47,7 +50,7 @@ def load_if_absent(spark: SparkSession, df, namespace: str, table: str, base_dir
     deduplication. A table whose data folder completed in an earlier session is re-registered
     instead of loaded again.
     """
-    ensure_namespace(spark, namespace)
+    ensure_namespace(spark, namespace, f"{base_dir.rstrip('/')}/_namespaces")
     qualified = f"`{namespace}`.`{table}`"
     if spark.catalog.tableExists(f"{namespace}.{table}"):
         return False
