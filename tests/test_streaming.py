@@ -65,3 +65,17 @@ def test_line_drops_equal_batch_upsert(spark, odd):
     want = line_files.line_results_upsert(spark, odd)
     assert sorted(got.columns) == sorted(want.columns)
     assert rows(got.select(*want.columns)) == rows(want)
+
+
+def test_replayed_batch_changes_nothing(spark, odd):
+    out = tempfile.mkdtemp()
+    stores = page_ingest.PageStores(spark, out)
+    fetches = spark.read.parquet(f"{odd}/season_pages.parquet")
+    first, second = fetches.randomSplit([1.0, 1.0], seed=2)
+    stores.apply(first, 0)
+    stores.apply(second, 1)
+    before = rows(stores.games())
+    # A restart replays batch 1: the stores already hold version 1, so nothing is rewritten.
+    stores.apply(second, 1)
+    assert rows(stores.games()) == before
+    assert sorted(stores.rows.versions()) == [0, 1]
