@@ -1,0 +1,62 @@
+"""Distributed conjugate gradients for graph Laplacian systems, one system per connected graph.
+
+For every group and right-hand side v (summing to zero over the group's vertices) this finds the
+x orthogonal to the all-ones vector with L x = v, where L = D - W is the weighted Laplacian of
+the group's connected graph. Vectors are DataFrames of (group, rhs, vertex, value); each iteration
+multiplies by L with one join of the edge list and one aggregation, and all groups advance
+together. Iterates are written to the shared checkpoint folder each step, so lineage stays short
+and a lost executor costs one step.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldhouse.session import materialize
+
+
+def solve_laplacian(degrees: DataFrame, edges: DataFrame, keys: list[str], rhs: list[str],
+                    tol: float = 1e-13, max_iter: int = 10_000) -> DataFrame:
+    """Solve L x = v per group and per right-hand side.
+
+    degrees: keys + i + deg + one column per rhs name (the right-hand sides' entries at vertex i).
+    edges:   keys + i + j + w for i != j, listed in both directions.
+    Returns keys + i + one column per rhs name holding the solution.
+    """
+    problem = [*keys, "k"]
+    vec = degrees.select(*keys, "i", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("k"), F.col(name).cast("double").alias("v")) for name in rhs
+    ])).alias("e")).select(*keys, "i", F.col("e.k").alias("k"), F.col("e.v").alias("v"))
+    norms = vec.groupBy(*problem).agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("vnorm"))
+    state = materialize(vec.join(norms, problem).select(
+        *problem, "i", F.lit(0.0).alias("x"), F.col("v").alias("r"), F.lit(0.0).alias("p"),
+        F.lit(None).cast("double").alias("rr_prev"), "vnorm"), "cg-state")
+    deg = degrees.select(*keys, "i", F.col("deg").cast("double").alias("deg"))
+    for _ in range(max_iter):
+        rr = state.groupBy(*problem).agg(F.sum(F.col("r") * F.col("r")).alias("rr"))
+        step = state.join(rr, problem).withColumn(
+            "active", F.sqrt(F.col("rr")) > F.lit(tol) * F.greatest(F.col("vnorm"), F.lit(1e-300)))
+        if step.where("active").limit(1).count() == 0:
+            break
+        beta = F.when(F.col("rr_prev").isNull() | (F.col("rr_prev") == 0), 0.0).otherwise(
+            F.col("rr") / F.col("rr_prev"))
+        step = step.withColumn("p", F.when(F.col("active"), F.col("r") + beta * F.col("p")).otherwise(0.0))
+        spread = edges.join(step.select(*problem, F.col("i").alias("j"), F.col("p").alias("pj")), [*keys, "j"])
+        wp = spread.groupBy(*problem, "i").agg(F.sum(F.col("w") * F.col("pj")).alias("wp"))
+        step = step.join(deg, [*keys, "i"]).join(wp, [*problem, "i"], "left").withColumn(
+            "ap", F.col("deg") * F.col("p") - F.coalesce(F.col("wp"), F.lit(0.0)))
+        pap = step.groupBy(*problem).agg(F.sum(F.col("p") * F.col("ap")).alias("pap"))
+        step = step.join(pap, problem)
+        alpha = F.when(F.col("active") & (F.col("pap") > 0), F.col("rr") / F.col("pap")).otherwise(0.0)
+        state = materialize(step.select(
+            *problem, "i", (F.col("x") + alpha * F.col("p")).alias("x"),
+            (F.col("r") - alpha * F.col("ap")).alias("r"), "p",
+            F.when(F.col("active"), F.col("rr")).otherwise(F.col("rr_prev")).alias("rr_prev"), "vnorm"),
+            "cg-state")
+    else:
+        raise RuntimeError("conjugate gradients did not converge")
+    # Remove any drift along the all-ones direction, then lay the right-hand sides out as columns.
+    mean = state.groupBy(*problem).agg(F.avg("x").alias("mx"))
+    x = state.join(mean, problem).select(*problem, "i", (F.col("x") - F.col("mx")).alias("x"))
+    return x.groupBy(*keys, "i").pivot("k", rhs).agg(F.first("x"))

@@ -10,8 +10,10 @@ through h, so the job:
   1. finds each season's connected sets of teams (label propagation on the game graph);
   2. aggregates the normal-equation entries per set in Spark: game counts per team pair, and per
      team the signed margin and site sums;
-  3. solves each set's small system in a grouped pandas task: with L the set's game Laplacian,
-     p = L+ b and q = L+ c (b the margin sums, c the site sums), plus two scalars per set;
+  3. solves each set's system: with L the set's game Laplacian, p = L+ b and q = L+ c (b the
+     margin sums, c the site sums), plus two scalars per set. A set of up to max_dense_teams teams
+     is solved in a grouped pandas task (its pair counts, not its games, reach the task); larger
+     sets are solved by distributed conjugate gradients;
   4. combines the scalars per season into h, and takes ratings r = p - q*h.
 """
 
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.operators.components import connected_components
+from fieldhouse.operators.laplacian import solve_laplacian
 from fieldhouse.operators.dedup import distinct_rows
 from fieldhouse.sources.tables import read_table
 from fieldhouse.session import materialize
@@ -62,7 +65,23 @@ def _solve_component(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def margin_ratings(games: DataFrame) -> DataFrame:
+def _solve_large(entries: DataFrame) -> DataFrame:
+    """SOLVE_SCHEMA rows for sets too large for one task, by distributed conjugate gradients."""
+    keys = ["schedule_season", "component"]
+    degrees = entries.where(F.col("i") == F.col("j")).select(*keys, "i", F.col("w").alias("deg"), "b", "c")
+    edges = entries.where(F.col("i") != F.col("j")).select(*keys, "i", "j", "w")
+    x = solve_laplacian(degrees, edges, keys, ["b", "c"]).withColumnRenamed("b", "p").withColumnRenamed("c", "q")
+    joined = x.join(degrees.select(*keys, "i", "c"), [*keys, "i"])
+    scalars = entries.select(*keys, "ss", "sy").distinct()
+    sums = joined.groupBy(*keys).agg(
+        F.sum(F.col("c") * F.col("q")).alias("cq"), F.sum(F.col("c") * F.col("p")).alias("cp"),
+        F.sum(F.col("p") * F.col("q")).alias("pq"), F.sum(F.col("q") * F.col("q")).alias("qq")).join(scalars, keys)
+    sums = sums.select(*keys, (F.col("ss") - F.col("cq")).alias("s_part"), (F.col("sy") - F.col("cp")).alias("t_part"),
+                       "pq", "qq")
+    return x.join(sums, keys).select(*keys, F.col("i").alias("team"), "p", "q", "s_part", "t_part", "pq", "qq")
+
+
+def margin_ratings(games: DataFrame, max_dense_teams: int = 2000) -> DataFrame:
     """(schedule_season, team, rating, home_edge) from completed distinct game rows."""
     g = materialize(games.select(
         "schedule_season", F.col("team_home").alias("home"), F.col("team_away").alias("away"),
@@ -85,8 +104,14 @@ def margin_ratings(games: DataFrame) -> DataFrame:
     scalars = g.groupBy("schedule_season", "component").agg(
         F.sum(F.col("s") * F.col("s")).alias("ss"), F.sum(F.col("s") * F.col("y")).alias("sy"))
     entries = diag.select("schedule_season", "component", "i", "j", "w", "b", "c").unionByName(off)
-    entries = entries.join(scalars, ["schedule_season", "component"])
-    solved = entries.groupBy("schedule_season", "component").applyInPandas(_solve_component, SOLVE_SCHEMA)
+    sizes = diag.groupBy("schedule_season", "component").agg(F.count(F.lit(1)).alias("teams"))
+    entries = materialize(entries.join(scalars, ["schedule_season", "component"]).join(
+        sizes, ["schedule_season", "component"]), "rating-entries")
+    small = entries.where(F.col("teams") <= max_dense_teams).drop("teams")
+    solved = small.groupBy("schedule_season", "component").applyInPandas(_solve_component, SOLVE_SCHEMA)
+    large = entries.where(F.col("teams") > max_dense_teams).drop("teams")
+    if not large.isEmpty():
+        solved = solved.unionByName(_solve_large(large))
     solved = materialize(solved, "rating-solutions")
     per_component = solved.select("schedule_season", "component", "s_part", "t_part", "pq", "qq").distinct()
     season = per_component.groupBy("schedule_season").agg(
