@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 _NON_ALNUM = re.compile(r"[^a-z0-9]+")
 
 
@@ -31,3 +34,21 @@ def header_names(cells: list[str | None]) -> list[str]:
 def snake_name(name: str) -> str:
     """Lower-case, each run of characters other than a-z and 0-9 made one underscore, none at the ends."""
     return _NON_ALNUM.sub("_", name.lower()).strip("_")
+
+
+def named_cell(name: str) -> Column:
+    """From a row carrying its document's header `names` and its `cells`, the cell under `name`,
+    or null when the document has no such column. Lets documents with different layouts align by
+    name inside one projection."""
+    pos = F.array_position(F.col("names"), F.lit(name))
+    return F.when(pos > 0, F.element_at(F.col("cells"), pos.cast("int"))).alias(name)
+
+
+def first_appearance(named_rows: DataFrame, order_cols: list[str]) -> list[str]:
+    """Distinct header names of the documents' marker rows (row_number 0), ordered by their first
+    appearance: documents ordered by order_cols, then position. Only distinct names reach the driver."""
+    firsts = named_rows.where(F.col("row_number") == 0).select(
+        *order_cols, F.posexplode("names").alias("pos", "name")).groupBy("name").agg(
+        F.min(F.struct(*order_cols, "pos")).alias("first"))
+    rows = firsts.collect()
+    return [r.name for r in sorted(rows, key=lambda r: tuple(r.first))]

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.inference import WORKBOOK_CANDIDATES, apply_types, infer_types
-from fieldhouse.functions.names import header_names, snake_name
+from fieldhouse.functions.names import first_appearance, named_cell, snake_name
 from fieldhouse.operators.loading import export_csv, load_if_absent, read_csv_export
 from fieldhouse.plans.betting import with_favorite_side
 from fieldhouse.session import fresh_work_dir, unique_name
 from fieldhouse.sources.csv_documents import latest_landing
 from fieldhouse.sources.tables import read_table
-from fieldhouse.sources.workbooks import UNREADABLE, aligned_workbook_rows, workbook_headers, workbook_rows
+from fieldhouse.sources.workbooks import UNREADABLE, named_workbook_rows, workbook_headers, workbook_rows
 from fieldhouse.session import materialize
 
 _PROVENANCE = ["file_name", "landed_at", "row_number"]
@@ -33,30 +33,24 @@ def workbook_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heads.where(F.col("error").isNotNull()).select("file_name", "landed_at", F.lit(UNREADABLE).alias("error"))
 
 
-def workbook_columns(headers: DataFrame) -> list[str]:
-    """Snake-cased header names of all readable workbooks, in order of first appearance with files
-    ordered by landing time and name; only distinct names reach the driver."""
-    snake = F.udf(lambda cells: [snake_name(n) for n in header_names(cells)], "array<string>")
-    good = headers.where(F.col("error").isNull()).select("landed_at", "file_name", snake("columns").alias("names"))
-    firsts = good.select("landed_at", "file_name", F.posexplode("names").alias("pos", "name")).groupBy("name").agg(
-        F.min(F.struct("landed_at", "file_name", "pos")).alias("first"))
-    rows = firsts.collect()
-    return [r.name for r in sorted(rows, key=lambda r: (r.first.landed_at, r.first.file_name, r.first.pos))]
+def odds_games_frame(spark: SparkSession, tables_dir: str, keep_provenance: bool = False, with_files: bool = False):
+    """(typed odds rows of each file's latest landing, rejected files[, readable file names]).
 
-
-def odds_games_frame(spark: SparkSession, tables_dir: str, keep_provenance: bool = False, with_headers: bool = False):
-    """(typed odds rows of each file's latest landing, rejected files[, per-file header rows])."""
-    latest = materialize(latest_landing(_docs(spark, tables_dir)), "workbooks")
-    headers = materialize(workbook_headers(latest), "workbook-headers")
-    columns = workbook_columns(headers)
-    rows = materialize(aligned_workbook_rows(latest, columns, rename=snake_name), "workbook-rows")
+    Workbooks are parsed once; the parsed rows are written to the shared folder, and column
+    discovery, typing and the rejects all read them from there. Columns are the snake-cased header
+    names in order of first appearance, files ordered by landing time and name.
+    """
+    named = materialize(named_workbook_rows(latest_landing(_docs(spark, tables_dir)), rename=snake_name),
+                        "workbook-rows")
+    columns = first_appearance(named, ["landed_at", "file_name"])
+    rows = named.where(F.col("row_number") > 0).select(*_PROVENANCE, *[named_cell(c) for c in columns])
     types = infer_types(rows, columns, WORKBOOK_CANDIDATES)
     typed = apply_types(rows, types)
     if not keep_provenance:
         typed = typed.drop(*_PROVENANCE)
-    rejects = headers.where(F.col("error").isNotNull()).select("file_name", "landed_at", "error")
-    if with_headers:
-        return typed, rejects, headers
+    rejects = named.where(F.col("error").isNotNull()).select("file_name", "landed_at", "error")
+    if with_files:
+        return typed, rejects, named.where(F.col("row_number") == 0).select("file_name")
     return typed, rejects
 
 
@@ -82,7 +76,7 @@ def export_odds_csv(spark: SparkSession, tables_dir: str, folder: str | None = N
 def odds_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per readable workbook (latest landing): rows, rows matching a game, and matches whose closing
     home line agrees with the game's home line (the favourite's spread seen from the home side)."""
-    odds, _, headers = odds_games_frame(spark, tables_dir, keep_provenance=True, with_headers=True)
+    odds, _, files = odds_games_frame(spark, tables_dir, keep_provenance=True, with_files=True)
     rows = odds.select(
         "file_name", "row_number",
         F.col("date").cast("date").alias("k_date"), F.col("home_team").cast("string").alias("k_home"),
@@ -105,7 +99,7 @@ def odds_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_file = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
     m = matched.groupBy("file_name").agg(F.count(F.lit(1)).alias("matched"))
     a = agree.groupBy("file_name").agg(F.count(F.lit(1)).alias("line_agrees"))
-    files = headers.where(F.col("error").isNull()).select("file_name").distinct()
+    files = files.distinct()
     out = files.join(per_file, "file_name", "left").join(m, "file_name", "left").join(a, "file_name", "left")
     return out.select("file_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                      for c in ["rows", "matched", "line_agrees"]])

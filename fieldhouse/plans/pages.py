@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldhouse.functions.inference import CSV_CANDIDATES, apply_types, infer_types
-from fieldhouse.functions.names import snake_name
+from fieldhouse.functions.names import named_cell, snake_name
 from fieldhouse.operators.latest import latest_per_key
 from fieldhouse.operators.loading import export_csv, load_if_absent, read_csv_export
 from fieldhouse.session import fresh_work_dir, unique_name
-from fieldhouse.sources.html_tables import named_cell, named_table_rows, table_headers, table_rows
+from fieldhouse.sources.html_tables import named_table_rows, table_headers, table_rows
 from fieldhouse.sources.page_archive import coverage, in_range, latest_fetch, url_year
 from fieldhouse.sources.tables import read_table
 from fieldhouse.session import materialize

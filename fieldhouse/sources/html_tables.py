@@ -321,8 +321,3 @@ def named_table_rows(pages: DataFrame, rename=lambda n: n) -> DataFrame:
     inputs = spread_documents(pages.select("page_url", "fetched_at", "http_status", "body"))
     return inputs.mapInPandas(lambda it: _named_batches(it, rename), NAMED_SCHEMA)
 
-
-def named_cell(name: str) -> F.Column:
-    """The cell of a named_table_rows row whose header name is `name`, or null when the page lacks it."""
-    pos = F.array_position(F.col("names"), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.col("cells"), pos.cast("int"))).alias(name)

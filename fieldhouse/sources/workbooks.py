@@ -330,44 +330,44 @@ def workbook_rows(docs: DataFrame, dates_as_iso: bool = False) -> DataFrame:
     return inputs.mapInPandas(lambda it: _row_batches(it, dates_as_iso), ROW_SCHEMA)
 
 
-def _aligned_batches(batches, columns, rename):
-    index = {name: i for i, name in enumerate(columns)}
+NAMED_SCHEMA = ("file_name string, landed_at timestamp, row_number bigint, names array<string>, "
+                "cells array<string>, error string")
 
+
+def _named_batches(batches, rename):
     def empty():
-        return {"file_name": [], "landed_at": [], "row_number": [], **{f"c{i}": [] for i in range(len(columns))}}
+        return {"file_name": [], "landed_at": [], "row_number": [], "names": [], "cells": [], "error": []}
+
+    def add(out, name, landed, number, names, cells, error):
+        out["file_name"].append(name)
+        out["landed_at"].append(landed)
+        out["row_number"].append(number)
+        out["names"].append(names)
+        out["cells"].append(cells)
+        out["error"].append(error)
 
     for pdf in batches:
-        out, n = empty(), 0
+        out = empty()
         for name, landed, content in zip(pdf["file_name"], pdf["landed_at"], pdf["content"]):
             opened = sheet_rows(content, dates_as_iso=True)
             if opened is None:
+                add(out, name, landed, None, None, None, UNREADABLE)
                 continue
             header, rows = opened
-            slots = [index.get(rename(h)) for h in header_names(header)]
+            names = [rename(h) for h in header_names(header)]
+            add(out, name, landed, 0, names, None, None)
             for number, cells in rows:
-                row = [None] * len(columns)
-                for slot, value in zip(slots, cells):
-                    if slot is not None:
-                        row[slot] = value
-                out["file_name"].append(name)
-                out["landed_at"].append(landed)
-                out["row_number"].append(number)
-                for i, value in enumerate(row):
-                    out[f"c{i}"].append(value)
-                n += 1
-                if n >= BATCH_ROWS:
+                add(out, name, landed, number, names, cells, None)
+                if len(out["file_name"]) >= BATCH_ROWS:
                     yield pd.DataFrame(out)
-                    out, n = empty(), 0
-        if n:
+                    out = empty()
+        if out["file_name"]:
             yield pd.DataFrame(out)
 
 
-def aligned_workbook_rows(docs: DataFrame, columns: list[str], rename=lambda n: n) -> DataFrame:
-    """Data rows of every readable workbook's first sheet, each cell placed in the column of its
-    renamed header, date-styled numbers as yyyy-MM-dd dates."""
+def named_workbook_rows(docs: DataFrame, rename=lambda n: n) -> DataFrame:
+    """Every workbook's first sheet in one pass: a row_number 0 row carrying the (renamed) header
+    names, one row per data row with its cells (date-styled numbers as yyyy-MM-dd) and the names,
+    or one row with error 'unreadable'."""
     inputs = spread_documents(docs.select("file_name", "landed_at", "content"))
-    schema = "file_name string, landed_at timestamp, row_number bigint, " + ", ".join(
-        f"c{i} string" for i in range(len(columns)))
-    parsed = inputs.mapInPandas(lambda it: _aligned_batches(it, columns, rename), schema)
-    return parsed.select("file_name", "landed_at", "row_number",
-                         *[F.col(f"c{i}").alias(n) for i, n in enumerate(columns)])
+    return inputs.mapInPandas(lambda it: _named_batches(it, rename), NAMED_SCHEMA)
