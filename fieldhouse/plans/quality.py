@@ -154,3 +154,33 @@ SELECT schedule_date, team_home, team_away, count(*) AS rows FROM game_lines
 WHERE schedule_date IS NOT NULL AND team_home IS NOT NULL AND team_away IS NOT NULL
 GROUP BY ALL
 """
+VENUE_NAME_FIX_CANDIDATES_SQL = """
+WITH names AS (SELECT DISTINCT stadium_name FROM venues WHERE stadium_name IS NOT NULL),
+u AS (SELECT stadium, count(*) AS games FROM game_lines
+      WHERE stadium IS NOT NULL AND stadium NOT IN (SELECT stadium_name FROM names) GROUP BY stadium)
+SELECT u.stadium, n.stadium_name AS candidate, u.games
+FROM u JOIN names n ON lower(trim(nfc_normalize(u.stadium))) = lower(trim(nfc_normalize(n.stadium_name)))
+"""
+APPROX_TOP_VENUES_SQL = """
+SELECT stadium, count(*) AS games FROM game_lines WHERE stadium IS NOT NULL GROUP BY stadium
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM game_lines)
+"""
+
+
+def null_profile_sql(table: str, columns: list[tuple[str, bool]]) -> str:
+    """SQL stating null_profile for (column name, is text) pairs of a table."""
+    parts = []
+    for name, is_text in columns:
+        blanks = f"count(*) FILTER (WHERE regexp_full_match({name}, '\\s*'))" if is_text else "0"
+        parts.append(f"SELECT '{name}' AS column_name, count(*) FILTER (WHERE {name} IS NULL) AS nulls, "
+                     f"CAST({blanks} AS BIGINT) AS blanks FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+GAME_TEXT_COLUMNS = {"schedule_week", "team_home", "team_away", "team_favorite_id", "over_under_line", "stadium",
+                     "weather_detail"}
+COLUMN_NULL_PROFILE_SQL = null_profile_sql("game_lines", [
+    (c, c in GAME_TEXT_COLUMNS) for c in [
+        "schedule_date", "schedule_season", "schedule_week", "schedule_playoff", "team_home", "score_home",
+        "score_away", "team_away", "team_favorite_id", "spread_favorite", "over_under_line", "stadium",
+        "stadium_neutral", "weather_temperature", "weather_wind_mph", "weather_humidity", "weather_detail"]])

@@ -11,6 +11,9 @@ CASES = [
     (quality.distinct_game_lines, quality.DISTINCT_GAME_LINES_SQL),
     (quality.unparsed_total_lines, quality.UNPARSED_TOTAL_LINES_SQL),
     (quality.unmatched_team_names, quality.UNMATCHED_TEAM_NAMES_SQL),
+    (quality.venue_name_fix_candidates, quality.VENUE_NAME_FIX_CANDIDATES_SQL),
+    (quality.approx_top_venues, quality.APPROX_TOP_VENUES_SQL),
+    (quality.column_null_profile, quality.COLUMN_NULL_PROFILE_SQL),
 ]
 
 
