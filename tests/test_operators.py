@@ -83,3 +83,16 @@ def test_csv_export_round_trips_awkward_text(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda r: r[0])
     header = next(p for p in (tmp_path / "out").glob("part-*.csv") if p.stat().st_size > 0).read_text().split("\n")[0]
     assert header == "id,text"
+
+
+def test_join_keeps_fact_count_when_keys_unique_and_union_adds_counts(spark, odd):
+    games = spark.read.parquet(f"{odd}/game_lines.parquet")
+    venues = spark.read.parquet(f"{odd}/venues.parquet")
+    unique_venues = venues.where(F.col("stadium_name").isNotNull()).dropDuplicates(["stadium_name"])
+    assert check_unique(unique_venues, "stadium_name").count() == 0
+    assert enrich_left(games, unique_venues, "stadium", "stadium_name").count() == games.count()
+    parts = games.randomSplit([1.0, 2.0, 3.0], seed=1)
+    narrowed = [parts[0].drop("weather_detail"), parts[1].select("stadium", "schedule_season"), parts[2]]
+    stacked = union_by_name(narrowed)
+    assert stacked.count() == sum(p.count() for p in parts)
+    assert stacked.columns[:3] == [c for c in games.columns if c != "weather_detail"][:3]
