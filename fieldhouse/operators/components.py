@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
 from fieldhouse.session import materialize
 
 
@@ -18,8 +19,9 @@ def connected_components(edges: DataFrame, group_cols: list[str], src: str, dst:
     """
     both = materialize(edges.select(*group_cols, F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(*group_cols, F.col(dst).alias("a"), F.col(src).alias("b"))).distinct(), "graph-edges")
-    labels = materialize(both.select(*group_cols, F.col("a").alias("v")).distinct().withColumn("label", F.col("v")),
-                         "graph-labels")
+    # The first round needs no labels yet: each vertex starts from the least of itself and its neighbours.
+    labels = materialize(both.groupBy(*group_cols, "a").agg(F.min("b").alias("nb")).select(
+        *group_cols, F.col("a").alias("v"), F.least(F.col("a"), F.col("nb")).alias("label")), "graph-labels")
     for _ in range(max_rounds):
         offers = both.join(labels.select(*group_cols, F.col("v").alias("b"), F.col("label").alias("offer")),
                            [*group_cols, "b"]).groupBy(*group_cols, "a").agg(F.min("offer").alias("best"))

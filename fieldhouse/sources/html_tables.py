@@ -20,7 +20,6 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fieldhouse.functions.names import header_names
 from fieldhouse.sources import spread_documents

@@ -1,4 +1,3 @@
-import duckdb
 import pytest
 
 from fieldhouse.plans import betting

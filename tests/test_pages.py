@@ -4,7 +4,6 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from fieldhouse.functions.names import header_names, snake_name
 from fieldhouse.plans import pages
