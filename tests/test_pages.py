@@ -163,3 +163,27 @@ def test_row_spans_fill_following_rows():
     assert parse_first_table(page)[1] == [["1", "r", "x"], ["2", "r", None], ["3", "r", "z"], ["4", None, None]]
     trailing = "<table><tr><th>A</th><th>B</th><th>C</th></tr><tr><td>1<td>2<td rowspan=2>r<tr><td>3</table>"
     assert parse_first_table(trailing)[1] == [["1", "2", "r"], ["3", None, "r"]]
+
+
+def test_year_comes_from_the_url_and_layouts_align(spark, tmp_path):
+    import datetime as dt
+    # Made-up archive: an old layout, a newer one with an extra column and its own 'Year' column,
+    # a later refetch of the old page, a page outside the archive range and a failed fetch.
+    old = ("<table><tr><th>Week</th><th>Date</th><th></th><th>Pts W</th></tr>"
+           "<tr><td>1</td><td>September 9</td><td>@</td><td>21</td></tr></table>")
+    old_refetch = old.replace("21", "24")
+    new = ("<table><thead><tr><th>Week</th><th>Kickoff</th><th>Date</th><th>Year</th><th>Pts W</th></tr></thead>"
+           "<tbody><tr><td>Final</td><td>1:00PM</td><td>February 2</td><td>1999</td><td>30</td></tr></tbody></table>")
+    base = "https://archive.example.test/circuit-a/years/{}/games.htm"
+    rows = [(base.format(1990), dt.datetime(2025, 1, 1), 200, old),
+            (base.format(1990), dt.datetime(2025, 2, 1), 200, old_refetch),
+            (base.format(2000), dt.datetime(2025, 1, 1), 200, new),
+            (base.format(1960), dt.datetime(2025, 1, 1), 200, old),
+            (base.format(2001), dt.datetime(2025, 1, 1), 503, None)]
+    spark.createDataFrame(rows, "page_url string, fetched_at timestamp, http_status int, body string").write.parquet(
+        str(tmp_path / "season_pages.parquet"))
+    games, rejects = pages.season_games_frame(spark, str(tmp_path))
+    assert games.columns == ["week", "date", "unnamed_2", "pts_w", "year", "kickoff"]
+    got = sorted(tuple(r) for r in games.collect())
+    assert got == [("1", "September 9", "@", 24, 1990, None), ("Final", "February 2", None, 30, 2000, "1:00PM")]
+    assert [(r.page_url, r.error) for r in rejects.collect()] == [(base.format(2001), "no_body")]
