@@ -31,7 +31,8 @@ class PageStores:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        fetches = latest_fetch(in_range(batch))
+        # A fetch that lands twice within one batch counts once.
+        fetches = latest_fetch(in_range(batch).dropDuplicates(["page_url", "fetched_at"]))
         prev_w = self.winners.read(before=batch_id)
         if prev_w is not None:
             stale = (fetches["page_url"] == prev_w["page_url"]) & (prev_w["fetched_at"] >= fetches["fetched_at"])
