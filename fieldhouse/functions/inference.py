@@ -96,6 +96,8 @@ def pick_type(counts: DataFrame, candidates=CSV_CANDIDATES) -> DataFrame:
 
 def infer_types(df: DataFrame, columns: list[str], candidates=CSV_CANDIDATES) -> dict[str, str]:
     """Inferred type per column; only one row per column reaches the driver."""
+    if not columns:
+        return {}
     picked = pick_type(type_counts(df, columns, candidates), candidates).collect()
     return {r.column_name: r.inferred_type for r in picked}
 

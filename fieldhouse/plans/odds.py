@@ -9,10 +9,9 @@ from fieldhouse.functions.inference import WORKBOOK_CANDIDATES, apply_types, inf
 from fieldhouse.functions.names import first_appearance, named_cell, snake_name
 from fieldhouse.operators.loading import export_csv, load_if_absent, read_csv_export
 from fieldhouse.plans.betting import with_favorite_side
-from fieldhouse.session import fresh_work_dir, unique_name
-from fieldhouse.session import materialize
+from fieldhouse.session import fresh_work_dir, materialize, unique_name
 from fieldhouse.sources.csv_documents import latest_landing
-from fieldhouse.sources.tables import read_table
+from fieldhouse.sources.tables import ODDS_GAMES_DDL, read_table, with_declared_columns
 from fieldhouse.sources.workbooks import UNREADABLE, named_workbook_rows, workbook_headers, workbook_rows
 
 _PROVENANCE = ["file_name", "landed_at", "row_number"]
@@ -46,6 +45,8 @@ def odds_games_frame(spark: SparkSession, tables_dir: str, keep_provenance: bool
     rows = named.where(F.col("row_number") > 0).select(*_PROVENANCE, *[named_cell(c) for c in columns])
     types = infer_types(rows, columns, WORKBOOK_CANDIDATES)
     typed = apply_types(rows, types)
+    if not columns:
+        typed = with_declared_columns(typed, ODDS_GAMES_DDL)
     if not keep_provenance:
         typed = typed.drop(*_PROVENANCE)
     rejects = named.where(F.col("error").isNotNull()).select("file_name", "landed_at", "error")

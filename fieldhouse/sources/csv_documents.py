@@ -113,8 +113,8 @@ def csv_records(docs: DataFrame, columns: list[str]) -> DataFrame:
     Fields beyond a file's header are dropped; columns a file lacks are null.
     """
     inputs = spread_documents(docs.select("file_name", "landed_at", "content"))
-    schema = "file_name string, landed_at timestamp, record_number bigint, " + ", ".join(
-        f"c{i} string" for i in range(len(columns)))
+    schema = ", ".join(["file_name string", "landed_at timestamp", "record_number bigint",
+                        *[f"c{i} string" for i in range(len(columns))]])
     parsed = inputs.mapInPandas(lambda it: _record_batches(it, columns), schema)
     return parsed.select("file_name", "landed_at", "record_number",
                          *[F.col(f"c{i}").alias(name) for i, name in enumerate(columns)])

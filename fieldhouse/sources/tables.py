@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from fieldhouse.session import ship_package
 
@@ -30,6 +30,24 @@ TEAMS_DDL = (
     "team_conference_pre2002 STRING, team_division_pre2002 STRING"
 )
 
+# Usual layout of the odds workbooks' first sheet once typed, used when no workbook is readable.
+ODDS_GAMES_DDL = (
+    "date DATE, home_team STRING, away_team STRING, home_score BIGINT, away_score BIGINT, overtime STRING, "
+    "playoff_game STRING, neutral_venue STRING, home_odds_open DOUBLE, home_odds_close DOUBLE, "
+    "away_odds_open DOUBLE, away_odds_close DOUBLE, home_line_open DOUBLE, home_line_close DOUBLE, "
+    "total_score_open DOUBLE, total_score_close DOUBLE, notes STRING"
+)
+
+
+def with_declared_columns(df: DataFrame, ddl: str) -> DataFrame:
+    """df with every declared column it lacks added as a typed null column, after its own columns.
+
+    Documents define their own columns; this keeps jobs and table writes working when no document
+    supplies any (for example before the first file lands)."""
+    present = set(df.columns)
+    missing = [f for f in StructType.fromDDL(ddl).fields if f.name not in present]
+    return df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -19,6 +19,7 @@ from fieldhouse.plans.line_files import LINES_FILE_PATTERN
 from fieldhouse.plans.models import GAME_COLUMNS
 from fieldhouse.session import materialize
 from fieldhouse.sources.csv_documents import read_csv_documents
+from fieldhouse.sources.tables import GAME_LINES_DDL
 from fieldhouse.streaming.common import file_stream, run_folders
 
 KEY = ["__date", "team_home", "team_away"]
@@ -71,4 +72,6 @@ def run_line_drops(spark: SparkSession, drops_dir: str, out_dir: str, max_files_
 def stream_line_drops(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the stream over the landing table's files and return the typed game store."""
     store = run_line_drops(spark, tables_dir, out_dir).read()
+    if store is None:
+        return spark.createDataFrame([], GAME_LINES_DDL)
     return typed_store(store)

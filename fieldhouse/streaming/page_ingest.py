@@ -54,9 +54,11 @@ class PageStores:
         self.rejects.write(rejects, batch_id)
         self.winners.write(winners, batch_id)
 
-    def games(self) -> DataFrame | None:
+    def games(self) -> DataFrame:
         rows = self.rows.read()
-        return None if rows is None else games_from_rows(rows)
+        if rows is None:
+            rows = self.spark.createDataFrame([], NAMED_SCHEMA)
+        return games_from_rows(rows)
 
 
 def run_page_ingest(spark: SparkSession, pages_dir: str, out_dir: str, max_files_per_trigger: int | None = None):

@@ -37,5 +37,9 @@ def run_venue_checks(spark: SparkSession, venues_dir: str, out_dir: str, max_fil
 
 
 def stream_venue_checks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the stream over the venue table's files and return the current test report."""
-    return run_venue_checks(spark, tables_dir, out_dir).read()
+    """Run the stream over the venue table's files and return the current test report; before any
+    venue row has arrived both tests pass."""
+    report = run_venue_checks(spark, tables_dir, out_dir).read()
+    if report is None:
+        report = summary_from_counts(spark.createDataFrame([], "stadium_name string, n bigint"))
+    return report

@@ -44,4 +44,7 @@ def run_venue_match_counts(spark: SparkSession, games_dir: str, tables_dir: str,
 def stream_venue_match_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the stream over the game table's files and return the current per-season counts."""
     store = run_venue_match_counts(spark, tables_dir, tables_dir, out_dir)
-    return store.read()
+    counts = store.read()
+    if counts is None:
+        counts = spark.createDataFrame([], "schedule_season bigint, games bigint, matched bigint, unmatched bigint")
+    return counts
