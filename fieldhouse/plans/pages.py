@@ -12,7 +12,7 @@ from fieldhouse.operators.latest import latest_per_key
 from fieldhouse.operators.loading import export_csv, load_if_absent, read_csv_export
 from fieldhouse.session import fresh_work_dir, materialize, unique_name
 from fieldhouse.sources.html_tables import named_table_rows, table_headers, table_rows
-from fieldhouse.sources.page_archive import coverage, in_range, latest_fetch, url_year
+from fieldhouse.sources.page_archive import coverage, in_range, latest_fetch, missing_pages, url_year
 from fieldhouse.sources.tables import read_table
 
 YEAR = "year"
@@ -47,6 +47,11 @@ def page_archive_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage(_pages(spark, tables_dir).select("page_url", "http_status"))
 
 
+def missing_season_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League-years of the archive range whose season page never landed, with the URL to fetch."""
+    return missing_pages(_pages(spark, tables_dir).select("page_url", "http_status"))
+
+
 def page_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The page store after upserting every fetch: the latest fetch of each URL, unchanged."""
     return latest_per_key(_pages(spark, tables_dir), ["page_url"], ["fetched_at"])
@@ -179,3 +184,16 @@ PAGE_STORE_UPSERT_SQL = """
 SELECT page_url, fetched_at, http_status, body FROM season_pages
 QUALIFY row_number() OVER (PARTITION BY page_url ORDER BY fetched_at DESC) = 1
 """
+MISSING_SEASON_PAGES_SQL = """
+WITH t AS (SELECT regexp_extract(page_url, '/([^/]+)/years/', 1) AS league,
+                  regexp_extract(page_url, '^(.*)/[^/]+/years/', 1) AS root,
+                  TRY_CAST(regexp_extract(page_url, '/years/([0-9]+)', 1) AS BIGINT) AS year, http_status
+           FROM season_pages),
+l AS (SELECT league, min(root) AS root FROM t WHERE league <> '' GROUP BY league),
+g AS (SELECT league, root, CAST(y AS BIGINT) AS year FROM l, range(1966, 2018) r(y))
+SELECT g.league, g.year, printf('%s/%s/years/%d/games.htm', g.root, g.league, g.year) AS page_url,
+       count(t.league) AS fetches
+FROM g LEFT JOIN t ON g.league = t.league AND g.year = t.year
+GROUP BY g.league, g.year, g.root
+HAVING NOT coalesce(bool_or(t.http_status = 200), false)
+"""

@@ -50,3 +50,28 @@ def coverage(pages: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -
     out = grid.join(counts, ["league", "year"], "left")
     return out.select("league", "year", F.coalesce("fetches", F.lit(0)).cast("bigint").alias("fetches"),
                       F.coalesce("landed", F.lit(False)).alias("landed"))
+
+
+# Address of a season page under an archive root: <root>/<league>/years/<year>/games.htm
+PAGE_URL_FORMAT = "%s/%s/years/%d/games.htm"
+
+
+def url_root(url: Column) -> Column:
+    """The part of a page URL before '/<league>/years/', or null."""
+    root = F.regexp_extract(url, r"^(.*)/[^/]+/years/", 1)
+    return F.when(root != "", root)
+
+
+def missing_pages(pages: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
+    """(league, year, page_url, fetches) for every league-year of the range without a successful fetch.
+
+    The expected URL is built from the league's archive root and the page address pattern, so a
+    year that was never fetched still gets the address to fetch it from.
+    """
+    roots = pages.select(url_league(F.col("page_url")).alias("league"), url_root(F.col("page_url")).alias("root")) \
+        .where(F.col("league").isNotNull()).groupBy("league").agg(F.min("root").alias("root"))
+    gaps = coverage(pages.select("page_url", "http_status"), first, last).where(~F.col("landed"))
+    out = gaps.join(roots, "league")
+    return out.select("league", "year",
+                      F.format_string(PAGE_URL_FORMAT, F.col("root"), F.col("league"), F.col("year")).alias("page_url"),
+                      "fetches")

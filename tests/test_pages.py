@@ -134,6 +134,7 @@ def test_coverage_and_store_match_sql(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(pages.page_archive_coverage(spark, tables_dir), pages.PAGE_ARCHIVE_COVERAGE_SQL, tables_dir)
     assert_same_rows(pages.page_store_upsert(spark, tables_dir), pages.PAGE_STORE_UPSERT_SQL, tables_dir)
+    assert_same_rows(pages.missing_season_pages(spark, tables_dir), pages.MISSING_SEASON_PAGES_SQL, tables_dir)
 
 
 def test_store_upsert_in_any_grouping(spark, odd):
