@@ -19,7 +19,7 @@ def game(stadium):
         (stadium,) + (None,) * 5
 
 
-def fixture(spark, venue_names):
+def made_up_games_and_venues(spark, venue_names):
     venues = spark.createDataFrame([venue(n) for n in venue_names], VENUES_DDL)
     games = spark.createDataFrame([game(s) for s in ["Alder Park", "alder park", "Alder Park ", None, "Birch Dome",
                                                      "Dune Field"]], GAME_LINES_DDL)
@@ -27,7 +27,7 @@ def fixture(spark, venue_names):
 
 
 def test_join_and_checks_on_made_up_rows(spark):
-    games, venues = fixture(spark, ["Alder Park", "Birch Dome", "Birch Dome", "Cedar Bowl", None, None])
+    games, venues = made_up_games_and_venues(spark, ["Alder Park", "Birch Dome", "Birch Dome", "Cedar Bowl", None, None])
     joined = enrich_left(games, venues, "stadium", "stadium_name")
     assert joined.columns == GAME_COLUMNS + VENUE_COLUMNS
     assert joined.count() == 7
@@ -39,7 +39,7 @@ def test_join_and_checks_on_made_up_rows(spark):
 
 
 def test_checks_pass_without_venues(spark):
-    games, venues = fixture(spark, [])
+    games, venues = made_up_games_and_venues(spark, [])
     assert enrich_left(games, venues, "stadium", "stadium_name").count() == 6
     assert {r.check_name: (r.failures, r.passed) for r in check_summary(venues, "stadium_name").collect()} == {
         "unique": (0, True), "not_null": (0, True)}

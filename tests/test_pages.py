@@ -106,7 +106,7 @@ def test_rows_and_rejects_match_regular_expression_reading(spark, request, which
         assert sorted(got_rows.get((url, fetched), [])) == want
 
 
-def test_ingest_has_contract_layout(spark, odd):
+def test_ingest_has_the_season_game_layout(spark, odd):
     games, rejects = pages.season_games_frame(spark, odd)
     assert games.columns == ["week", "day", "date", "winning_team", "unnamed_4", "losing_team", "unnamed_6", "pts_w",
                              "pts_l", "yds_w", "to_w", "yds_l", "to_l", "year", "kickoff", "unnamed_5", "unnamed_7"]
