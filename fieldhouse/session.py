@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +32,22 @@ def build_session(master: str = "local[*]", app_name: str = "fieldhouse", shuffl
     return spark
 
 
+_SETUP_LOCK = threading.Lock()
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by the session, setting a private one only in local mode.
 
     On a cluster the folder must be on shared storage, so an unset value is an error there.
     """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    with _SETUP_LOCK:
+        return _set_checkpoint_dir(spark)
+
+
+def _set_checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
@@ -80,11 +92,17 @@ def ship_package(spark: SparkSession) -> None:
     Executors unpickle the functions that mapInPandas, applyInPandas and pandas UDFs run, so they
     need the package; a zip of its modules is added to the context like a --py-files entry.
     """
-    import zipfile
-
     sc = spark.sparkContext
     if getattr(sc, "_fieldhouse_shipped", False):
         return
+    with _SETUP_LOCK:
+        if not getattr(sc, "_fieldhouse_shipped", False):
+            _ship(sc)
+
+
+def _ship(sc) -> None:
+    import zipfile
+
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="fieldhouse-py-"), "fieldhouse.zip")
     with zipfile.ZipFile(target, "w") as zf:
