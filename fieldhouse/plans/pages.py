@@ -94,7 +94,7 @@ def games_from_rows(named_rows: DataFrame) -> DataFrame:
 def season_games_frame(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(typed season game rows, rejected fetches) for the latest fetch of each in-range URL.
 
-    Pages are parsed once; the parsed rows are checkpointed to the shared folder and both the column
+    Pages are parsed once; the parsed rows are written to the shared folder and both the column
     order and the typed projection read them from there.
     """
     latest = latest_fetch(in_range(_pages(spark, tables_dir)))
