@@ -126,7 +126,7 @@ def export_season_games_csv(spark: SparkSession, tables_dir: str, folder: str |
     return read_csv_export(spark, folder, schema)
 
 
-def _row_date(date_text: F.Column, year: F.Column) -> F.Column:
+def row_date(date_text: F.Column, year: F.Column) -> F.Column:
     """A 'Month day' text in the season's year, or the next year for January and February."""
     month = F.regexp_extract(date_text, r"^\s*([A-Za-z]+)", 1)
     actual = F.when(month.isin(*NEXT_YEAR_MONTHS), year + 1).otherwise(year)
@@ -147,7 +147,7 @@ def page_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     whole = r"^[0-9]+$"
     played = materialize(rows.where(F.col("pts_w").rlike(whole) & F.col("pts_l").rlike(whole)).select(
         "page_url", "row_number",
-        _row_date(F.col("date"), url_year(F.col("page_url"))).alias("d"),
+        row_date(F.col("date"), url_year(F.col("page_url"))).alias("d"),
         F.col("winning_team").alias("w"), F.col("losing_team").alias("l"),
         F.col("pts_w").cast("bigint").alias("pw"), F.col("pts_l").cast("bigint").alias("pl"),
     ), "played-rows")
