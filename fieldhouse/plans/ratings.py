@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from fieldhouse.operators.components import connected_components
 from fieldhouse.operators.dedup import distinct_rows
 from fieldhouse.operators.laplacian import solve_laplacian
+from fieldhouse.plans.betting import with_favorite_side
 from fieldhouse.session import materialize
 from fieldhouse.sources.tables import read_table
 
@@ -129,3 +130,39 @@ def team_margin_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     games = read_table(spark, tables_dir, "game_lines")
     done = distinct_rows(games).where(F.col("score_home").isNotNull() & F.col("score_away").isNotNull())
     return margin_ratings(done)
+
+
+def rating_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season, how well the previous season's ratings and home edge predict this season's margins,
+    next to the betting spread's prediction for the same games.
+
+    A completed distinct game counts when both team names were rated the season before. Its rating
+    forecast is h x s + r_home - r_away from the previous season (s = 1 off a neutral site); the
+    spread forecast is the favourite's spread seen from the home side, for games with a resolved
+    favourite and a spread.
+    """
+    games = read_table(spark, tables_dir, "game_lines")
+    teams = read_table(spark, tables_dir, "teams")
+    done = distinct_rows(games).where(F.col("score_home").isNotNull() & F.col("score_away").isNotNull())
+    ratings = materialize(margin_ratings(done), "season-ratings")
+    prior = ratings.select((F.col("schedule_season") + 1).alias("schedule_season"), "team", "rating", "home_edge")
+    home = prior.select("schedule_season", F.col("team").alias("team_home"), F.col("rating").alias("r_home"),
+                        "home_edge")
+    away = prior.select("schedule_season", F.col("team").alias("team_away"), F.col("rating").alias("r_away"))
+    sided = with_favorite_side(done, teams)
+    rated = sided.join(home, ["schedule_season", "team_home"]).join(away, ["schedule_season", "team_away"])
+    margin = (F.col("score_home") - F.col("score_away")).cast("double")
+    site = F.when(F.col("stadium_neutral") == F.lit(False), 1.0).otherwise(0.0)
+    by_rating = F.col("home_edge") * site + F.col("r_home") - F.col("r_away")
+    by_spread = (F.when(F.col("favorite_side") == "home", -F.col("spread_favorite"))
+                 .when(F.col("favorite_side") == "away", F.col("spread_favorite"))
+                 .when(F.col("favorite_side") == "pick", F.lit(0.0)))
+    rows = rated.select("schedule_season", margin.alias("m"), by_rating.alias("fr"), by_spread.alias("fs"))
+    return rows.groupBy("schedule_season").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.avg(F.abs(F.col("m") - F.col("fr"))).alias("rating_mean_abs_error"),
+        F.count("fs").alias("spread_games"),
+        F.avg(F.abs(F.col("m") - F.col("fs"))).alias("spread_mean_abs_error"),
+        (F.count_if((F.col("m") != 0) & (F.signum(F.col("m")) == F.signum(F.col("fr"))))
+         / F.greatest(F.count_if(F.col("m") != 0), F.lit(1))).alias("rating_winner_rate"),
+    )

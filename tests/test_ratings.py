@@ -69,3 +69,40 @@ def test_conjugate_gradients_match_dense_solution(spark, odd):
     for key, (rating, edge) in dense.items():
         assert abs(iterative[key][0] - rating) <= max(1e-6, 1e-6 * abs(rating))
         assert abs(iterative[key][1] - edge) <= max(1e-6, 1e-6 * abs(edge))
+
+
+def test_forecast_accuracy_brute_force(spark, odd):
+    from fieldhouse.plans.betting import favorite_side
+    from fieldhouse.plans.ratings import rating_forecast_accuracy
+    ratings = {(r.schedule_season, r.team): (r.rating, r.home_edge) for r in team_margin_ratings(spark, odd).collect()}
+    sides = {}
+    for r in favorite_side(spark, odd).collect():
+        sides[(r.schedule_date, r.team_home, r.team_away, r.team_favorite_id)] = r.favorite_side
+    con = duck(odd)
+    games = con.execute("SELECT DISTINCT * FROM game_lines WHERE score_home IS NOT NULL AND score_away IS NOT NULL"
+                        ).fetchall()
+    cols = [d[0] for d in con.execute("SELECT * FROM game_lines LIMIT 0").description]
+    per = {}
+    for g in games:
+        g = dict(zip(cols, g))
+        s = g["schedule_season"]
+        if (s - 1, g["team_home"]) not in ratings or (s - 1, g["team_away"]) not in ratings:
+            continue
+        rh, h = ratings[(s - 1, g["team_home"])]
+        ra, _ = ratings[(s - 1, g["team_away"])]
+        m = g["score_home"] - g["score_away"]
+        fr = h * (1.0 if g["stadium_neutral"] is False else 0.0) + rh - ra
+        side = sides[(g["schedule_date"], g["team_home"], g["team_away"], g["team_favorite_id"])]
+        sp = g["spread_favorite"]
+        fs = {"home": -sp if sp is not None else None, "away": sp, "pick": 0.0}.get(side)
+        per.setdefault(s, []).append((m, fr, fs))
+    got = {r.schedule_season: r for r in rating_forecast_accuracy(spark, odd).collect()}
+    assert set(got) == set(per)
+    for s, items in per.items():
+        row = got[s]
+        assert row.games == len(items)
+        assert abs(row.rating_mean_abs_error - sum(abs(m - fr) for m, fr, _ in items) / len(items)) < 1e-6
+        spread = [abs(m - fs) for m, _, fs in items if fs is not None]
+        assert row.spread_games == len(spread)
+        if spread:
+            assert abs(row.spread_mean_abs_error - sum(spread) / len(spread)) < 1e-9
