@@ -104,11 +104,17 @@ CSV_READ_OPTIONS = {
 
 
 def export_csv(df: DataFrame, folder: str) -> None:
-    """Write rows to a CSV folder with a header and no index, replacing the folder's earlier export.
+    """Write rows to a new CSV folder with a header and no index.
 
-    Part files are written in parallel; there is no single-writer step.
+    Part files are written in parallel; there is no single-writer step. Existing output is never
+    deleted: a folder that already exists is refused, so each export lands in a folder of its own
+    and holds exactly one copy of the rows.
     """
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(folder)
+    spark = df.sparkSession
+    fs, path = _fs(spark, folder)
+    if fs.exists(path):
+        raise FileExistsError(f"{folder} already exists; exports go to a new folder and never replace output")
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(folder)
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema) -> DataFrame:

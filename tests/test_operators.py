@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from fieldhouse.operators.checks import check_not_null, check_summary, check_unique
@@ -78,7 +80,8 @@ def test_csv_export_round_trips_awkward_text(spark, tmp_path):
     df = spark.createDataFrame(rows, "id bigint, text string")
     folder = str(tmp_path / "out")
     export_csv(df, folder)
-    export_csv(df, folder)  # a second export replaces the first
+    with pytest.raises(FileExistsError):
+        export_csv(df, folder)  # existing output is never replaced or doubled
     back = read_csv_export(spark, folder, df.schema)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda r: r[0])
     header = next(p for p in (tmp_path / "out").glob("part-*.csv") if p.stat().st_size > 0).read_text().split("\n")[0]
