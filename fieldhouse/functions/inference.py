@@ -70,20 +70,18 @@ WORKBOOK_CANDIDATES = ("BOOLEAN", "BIGINT", "DOUBLE", "DATE")
 
 
 def type_counts(df: DataFrame, columns: list[str], candidates=CSV_CANDIDATES) -> DataFrame:
-    """One row per column: column_name, non_null and a count of values fitting each candidate type."""
-    aggs = []
-    for i, name in enumerate(columns):
-        c = F.col(f"`{name}`")
-        aggs.append(F.count(c).alias(f"nn_{i}"))
-        for t in candidates:
-            aggs.append(F.count_if(_fits(t, c)).alias(f"{t}_{i}"))
-    wide = df.agg(*aggs)
-    rows = F.inline(F.array(*[
-        F.struct(F.lit(name).alias("column_name"), F.col(f"nn_{i}").alias("non_null"),
-                 *[F.col(f"{t}_{i}").alias(t) for t in candidates])
-        for i, name in enumerate(columns)
-    ]))
-    return wide.select(rows)
+    """One row per column: column_name, non_null and a count of values fitting each candidate type.
+
+    The text columns are unpivoted into (column_name, value) entries and counted per column, so
+    the aggregation has one small set of counters whatever the table's width, combined map-side.
+    """
+    entries = df.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(f"`{name}`").cast("string").alias("v"))
+        for name in columns
+    ])))
+    v = F.col("v")
+    return entries.groupBy("column_name").agg(
+        F.count(v).alias("non_null"), *[F.count_if(_fits(t, v)).alias(t) for t in candidates])
 
 
 def pick_type(counts: DataFrame, candidates=CSV_CANDIDATES) -> DataFrame:
