@@ -105,14 +105,17 @@ def margin_ratings(games: DataFrame, max_dense_teams: int = 2000) -> DataFrame:
     scalars = g.groupBy("schedule_season", "component").agg(
         F.sum(F.col("s") * F.col("s")).alias("ss"), F.sum(F.col("s") * F.col("y")).alias("sy"))
     entries = diag.select("schedule_season", "component", "i", "j", "w", "b", "c").unionByName(off)
-    sizes = diag.groupBy("schedule_season", "component").agg(F.count(F.lit(1)).alias("teams"))
-    entries = materialize(entries.join(scalars, ["schedule_season", "component"]).join(
-        sizes, ["schedule_season", "component"]), "rating-entries")
-    small = entries.where(F.col("teams") <= max_dense_teams).drop("teams")
-    solved = small.groupBy("schedule_season", "component").applyInPandas(_solve_component, SOLVE_SCHEMA)
-    large = entries.where(F.col("teams") > max_dense_teams).drop("teams")
-    if not large.isEmpty():
-        solved = solved.unionByName(_solve_large(large))
+    entries = entries.join(scalars, ["schedule_season", "component"])
+    sizes = comps.groupBy("schedule_season", "component").agg(F.count(F.lit(1)).alias("teams"))
+    largest = sizes.agg(F.max("teams")).first()[0] or 0
+    if largest <= max_dense_teams:
+        solved = entries.groupBy("schedule_season", "component").applyInPandas(_solve_component, SOLVE_SCHEMA)
+    else:
+        entries = materialize(entries.join(sizes, ["schedule_season", "component"]), "rating-entries")
+        small = entries.where(F.col("teams") <= max_dense_teams).drop("teams")
+        large = entries.where(F.col("teams") > max_dense_teams).drop("teams")
+        solved = small.groupBy("schedule_season", "component").applyInPandas(_solve_component, SOLVE_SCHEMA) \
+            .unionByName(_solve_large(large))
     solved = materialize(solved, "rating-solutions")
     per_component = solved.select("schedule_season", "component", "s_part", "t_part", "pq", "qq").distinct()
     season = per_component.groupBy("schedule_season").agg(
