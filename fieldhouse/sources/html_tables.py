@@ -79,6 +79,11 @@ class _FirstTableParser(HTMLParser):
         if self.depth > 1:
             return
         style = dict(attrs).get("style") or ""
+        if self.hidden and tag in ("tr", "td", "th"):
+            # A new row or cell closes a hidden row or cell whose end tag was omitted.
+            closes = ("tr", "td", "th") if tag == "tr" else ("td", "th")
+            while self.hidden and self.hidden[-1] in closes:
+                self.hidden.pop()
         if self.hidden or (_HIDDEN.search(style) and tag not in _VOID):
             if tag not in _VOID:
                 self.hidden.append(tag)

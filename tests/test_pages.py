@@ -189,3 +189,9 @@ def test_year_comes_from_the_url_and_layouts_align(spark, tmp_path):
     got = sorted(tuple(r) for r in games.collect())
     assert got == [("1", "September 9", "@", 24, 1990, None), ("Final", "February 2", None, 30, 2000, "1:00PM")]
     assert [(r.page_url, r.error) for r in rejects.collect()] == [(base.format(2001), "no_body")]
+
+
+def test_hidden_rows_and_cells_are_skipped_even_without_end_tags():
+    page = ('<table><tr><th>A<th>B<tr style="display:none"><td>x<td>y<tr><td>1<td>2'
+            '<tr><td>3<td style="display: none">h<td>4</table>')
+    assert parse_first_table(page) == (["A", "B"], [["1", "2"], ["3", "4"]], None)
