@@ -12,25 +12,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SUCCESS = "_SUCCESS"
-
+from fieldhouse.session import file_system
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+_SUCCESS = "_SUCCESS"
 
 
 def completed_load(spark: SparkSession, table_dir: str) -> str | None:
     """The first completed run folder under a table's folder, or None when no load finished."""
-    fs, root = _fs(spark, table_dir)
+    fs, root = file_system(spark, table_dir)
     if not fs.exists(root):
         return None
     done = []
     for status in fs.listStatus(root):
         child = status.getPath()
         if status.isDirectory() and child.getName().startswith("run-"):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, _SUCCESS)):
+            if fs.exists(child.suffix(f"/{_SUCCESS}")):
                 done.append((status.getModificationTime(), child.getName(), child.toString()))
     return sorted(done)[0][2] if done else None
 
@@ -111,7 +107,7 @@ def export_csv(df: DataFrame, folder: str) -> None:
     and holds exactly one copy of the rows.
     """
     spark = df.sparkSession
-    fs, path = _fs(spark, folder)
+    fs, path = file_system(spark, folder)
     if fs.exists(path):
         raise FileExistsError(f"{folder} already exists; exports go to a new folder and never replace output")
     df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(folder)

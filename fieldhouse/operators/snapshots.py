@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldhouse.session import exists, file_system
+
 _VERSION = re.compile(r"^v=(\d+)(?:-[0-9a-f]+)?$")
 
 
@@ -22,20 +24,15 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
-
     def versions(self) -> dict[int, str]:
         """{version: folder} of complete versions."""
-        fs, root, jvm = self._fs()
+        fs, root = file_system(self.spark, self.root)
         if not fs.exists(root):
             return {}
         out = {}
         for status in fs.listStatus(root):
             m = _VERSION.match(status.getPath().getName())
-            if m and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if m and status.isDirectory() and fs.exists(status.getPath().suffix("/_SUCCESS")):
                 out.setdefault(int(m.group(1)), status.getPath().toString())
         return out
 
@@ -54,9 +51,8 @@ class SnapshotTable:
         """Write a complete version unless it already exists; True when written now."""
         if version in self.versions():
             return False
-        fs, root, jvm = self._fs()
         folder = f"{self.root}/v={version:012d}"
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(folder)):
+        if exists(self.spark, folder):
             folder = f"{folder}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(folder)
         return True

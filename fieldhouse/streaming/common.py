@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from fieldhouse.session import fresh_work_dir, ship_package
+from fieldhouse.session import fresh_work_dir, is_dir, ship_package
 from fieldhouse.sources.tables import read_table
 
 
@@ -22,7 +22,7 @@ def file_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         df = reader.parquet(path)
     else:
         df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
@@ -32,13 +32,6 @@ def file_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     return df
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
 def run_folders(spark: SparkSession, purpose: str, out_dir: str | None) -> tuple[str, str]:
     """(output folder, checkpoint folder); fresh ones under the shared checkpoint folder when not given."""
     base = (out_dir or fresh_work_dir(spark, purpose)).rstrip("/")
