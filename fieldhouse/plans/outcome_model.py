@@ -3,7 +3,7 @@
 Two binary targets over completed distinct games: whether the favourite covers the spread (covers
 against misses; pushes and games without a resolved favourite are left out) and whether the total
 goes over the line (overs against unders). Features: the size of the spread, whether the favourite
-plays at home, the total line, temperature, wind and humidity (imputed, with missing-value flags),
+plays at home, the total line, temperature, wind and humidity (0 where missing, with missing-value flags),
 neutral site, playoff game, season and venue type. The latest seasons are held out for testing, so
 the reported accuracy is measured on games the model never saw, next to the majority-class rate.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +24,19 @@ from fieldhouse.session import materialize
 from fieldhouse.sources.tables import read_table
 
 HELD_OUT_SEASONS = 5
-NUMERIC = ["spread_size", "favorite_home", "total_line", "temperature", "wind", "humidity",
-           "temperature_missing", "wind_missing", "humidity_missing", "neutral", "playoff", "season"]
+# Model inputs: measured values (0 where missing, with a flag saying so), indicators and the season.
+MEASURED = ["spread_size", "total_line", "temperature", "wind", "humidity"]
+INDICATORS = ["favorite_home", "neutral", "playoff", "season"]
 METRICS_SCHEMA = ("target string, train_rows bigint, test_rows bigint, test_accuracy double, "
                   "majority_baseline double, test_auc double")
 
 
+def _measured(value: F.Column, name: str) -> list[F.Column]:
+    """The value (0 when missing) and a flag that is 1 when it is missing."""
+    v = value.cast("double")
+    return [F.coalesce(v, F.lit(0.0)).alias(name), F.when(v.isNull(), 1.0).otherwise(0.0).alias(f"{name}_missing")]
+
+
 def feature_rows(games: DataFrame, teams: DataFrame, venues: DataFrame) -> DataFrame:
     """Completed distinct games with model features and the two labels (null where unresolved)."""
     done = distinct_rows(games).where(F.col("score_home").isNotNull() & F.col("score_away").isNotNull())
@@ -43,20 +50,14 @@ def feature_rows(games: DataFrame, teams: DataFrame, venues: DataFrame) -> DataF
     spread_gap = fav_margin + F.col("spread_favorite")
     line = decimal_or_null(F.col("over_under_line"))
     total_gap = (F.col("score_home") + F.col("score_away")) - line
-    def flag(c):
-        return F.when(c.isNull(), 1.0).otherwise(0.0)
-
     return joined.select(
         F.col("schedule_season").alias("season_key"),
-        F.abs(F.col("spread_favorite")).cast("double").alias("spread_size"),
+        *_measured(F.abs(F.col("spread_favorite")), "spread_size"),
+        *_measured(line, "total_line"),
+        *_measured(F.col("weather_temperature"), "temperature"),
+        *_measured(F.col("weather_wind_mph"), "wind"),
+        *_measured(F.col("weather_humidity"), "humidity"),
         F.when(F.col("favorite_side") == "home", 1.0).otherwise(0.0).alias("favorite_home"),
-        line.alias("total_line"),
-        F.col("weather_temperature").cast("double").alias("temperature"),
-        F.col("weather_wind_mph").cast("double").alias("wind"),
-        F.col("weather_humidity").cast("double").alias("humidity"),
-        flag(F.col("weather_temperature")).alias("temperature_missing"),
-        flag(F.col("weather_wind_mph")).alias("wind_missing"),
-        flag(F.col("weather_humidity")).alias("humidity_missing"),
         F.when(F.col("stadium_neutral"), 1.0).otherwise(0.0).alias("neutral"),
         F.when(F.col("schedule_playoff"), 1.0).otherwise(0.0).alias("playoff"),
         F.col("schedule_season").cast("double").alias("season"),
@@ -67,16 +68,12 @@ def feature_rows(games: DataFrame, teams: DataFrame, venues: DataFrame) -> DataF
 
 
 def _pipeline(label: str) -> Pipeline:
-    imputed = [f"{c}_i" for c in ["spread_size", "total_line", "temperature", "wind", "humidity"]]
+    inputs = [*MEASURED, *[f"{m}_missing" for m in MEASURED], *INDICATORS, "venue_vec"]
     return Pipeline(stages=[
-        Imputer(inputCols=["spread_size", "total_line", "temperature", "wind", "humidity"], outputCols=imputed,
-                strategy="median"),
         StringIndexer(inputCol="venue_type", outputCol="venue_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["venue_idx"], outputCols=["venue_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=imputed + [c for c in NUMERIC if c not in
-                                             ("spread_size", "total_line", "temperature", "wind", "humidity")]
-                        + ["venue_vec"], outputCol="features", handleInvalid="keep"),
-        LogisticRegression(featuresCol="features", labelCol=label, regParam=0.01, maxIter=100),
+        VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"),
+        LogisticRegression(featuresCol="features", labelCol=label, regParam=0.01, maxIter=50),
     ])
 
 
