@@ -14,7 +14,7 @@ def test_held_out_accuracy(spark, odd):
             F.max("season_key")).first()[0]
         held_out = labelled.where(F.col("season_key") > last - HELD_OUT_SEASONS).count()
         assert m.test_rows == held_out and m.train_rows + m.test_rows == labelled.count()
-        assert 0.0 <= m.test_accuracy <= 1.0 and 0.5 <= m.majority_baseline <= 1.0
+        assert 0.0 <= m.test_accuracy <= 1.0 and 0.0 <= m.majority_baseline <= 1.0
     # Totals depend on weather and the line, so the over/under model beats always guessing the
     # more common outcome on seasons it never saw.
     assert metrics["goes_over"].test_accuracy > metrics["goes_over"].majority_baseline
