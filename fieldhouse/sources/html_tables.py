@@ -33,6 +33,11 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 
 
 class _FirstTableParser(HTMLParser):
+    """Collects the rows of the first <table> as (section, cells); each cell is (text parts, is a
+    header cell, colspan, rowspan). Comments and script or style bodies never reach the tag
+    callbacks, so tables inside them are not seen. With header_only, parsing can stop once the
+    header is settled (the first body row with a data cell has been read)."""
+
     def __init__(self, header_only: bool = False):
         super().__init__(convert_charrefs=True)
         self.header_only = header_only
