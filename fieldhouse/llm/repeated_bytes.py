@@ -263,13 +263,16 @@ def edges_of_repeats(docs: DataFrame, anchors: DataFrame) -> DataFrame:
         if held:
             yield ranges(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
 
-    texts = docs.select("doc_id", "text").where(F.octet_length("text") >= REPEAT_BYTES).join(wanted, "doc_id").mapInArrow(
+    texts = docs.select("doc_id", "text").where(F.octet_length("text") >= REPEAT_BYTES).join(wanted.hint("merge"), "doc_id").mapInArrow(
         cut, f"doc_id {kind}, start long, inside int, gram long, whole boolean, around binary")
     return texts.repartition("gram").sortWithinPartitions("gram").mapInArrow(sort, f"doc_id {kind}, first long, past long")
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """doc_id and ranges (first, past) of the bytes in a string of REPEAT_BYTES bytes that also starts elsewhere."""
+    """doc_id and ranges (first, past) of the bytes in a string of REPEAT_BYTES bytes that also starts elsewhere.
+
+    They grow with the texts, so texts meet them in merge joins at every size.
+    """
     ship_package(docs.sparkSession)
     anchors = materialize(recurring(sample_documents(docs)), "anchors")
     whole = anchors.where("whole").select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("more") + REPEAT_BYTES).alias("past"))
@@ -310,7 +313,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 rows.append((doc_id, kept, len(data), removed, runs))
             yield to_batch(rows, own)
 
-    return docs.select("doc_id", "text").join(repeated_ranges(docs), "doc_id", "left").mapInArrow(
+    return docs.select("doc_id", "text").join(repeated_ranges(docs).hint("merge"), "doc_id", "left").mapInArrow(
         run, f"doc_id {kind}, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
@@ -327,7 +330,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, schema=pa.schema([batch.schema.field(i) for i in range(width)]))
 
     ranges = repeated_ranges(docs).withColumnRenamed("doc_id", "range_doc")
-    joined = docs.join(ranges, docs["doc_id"] == ranges["range_doc"], "left").select(*[docs[c] for c in docs.columns], ranges["ranges"])
+    joined = docs.join(ranges.hint("merge"), docs["doc_id"] == ranges["range_doc"], "left").select(*[docs[c] for c in docs.columns], ranges["ranges"])
     return joined.mapInArrow(run, docs.schema)
 
 
