@@ -12,6 +12,7 @@ import codecs
 import heapq
 import os
 import re
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -155,6 +156,12 @@ class PieceCodec:
         return found.removeprefix(b" ").decode("utf-8", "mark_each_byte")
 
 
+@cache
+def load_codec(model_file: str) -> PieceCodec:
+    """One codec for all tasks of a Python worker, with the words that it remembers."""
+    return PieceCodec(model_file)
+
+
 def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Each document's ids (little-endian unsigned 32-bit integers) and the text they decode to.
 
@@ -163,7 +170,7 @@ def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     than doc_id and text are ignored; repeated documents keep a row each.
     """
     def make():
-        codec = PieceCodec(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+        codec = load_codec(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
         def code(text: str | None) -> tuple[bytes, str]:
             ids = codec.encode(text or "")
