@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +70,12 @@ class TextEncoder:
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+@cache
+def load_encoder(tokenizer_file: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, with the words that it remembers."""
+    return TextEncoder(tokenizer_file)
+
+
 class Mixture:
     """Where the tokens of each queue go in the packed stream.
 
@@ -126,7 +132,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, weights:
     ship_package(spark)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+        encoder = load_encoder(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
         end, part, before = np.uint32(END_OF_DOCUMENT).tobytes(), TaskContext.get().partitionId(), {}
         for batch in batches:
             ids = [encoder.encode(t.as_py() or "") + end for t in batch.column("text")]
