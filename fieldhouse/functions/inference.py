@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Text shapes accepted by each candidate type.
-BOOLEAN_PATTERN = r"(?i)^(true|false)$"
-BIGINT_PATTERN = r"^-?(0|[1-9][0-9]*)$"
+# Text shapes accepted by each candidate type; \z is the very end, where $ would allow a line break.
+BOOLEAN_PATTERN = r"(?i)^(true|false)\z"
+BIGINT_PATTERN = r"^-?(0|[1-9][0-9]*)\z"
 # A decimal number without leading zeros, so codes such as 02035 stay text.
-DOUBLE_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DOUBLE_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 ISO_DATE_FORMAT = "yyyy-MM-dd"
 US_DATE_FORMAT = "M/d/yyyy"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"

@@ -36,6 +36,20 @@ def snake_name(name: str) -> str:
     return _NON_ALNUM.sub("_", name.lower()).strip("_")
 
 
+def distinct_names(names: list[str]) -> list[str]:
+    """Names made distinct again after renaming: an empty one gives 'unnamed_N' (N the 0-based position), a
+    repeated one gets '_1', '_2', ... so that no column hides another."""
+    out: list[str] = []
+    for pos, name in enumerate(names):
+        base = candidate = name or f"unnamed_{pos}"
+        n = 0
+        while candidate in out or (n and candidate in names):
+            n += 1
+            candidate = f"{base}_{n}"
+        out.append(candidate)
+    return out
+
+
 def named_cell(name: str) -> Column:
     """From a row carrying its document's header `names` and its `cells`, the cell under `name`,
     or null when the document has no such column. Lets documents with different layouts align by

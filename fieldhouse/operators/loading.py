@@ -8,6 +8,7 @@ session whose catalog has never seen it.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +18,23 @@ from fieldhouse.session import file_system
 _SUCCESS = "_SUCCESS"
 
 
-def completed_load(spark: SparkSession, table_dir: str) -> str | None:
-    """The first completed run folder under a table's folder, or None when no load finished."""
+def completed_runs(spark: SparkSession, table_dir: str) -> list[str]:
+    """The completed run folders under a folder, oldest first."""
     fs, root = file_system(spark, table_dir)
     if not fs.exists(root):
-        return None
+        return []
     done = []
     for status in fs.listStatus(root):
         child = status.getPath()
         if status.isDirectory() and child.getName().startswith("run-"):
             if fs.exists(child.suffix(f"/{_SUCCESS}")):
                 done.append((status.getModificationTime(), child.getName(), child.toString()))
-    return sorted(done)[0][2] if done else None
+    return [path for _, _, path in sorted(done)]
+
+
+def completed_load(spark: SparkSession, table_dir: str) -> str | None:
+    """The first completed run folder under a table's folder, or None when no load finished."""
+    return next(iter(completed_runs(spark, table_dir)), None)
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
@@ -100,19 +106,15 @@ CSV_READ_OPTIONS = {
 
 
 def export_csv(df: DataFrame, folder: str) -> None:
-    """Write rows to a new CSV folder with a header and no index.
+    """Write rows to a CSV folder with a header and no index, replacing what was exported there before.
 
-    Part files are written in parallel; there is no single-writer step. Existing output is never
-    deleted: a folder that already exists is refused, so each export lands in a folder of its own
-    and holds exactly one copy of the rows.
+    Each export is a run folder of its own under the given one, and the latest complete run is the export; a
+    stopped one changes nothing. Part files are written in parallel. Earlier runs are left for their owner to remove.
     """
-    spark = df.sparkSession
-    fs, path = file_system(spark, folder)
-    if fs.exists(path):
-        raise FileExistsError(f"{folder} already exists; exports go to a new folder and never replace output")
-    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(folder)
+    target = f"{folder.rstrip('/')}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(target)
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Read an exported CSV folder back with the column names and types it was written with."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(folder)
+    """The latest complete export in a folder, with the column names and types it was written with."""
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(max(completed_runs(spark, folder), key=lambda p: p.rsplit("/", 1)[-1]))

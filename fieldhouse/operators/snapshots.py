@@ -47,6 +47,23 @@ class SnapshotTable:
         found = self.latest(before)
         return None if found is None else self.spark.read.parquet(found[1])
 
+    def read_all(self) -> DataFrame | None:
+        """The rows of every complete version, for stores whose versions each hold one batch's own rows.
+
+        Columns that some versions lack are null there. Readers pick the latest row of each key.
+        """
+        folders = [path for _, path in sorted(self.versions().items())]
+        return self.spark.read.option("mergeSchema", "true").parquet(*folders) if folders else None
+
+    def add_missing(self, rows: DataFrame, key: list[str]) -> DataFrame:
+        """Add the rows whose key isn't stored yet as a version of their own; return all rows."""
+        stored = self.read_all()
+        if stored is not None:
+            rows = rows.join(stored.select(*key).distinct(), key, "left_anti")
+        if stored is None or not rows.isEmpty():
+            self.write(rows, max(self.versions(), default=-1) + 1)
+        return self.read_all()
+
     def write(self, df: DataFrame, version: int) -> bool:
         """Write a complete version unless it already exists; True when written now."""
         if version in self.versions():

@@ -42,7 +42,7 @@ def archive_game_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("archive").alias("source"), F.col("page_url").alias("document"), "row_number",
         F.coalesce("id_w", "id_l").alias("game_id"))
     odds, _ = odds_games_frame(spark, tables_dir, keep_provenance=True)
-    odds_keys = odds.select("file_name", "row_number", F.col("date").cast("date").alias("k_date"),
+    odds_keys = odds.select("file_name", "row_number", F.col("date").try_cast("date").alias("k_date"),
                             F.col("home_team").cast("string").alias("k_home"),
                             F.col("away_team").cast("string").alias("k_away"))
     odds_ids = odds_keys.join(ids, ["k_date", "k_home", "k_away"], "left").select(

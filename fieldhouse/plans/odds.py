@@ -60,9 +60,13 @@ def ingest_odds_workbooks(spark: SparkSession, tables_dir: str, namespace: str |
     """Load table odds_games from the workbooks' first sheets, only if absent; rejects beside it."""
     namespace = namespace or unique_name("landing")
     base_dir = base_dir or fresh_work_dir(spark, "landing")
-    games, rejects = odds_games_frame(spark, tables_dir)
+
+    def games() -> DataFrame:  # called, and workbooks parsed, only if the table is absent
+        typed, rejects = odds_games_frame(spark, tables_dir)
+        load_if_absent(spark, rejects, namespace, "workbook_rejects", base_dir)
+        return typed
+
     load_if_absent(spark, games, namespace, "odds_games", base_dir)
-    load_if_absent(spark, rejects, namespace, "workbook_rejects", base_dir)
     return spark.table(f"`{namespace}`.`odds_games`")
 
 
@@ -80,7 +84,7 @@ def odds_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     odds, _, files = odds_games_frame(spark, tables_dir, keep_provenance=True, with_files=True)
     rows = odds.select(
         "file_name", "row_number",
-        F.col("date").cast("date").alias("k_date"), F.col("home_team").cast("string").alias("k_home"),
+        F.col("date").try_cast("date").alias("k_date"), F.col("home_team").cast("string").alias("k_home"),
         F.col("away_team").cast("string").alias("k_away"), F.col("home_score").try_cast("bigint").alias("k_sh"),
         F.col("away_score").try_cast("bigint").alias("k_sa"),
         F.col("home_line_close").try_cast("double").alias("close"),
@@ -113,7 +117,7 @@ def odds_line_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     February belongs to the previous calendar year's season.
     """
     games, _ = odds_games_frame(spark, tables_dir)
-    date = F.col("date").cast("date")
+    date = F.col("date").try_cast("date")
     season = (F.year(date) - F.when(F.month(date) <= 2, 1).otherwise(0)).cast("bigint")
     line_move = F.col("home_line_close").try_cast("double") - F.col("home_line_open").try_cast("double")
     total_move = F.col("total_score_close").try_cast("double") - F.col("total_score_open").try_cast("double")

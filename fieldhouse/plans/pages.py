@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from fieldhouse.functions.inference import CSV_CANDIDATES, apply_types, infer_types
 from fieldhouse.functions.names import named_cell, snake_name
-from fieldhouse.operators.latest import latest_per_key
 from fieldhouse.operators.loading import export_csv, load_if_absent, read_csv_export
+from fieldhouse.operators.snapshots import SnapshotTable
 from fieldhouse.session import fresh_work_dir, materialize, unique_name
 from fieldhouse.sources.html_tables import named_table_rows, table_headers, table_rows
 from fieldhouse.sources.page_archive import coverage, in_range, latest_fetch, missing_pages, url_year
@@ -52,9 +52,13 @@ def missing_season_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing_pages(_pages(spark, tables_dir).select("page_url", "http_status"))
 
 
-def page_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The page store after upserting every fetch: the latest fetch of each URL, unchanged."""
-    return latest_per_key(_pages(spark, tables_dir), ["page_url"], ["fetched_at"])
+def page_store_upsert(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Add the fetches that the page store in a folder lacks, and return the latest fetch of each URL, unchanged.
+
+    Each call writes only what is new, so applying the same fetches again writes nothing.
+    """
+    store = SnapshotTable(spark, folder or fresh_work_dir(spark, "page-store"))
+    return latest_fetch(store.add_missing(_pages(spark, tables_dir), ["page_url", "fetched_at"]))
 
 
 def game_table_columns(named_rows: DataFrame) -> list[str]:
@@ -111,9 +115,13 @@ def ingest_season_pages(spark: SparkSession, tables_dir: str, namespace: str | N
     """
     namespace = namespace or unique_name("landing")
     base_dir = base_dir or fresh_work_dir(spark, "landing")
-    games, rejects = season_games_frame(spark, tables_dir)
+
+    def games() -> DataFrame:  # called, and pages parsed, only if the table is absent
+        typed, rejects = season_games_frame(spark, tables_dir)
+        load_if_absent(spark, rejects, namespace, "season_page_rejects", base_dir)
+        return typed
+
     load_if_absent(spark, games, namespace, "season_games", base_dir)
-    load_if_absent(spark, rejects, namespace, "season_page_rejects", base_dir)
     return spark.table(f"`{namespace}`.`season_games`")
 
 

@@ -91,9 +91,9 @@ def unmatched_team_names(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(F.col("team_home").alias("team"), F.lit(1).alias("h"), F.lit(0).alias("a")),
         F.struct(F.col("team_away").alias("team"), F.lit(0).alias("h"), F.lit(1).alias("a")),
     ))).where(F.col("team").isNotNull())
-    unknown = uses.join(names, uses["team"] == names["team_name"], "left_anti")
-    return unknown.groupBy("team").agg(
+    counts = uses.groupBy("team").agg(
         F.sum("h").cast("bigint").alias("home_games"), F.sum("a").cast("bigint").alias("away_games"))
+    return counts.join(names, counts["team"] == names["team_name"], "left_anti")
 
 
 def venue_name_fix_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,127 +5,59 @@ For a season, find h and one rating per team minimising the sum over completed d
 summing to zero within every set of teams connected by the season's games, and the least-norm
 solution where the minimum is not unique.
 
-The season is never gathered in one place. Ratings of different connected sets interact only
-through h, so the job:
-  1. finds each season's connected sets of teams (label propagation on the game graph);
-  2. aggregates the normal-equation entries per set in Spark: game counts per team pair, and per
-     team the signed margin and site sums;
-  3. solves each set's system: with L the set's game Laplacian, p = L+ b and q = L+ c (b the
-     margin sums, c the site sums), plus two scalars per set. A set of up to max_dense_teams teams
-     is solved in a grouped pandas task (its pair counts, not its games, reach the task); larger
-     sets are solved by distributed conjugate gradients;
-  4. combines the scalars per season into h, and takes ratings r = p - q*h.
+The home edge and the ratings of all seasons are found together by conjugate gradients on the normal
+equations. Starting from zero, these lead to the least-norm solution without looking for connected sets.
+The equations are summed once from the games; each step is one join with them and one aggregation.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldhouse.operators.components import connected_components
 from fieldhouse.operators.dedup import distinct_rows
-from fieldhouse.operators.laplacian import solve_laplacian
 from fieldhouse.plans.betting import with_favorite_side
 from fieldhouse.session import materialize
 from fieldhouse.sources.tables import read_table
 
-SOLVE_SCHEMA = ("schedule_season bigint, component string, team string, p double, q double, "
-                "s_part double, t_part double, pq double, qq double")
+#: A season is solved once its residual is this small against the right-hand side, both squared.
+TOLERANCE = 1e-22
 
 
-def _solve_component(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Solve one connected set from its long-format entries (diagonal rows carry b, c and scalars)."""
-    teams = sorted(set(pdf["i"]))
-    index = {t: k for k, t in enumerate(teams)}
-    n = len(teams)
-    lap = np.zeros((n, n))
-    b = np.zeros(n)
-    c = np.zeros(n)
-    for i, j, w, bi, ci in zip(pdf["i"], pdf["j"], pdf["w"], pdf["b"], pdf["c"]):
-        if i == j:
-            lap[index[i], index[i]] += w
-            b[index[i]] = bi
-            c[index[i]] = ci
-        else:
-            lap[index[i], index[j]] -= w
-    # L + J/n is invertible on a connected set and its solution of L x = v (v summing to zero) is the
-    # one orthogonal to the all-ones vector, i.e. the pseudo-inverse solution.
-    m = lap + np.ones((n, n)) / n
-    sol = np.linalg.solve(m, np.column_stack([b, c]))
-    p, q = sol[:, 0], sol[:, 1]
-    ss = float(pdf["ss"].iloc[0])
-    sy = float(pdf["sy"].iloc[0])
-    s_part = ss - float(c @ q)
-    t_part = sy - float(c @ p)
-    return pd.DataFrame({
-        "schedule_season": pdf["schedule_season"].iloc[0], "component": pdf["component"].iloc[0],
-        "team": teams, "p": p, "q": q, "s_part": s_part, "t_part": t_part,
-        "pq": float(p @ q), "qq": float(q @ q),
-    })
+def margin_ratings(games: DataFrame) -> DataFrame:
+    """(schedule_season, team, rating, home_edge) from completed distinct game rows.
 
-
-def _solve_large(entries: DataFrame) -> DataFrame:
-    """SOLVE_SCHEMA rows for sets too large for one task, by distributed conjugate gradients."""
-    keys = ["schedule_season", "component"]
-    degrees = entries.where(F.col("i") == F.col("j")).select(*keys, "i", F.col("w").alias("deg"), "b", "c")
-    edges = entries.where(F.col("i") != F.col("j")).select(*keys, "i", "j", "w")
-    x = solve_laplacian(degrees, edges, keys, ["b", "c"]).withColumnRenamed("b", "p").withColumnRenamed("c", "q")
-    joined = x.join(degrees.select(*keys, "i", "c"), [*keys, "i"])
-    scalars = entries.select(*keys, "ss", "sy").distinct()
-    sums = joined.groupBy(*keys).agg(
-        F.sum(F.col("c") * F.col("q")).alias("cq"), F.sum(F.col("c") * F.col("p")).alias("cp"),
-        F.sum(F.col("p") * F.col("q")).alias("pq"), F.sum(F.col("q") * F.col("q")).alias("qq")).join(scalars, keys)
-    sums = sums.select(*keys, (F.col("ss") - F.col("cq")).alias("s_part"), (F.col("sy") - F.col("cp")).alias("t_part"),
-                       "pq", "qq")
-    return x.join(sums, keys).select(*keys, F.col("i").alias("team"), "p", "q", "s_part", "t_part", "pq", "qq")
-
-
-def margin_ratings(games: DataFrame, max_dense_teams: int = 2000) -> DataFrame:
-    """(schedule_season, team, rating, home_edge) from completed distinct game rows."""
-    g = materialize(games.select(
-        "schedule_season", F.col("team_home").alias("home"), F.col("team_away").alias("away"),
-        (F.col("score_home") - F.col("score_away")).cast("double").alias("y"),
-        F.when(F.col("stadium_neutral") == F.lit(False), 1.0).otherwise(0.0).alias("s"),
-    ), "rating-games")
-    comps = connected_components(g, ["schedule_season"], "home", "away").select(
-        "schedule_season", F.col("vertex").alias("team"), "component")
-    g = g.join(comps.withColumnRenamed("team", "home"), ["schedule_season", "home"])
-    sides = g.select("schedule_season", "component", F.inline(F.array(
-        F.struct(F.col("home").alias("i"), F.col("away").alias("j"), F.col("y").alias("by"), F.col("s").alias("cs")),
-        F.struct(F.col("away").alias("i"), F.col("home").alias("j"), (-F.col("y")).alias("by"),
-                 (-F.col("s")).alias("cs")),
-    )))
-    diag = sides.groupBy("schedule_season", "component", "i").agg(
-        F.count(F.lit(1)).cast("double").alias("w"), F.sum("by").alias("b"), F.sum("cs").alias("c")
-    ).withColumn("j", F.col("i"))
-    off = sides.groupBy("schedule_season", "component", "i", "j").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    off = off.select("schedule_season", "component", "i", "j", "w", F.lit(0.0).alias("b"), F.lit(0.0).alias("c"))
-    scalars = g.groupBy("schedule_season", "component").agg(
-        F.sum(F.col("s") * F.col("s")).alias("ss"), F.sum(F.col("s") * F.col("y")).alias("sy"))
-    entries = diag.select("schedule_season", "component", "i", "j", "w", "b", "c").unionByName(off)
-    entries = entries.join(scalars, ["schedule_season", "component"])
-    sizes = comps.groupBy("schedule_season", "component").agg(F.count(F.lit(1)).alias("teams"))
-    largest = sizes.agg(F.max("teams")).first()[0] or 0
-    if largest <= max_dense_teams:
-        solved = entries.groupBy("schedule_season", "component").applyInPandas(_solve_component, SOLVE_SCHEMA)
-    else:
-        entries = materialize(entries.join(sizes, ["schedule_season", "component"]), "rating-entries")
-        small = entries.where(F.col("teams") <= max_dense_teams).drop("teams")
-        large = entries.where(F.col("teams") > max_dense_teams).drop("teams")
-        solved = small.groupBy("schedule_season", "component").applyInPandas(_solve_component, SOLVE_SCHEMA) \
-            .unionByName(_solve_large(large))
-    solved = materialize(solved, "rating-solutions")
-    per_component = solved.select("schedule_season", "component", "s_part", "t_part", "pq", "qq").distinct()
-    season = per_component.groupBy("schedule_season").agg(
-        F.sum("s_part").alias("S"), F.sum("t_part").alias("T"), F.sum("pq").alias("PQ"), F.sum("qq").alias("QQ"))
-    tol = 1e-9
-    h = F.when(F.col("S") > tol, F.col("T") / F.col("S")).otherwise(F.col("PQ") / (1.0 + F.col("QQ")))
-    season = season.select("schedule_season", h.alias("home_edge"))
-    out = solved.join(season, "schedule_season")
-    return out.select("schedule_season", "team", (F.col("p") - F.col("q") * F.col("home_edge")).alias("rating"),
-                      "home_edge")
+    A row whose home and away team are the same says nothing about the team, only about the home edge.
+    """
+    margin = (F.col("score_home") - F.col("score_away")).cast("double")
+    site = F.when(F.col("stadium_neutral") == F.lit(False), 1.0).otherwise(0.0)
+    # the unknowns of a game with their factors; the one without a team is the home edge
+    unknowns = F.array(F.struct(F.lit("").alias("i"), site.alias("f")), F.struct(F.concat(F.lit("="), "team_home").alias("i"), F.lit(1.0).alias("f")),
+                       F.struct(F.concat(F.lit("="), "team_away").alias("i"), F.lit(-1.0).alias("f")))
+    rows = games.select(F.col("schedule_season").alias("season"), margin.alias("y"), unknowns.alias("u"))
+    left = rows.select("season", "y", "u", F.inline("u"))
+    equations = materialize(left.select("season", "i", "f", F.inline("u").alias("j", "g")).groupBy("season", "i", "j").agg(
+        F.sum(F.col("f") * F.col("g")).alias("w")).where("w <> 0"), "rating-equations")
+    season = Window.partitionBy("season")
+    state = left.groupBy("season", "i").agg(F.sum(F.col("f") * F.col("y")).alias("r")).select(
+        "season", "i", F.lit(0.0).alias("x"), "r", F.col("r").alias("p"), F.sum(F.col("r") * F.col("r")).over(season).alias("rr"))
+    state = materialize(state.withColumn("goal", F.col("rr") * TOLERANCE), "rating-state")
+    while not state.where("rr > goal").isEmpty():
+        moved = state.where("rr > goal").select("season", F.col("i").alias("j"), "p").join(equations, ["season", "j"]).select(
+            "season", "i", *[F.lit(0.0).alias(c) for c in ("x", "r", "p", "rr", "goal")], (F.col("w") * F.col("p")).alias("ap"))
+        step = state.withColumn("ap", F.lit(0.0)).unionByName(moved).groupBy("season", "i").agg(
+            *[F.sum(c).alias(c) for c in ("x", "r", "p", "rr", "goal", "ap")])
+        step = step.withColumn("pap", F.sum(F.col("p") * F.col("ap")).over(season))
+        size = F.when(F.col("pap") > 0, F.col("rr") / F.col("pap")).otherwise(0.0)
+        step = step.select("season", "i", (F.col("x") + size * F.col("p")).alias("x"), (F.col("r") - size * F.col("ap")).alias("r"), "p",
+                           F.col("rr").alias("before"), "goal", "pap")
+        # a season that has no way left to go is solved as well as rounding allows
+        step = step.withColumn("rr", F.when(F.col("pap") > 0, F.sum(F.col("r") * F.col("r")).over(season)).otherwise(0.0))
+        state = materialize(step.select("season", "i", "x", "r", (F.col("r") + F.when(F.col("before") > 0, F.col("rr") / F.col("before")).otherwise(0.0)
+                                                                  * F.col("p")).alias("p"), "rr", "goal"), "rating-state")
+    edge = state.where("i = ''").select("season", F.col("x").alias("home_edge"))
+    return state.where("i <> ''").join(edge, "season").select(
+        F.col("season").alias("schedule_season"), F.substring("i", 2, 1 << 30).alias("team"), F.col("x").alias("rating"), "home_edge")
 
 
 def team_margin_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,9 +9,12 @@ def spread_documents(docs: DataFrame) -> DataFrame:
     A small table of large documents often scans as a single partition, which would parse every
     document in one task. Round-robin placement spreads them evenly even when one page or file
     name accounts for a large share of the documents. Inputs that already scan as enough partitions
-    are left as they are, so large tables pay no extra shuffle.
+    are left as they are, so large tables pay no extra shuffle. The partitions are those of the plain scan
+    of the files; asking the documents' own plan would run its joins.
     """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() >= cores:
+    spark = docs.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = docs.inputFiles()
+    if len(files) >= cores or files and all(".parquet" in f for f in files) and spark.read.parquet(*files).rdd.getNumPartitions() >= cores:
         return docs
     return docs.repartition(cores)

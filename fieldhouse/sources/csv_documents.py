@@ -91,6 +91,8 @@ def _record_batches(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iter
                 continue
             slots = [index[h] for h in header_names(list(header))]
             for number, record in enumerate(it, start=1):
+                if any(record[len(slots):]):
+                    raise ValueError(f"{name}, record {number}: {len(record)} fields under {len(slots)} column names")
                 row = [None] * len(columns)
                 for slot, value in zip(slots, record):
                     row[slot] = value if value != "" else None
@@ -110,7 +112,8 @@ def _record_batches(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iter
 def csv_records(docs: DataFrame, columns: list[str]) -> DataFrame:
     """One row per data record: file_name, landed_at, record_number, then every column as text.
 
-    Fields beyond a file's header are dropped; columns a file lacks are null.
+    Columns a file lacks are null. A record with values beyond its file's header fails the job, naming the
+    file and record, as nobody can say which column they belong to.
     """
     inputs = spread_documents(docs.select("file_name", "landed_at", "content"))
     schema = ", ".join(["file_name string", "landed_at timestamp", "record_number bigint",

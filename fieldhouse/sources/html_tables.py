@@ -3,7 +3,8 @@
 A page's first table is the first <table> element that is not inside a comment or a script. Its
 header is the table's <thead> rows, else its leading rows made only of <th> cells; a multi-row
 header joins its levels with a space. A cell spanning several columns or rows repeats its value in
-each, short rows are padded with nulls to the header's width, and repeated header rows or
+each (at most 1,000 columns, as the HTML standard has it); a row span of 0 reaches to the end. Short rows
+are padded with nulls, columns beyond the header are named 'Unnamed: N', and repeated header rows or
 full-width divider rows inside the body stay as data. A cell's value is its visible text with
 entities decoded and outer white space removed; empty text is null. Omitted end tags of cells, rows
 and sections are closed implicitly.
@@ -15,32 +16,35 @@ are spread over tasks by the scan, so the job scales with the number of pages.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from fieldhouse.functions.names import header_names
+from fieldhouse.functions.names import distinct_names, header_names
 from fieldhouse.sources import spread_documents
 
 NO_BODY = "no_body"
 NO_TABLE = "no_table"
 BATCH_ROWS = 4096
+MAX_COLUMN_SPAN = 1000
 _CHUNK = 8192
 _HIDDEN = re.compile(r"display\s*:\s*none", re.I)
+# Rows lie in sections and cells in rows: a start or end tag of one level closes all that is open at or below it.
+_LEVELS = {"thead": 0, "tbody": 0, "tfoot": 0, "tr": 1, "td": 2, "th": 2}
+_INLINE = 3
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
 class _FirstTableParser(HTMLParser):
     """Collects the rows of the first <table> as (section, cells); each cell is (text parts, is a
     header cell, colspan, rowspan). Comments and script or style bodies never reach the tag
-    callbacks, so tables inside them are not seen. With header_only, parsing can stop once the
-    header is settled (the first body row with a data cell has been read)."""
+    callbacks, so tables inside them are not seen."""
 
-    def __init__(self, header_only: bool = False):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.header_only = header_only
         self.state = "before"
         self.depth = 0
         self.section = "body"
@@ -49,7 +53,6 @@ class _FirstTableParser(HTMLParser):
         self.cell = None
         self.hidden: list[str] = []
         self.caption = 0
-        self.header_settled = False
 
     # cells and rows -------------------------------------------------------------------------
     def _close_cell(self):
@@ -61,10 +64,13 @@ class _FirstTableParser(HTMLParser):
         self._close_cell()
         if self.row is not None:
             self.rows.append(self.row)
-            if self.row[0] != "head" and any(not is_th for _, is_th, _, _ in self.row[1]):
-                self.header_settled = True
         self.row = None
 
+    def _close_hidden(self, tag):
+        """Hidden elements that a row, cell or section tag closes, though their own end tags may be omitted."""
+        open_ = [_LEVELS.get(h, _INLINE) < _LEVELS[tag] for h in self.hidden]
+        self.hidden = self.hidden[:open_.index(False)] if False in open_ else self.hidden
+
     def _open_row(self):
         self._close_row()
         self.row = (self.section, [])
@@ -84,11 +90,8 @@ class _FirstTableParser(HTMLParser):
         if self.depth > 1:
             return
         style = dict(attrs).get("style") or ""
-        if self.hidden and tag in ("tr", "td", "th"):
-            # A new row or cell closes a hidden row or cell whose end tag was omitted.
-            closes = ("tr", "td", "th") if tag == "tr" else ("td", "th")
-            while self.hidden and self.hidden[-1] in closes:
-                self.hidden.pop()
+        if tag in _LEVELS:
+            self._close_hidden(tag)
         if self.hidden or (_HIDDEN.search(style) and tag not in _VOID):
             if tag not in _VOID:
                 self.hidden.append(tag)
@@ -108,7 +111,7 @@ class _FirstTableParser(HTMLParser):
             if self.row is None:
                 self._open_row()
             a = dict(attrs)
-            self.cell = ([], tag == "th", _span(a.get("colspan")), _span(a.get("rowspan")))
+            self.cell = ([], tag == "th", _span(a.get("colspan"), MAX_COLUMN_SPAN), _row_span(a.get("rowspan")))
         elif tag == "br" and self.cell is not None:
             self.cell[0].append(" ")
 
@@ -130,9 +133,14 @@ class _FirstTableParser(HTMLParser):
         if self.depth > 1:
             return
         if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.pop()
-            return
+            if tag not in _LEVELS:
+                if tag in self.hidden:
+                    last = len(self.hidden) - 1 - self.hidden[::-1].index(tag)
+                    del self.hidden[last:]
+                return
+            self._close_hidden(tag)
+            if self.hidden:
+                return
         if tag == "caption":
             self.caption = max(0, self.caption - 1)
         elif tag in ("td", "th"):
@@ -144,21 +152,27 @@ class _FirstTableParser(HTMLParser):
             self.section = "body"
 
     def handle_data(self, data):
-        if self.state == "in" and self.cell is not None and not self.hidden and not self.caption:
+        shown = not self.hidden and not self.caption and self.cdata_elem not in ("script", "style")
+        if self.state == "in" and self.cell is not None and shown:
             self.cell[0].append(data)
 
     def finished(self) -> bool:
-        return self.state == "done" or (self.header_only and self.header_settled)
+        return self.state == "done"
 
 
-def _span(value) -> int:
+def _span(value, most: int | None = None) -> int:
     if value is None:
         return 1
     try:
         n = int(str(value).strip())
     except (TypeError, ValueError):
         return 1
-    return max(1, min(n, 1000))
+    return max(1, n if most is None else min(n, most))
+
+
+def _row_span(value) -> int:
+    """Rows that a cell covers; 0 means all that follow."""
+    return sys.maxsize if (value or "").strip() == "0" else _span(value)
 
 
 def _grid(rows):
@@ -196,12 +210,12 @@ def _grid(rows):
     return grid
 
 
-def parse_first_table(html: str | None, header_only: bool = False):
+def parse_first_table(html: str | None):
     """(header names, body rows, error) of a page's first table. header names follow the
     'Unnamed: N' and '.1' conventions; error is 'no_body' or 'no_table' when there is no table."""
     if html is None:
         return None, [], NO_BODY
-    parser = _FirstTableParser(header_only)
+    parser = _FirstTableParser()
     for start in range(0, len(html), _CHUNK):
         parser.feed(html[start:start + _CHUNK])
         if parser.finished():
@@ -221,9 +235,9 @@ def parse_first_table(html: str | None, header_only: bool = False):
             n += 1
         head, body = rows[:n], rows[n:]
     head_grid = _grid(head)
-    body_grid = [] if header_only else _grid(body)
+    body_grid = _grid(body)
+    width = max((len(r) for r in [*head_grid, *body_grid]), default=0)
     if head_grid:
-        width = max(len(r) for r in head_grid)
         levels = [[(r[i] if i < len(r) else None) for r in head_grid] for i in range(width)]
         texts = []
         for parts in levels:
@@ -234,9 +248,8 @@ def parse_first_table(html: str | None, header_only: bool = False):
             texts.append(" ".join(kept) if kept else None)
         names = header_names(texts)
     else:
-        width = max((len(r) for r in body_grid), default=0)
         names = [str(i) for i in range(width)]
-    body_rows = [(r + [None] * (width - len(r)))[:width] for r in body_grid]
+    body_rows = [r + [None] * (width - len(r)) for r in body_grid]
     return names, body_rows, None
 
 
@@ -248,7 +261,7 @@ def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         columns, errors = [], []
         for body in pdf["body"]:
-            names, _, error = parse_first_table(body if isinstance(body, str) else None, header_only=True)
+            names, _, error = parse_first_table(body if isinstance(body, str) else None)
             columns.append(names)
             errors.append(error)
         yield pd.DataFrame({"page_url": pdf["page_url"], "fetched_at": pdf["fetched_at"],
@@ -256,10 +269,7 @@ def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def table_headers(pages: DataFrame) -> DataFrame:
-    """One row per fetch: its first table's column names, or the reason it has none.
-
-    Parsing stops as soon as the header is settled, so this pass reads little of each page.
-    """
+    """One row per fetch: its first table's column names, or the reason it has none."""
     inputs = spread_documents(pages.select("page_url", "fetched_at", "http_status", "body"))
     return inputs.mapInPandas(_header_batches, HEADER_SCHEMA)
 
@@ -312,7 +322,7 @@ def _named_batches(batches, rename):
             if error:
                 add(out, url, fetched, status, None, None, None, error)
                 continue
-            renamed = [rename(n) for n in names]
+            renamed = distinct_names([rename(n) for n in names])
             add(out, url, fetched, status, 0, renamed, None, None)
             for number, cells in enumerate(rows, start=1):
                 add(out, url, fetched, status, number, renamed, cells, None)

@@ -64,10 +64,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         df = df.select(*[F.col(f.name).cast("timestamp").alias(f.name) if isinstance(f.dataType, TimestampNTZType)
                          else F.col(f.name) for f in df.schema.fields])
     return df
-
-
-def register_tables(spark: SparkSession, tables_dir: str, names: list[str]) -> None:
-    """Expose tables as session views whose definitions re-read the files on every query."""
-    for name in names:
-        path = table_path(tables_dir, name).replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{path}`")

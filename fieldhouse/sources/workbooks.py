@@ -24,14 +24,11 @@ from xml.etree import ElementTree as ET
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from fieldhouse.functions.names import header_names
+from fieldhouse.functions.names import distinct_names, header_names
 from fieldhouse.sources import spread_documents
 
 UNREADABLE = "unreadable"
 BATCH_ROWS = 4096
-# Rows read ahead before a sheet starts streaming out: a damaged sheet within this many rows is
-# rejected whole; a larger sheet streams with bounded memory and fails its task if damaged later.
-READ_AHEAD_ROWS = 200_000
 # Built-in number formats that show dates or times.
 BUILTIN_DATE_FORMATS = set(range(14, 23)) | set(range(27, 37)) | set(range(45, 48)) | set(range(50, 59))
 _DATE_TOKENS = re.compile(r"[dmyhs]", re.I)
@@ -275,26 +272,15 @@ def workbook_headers(docs: DataFrame) -> DataFrame:
 def sheet_rows(content, dates_as_iso: bool = False):
     """(header, rows iterator) of a readable first sheet, or None when the workbook is unreadable.
 
-    Up to READ_AHEAD_ROWS rows are read before anything is returned, so ordinary workbooks are
-    checked whole; past that, rows stream and an error fails the task instead of giving partial rows.
+    The sheet is read to its end once without keeping rows, so a damaged one gives none at any size; the rows
+    then come from a second reading.
     """
     try:
-        header, body = first_sheet(content, dates_as_iso)
-        ahead = []
-        for row in body:
-            ahead.append(row)
-            if len(ahead) >= READ_AHEAD_ROWS:
-                break
-        else:
-            return header, iter(ahead)
+        for _ in first_sheet(content, dates_as_iso)[1]:
+            pass
     except Exception:
         return None
-
-    def rest():
-        yield from ahead
-        yield from body
-
-    return header, rest()
+    return first_sheet(content, dates_as_iso)
 
 
 def _row_batches(batches, dates_as_iso):
@@ -353,7 +339,7 @@ def _named_batches(batches, rename):
                 add(out, name, landed, None, None, None, UNREADABLE)
                 continue
             header, rows = opened
-            names = [rename(h) for h in header_names(header)]
+            names = distinct_names([rename(h) for h in header_names(header)])
             add(out, name, landed, 0, names, None, None)
             for number, cells in rows:
                 add(out, name, landed, number, names, cells, None)

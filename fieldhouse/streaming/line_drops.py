@@ -1,10 +1,9 @@
 """Game-line CSV landings merged into the game store as they land.
 
-Each micro-batch parses its landings to text records, keyed by date and both teams, and merges them
-into a snapshot store: a stored game is replaced only by a record from a later landing (and within
-one landing by the file's last record of the key). The store keeps values as text with their
-landing time and record number, so merges stay exact as columns drift between files; the typed
-store is read through the same all-values type inference as the batch load.
+Each micro-batch adds the text records of its own landings to a store as one version, so its cost does
+not grow with the store, and a batch replayed after a restart finds its version there. The current games
+are read from the stored records with the same code as the batch job: typed by all values, and the
+latest record of each game.
 """
 
 from __future__ import annotations
@@ -12,55 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldhouse.functions.inference import CSV_CANDIDATES, apply_types, convert, infer_types
-from fieldhouse.operators.latest import latest_per_key
 from fieldhouse.operators.snapshots import SnapshotTable
-from fieldhouse.plans.line_files import LINES_FILE_PATTERN
+from fieldhouse.plans.line_files import LINES_FILE_PATTERN, current_games
 from fieldhouse.plans.models import GAME_COLUMNS
 from fieldhouse.session import materialize
 from fieldhouse.sources.csv_documents import read_csv_documents
 from fieldhouse.sources.tables import GAME_LINES_DDL
 from fieldhouse.streaming.common import file_stream, run_folders
 
-KEY = ["__date", "team_home", "team_away"]
-_ORDER = ["landed_at", "record_number"]
 
-
-def keyed_records(landings: DataFrame) -> DataFrame:
-    """Text records of the landings with a typed date key; records with a null key part dropped."""
-    records, _ = read_csv_documents(landings)
-    keyed = records.withColumn("__date", convert("DATE", F.col("schedule_date")))
-    return keyed.where(F.col("__date").isNotNull() & F.col("team_home").isNotNull()
-                       & F.col("team_away").isNotNull()).drop("file_name")
-
-
-def merge_into(store: DataFrame | None, records: DataFrame) -> DataFrame:
-    combined = records if store is None else store.unionByName(records, allowMissingColumns=True)
-    return latest_per_key(combined, KEY, _ORDER)
-
-
-def typed_store(store: DataFrame) -> DataFrame:
-    """The store with each column typed from all its stored values; game columns first, in their
-    usual order, then any other columns the files carried."""
-    text = store.drop("__date", *_ORDER)
-    known = [c for c in GAME_COLUMNS if c in text.columns]
-    text = text.select(*known, *[c for c in text.columns if c not in known])
-    types = infer_types(text, text.columns, CSV_CANDIDATES)
-    return apply_types(text, types)
-
-
-def run_line_drops(spark: SparkSession, drops_dir: str, out_dir: str, max_files_per_trigger: int | None = None):
+def run_line_drops(spark: SparkSession, drops_dir: str, out_dir: str | None, max_files_per_trigger: int | None = None) -> SnapshotTable:
+    """Process every landing that has arrived in drops_dir, resuming from earlier progress."""
     output, progress = run_folders(spark, "line-drops", out_dir)
     store = SnapshotTable(spark, output)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        landings = materialize(batch.where(F.col("file_name").rlike(LINES_FILE_PATTERN)), "line-landings")
-        previous = store.read(before=batch_id)
-        if landings.isEmpty():
-            if previous is not None:
-                store.write(previous, batch_id)
-            return
-        store.write(merge_into(previous, keyed_records(landings)), batch_id)
+        if batch_id not in store.versions():
+            landings = materialize(batch.where(F.col("file_name").rlike(LINES_FILE_PATTERN)), "line-landings")
+            store.write(read_csv_documents(landings)[0], batch_id)
 
     stream = file_stream(spark, drops_dir, "csv_drops", max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress)
@@ -69,9 +37,15 @@ def run_line_drops(spark: SparkSession, drops_dir: str, out_dir: str, max_files_
     return store
 
 
+def stored_games(store: SnapshotTable) -> DataFrame:
+    """The current games of a store; game columns first, in their usual order, then others the files carried."""
+    text = store.read_all()
+    if text is None:
+        return store.spark.createDataFrame([], GAME_LINES_DDL)
+    games = current_games(text)
+    return games.select(*[c for c in GAME_COLUMNS if c in games.columns], *[c for c in games.columns if c not in GAME_COLUMNS])
+
+
 def stream_line_drops(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the stream over the landing table's files and return the typed game store."""
-    store = run_line_drops(spark, tables_dir, out_dir).read()
-    if store is None:
-        return spark.createDataFrame([], GAME_LINES_DDL)
-    return typed_store(store)
+    return stored_games(run_line_drops(spark, tables_dir, out_dir))

@@ -1,11 +1,9 @@
 """The season game table kept current while page fetches keep landing.
 
-Three snapshot stores are maintained from each micro-batch: the winning (latest) fetch time per
-in-range URL, the parsed rows of those winning fetches, and the rejected winning fetches. A fetch
-newer than the stored winner replaces all rows its URL had; an older fetch arriving late is
-ignored. Every batch reads the stores as they were before it, so a batch replayed after a restart
-computes and skips exactly what it wrote the first time. The typed game table is projected from the
-stored rows with the same code as the batch load.
+Each micro-batch parses its own fetches and adds their rows to a store as one version, so its cost does
+not grow with the store, and a batch replayed after a restart finds its version there. Readers see only
+the rows of each URL's latest fetch, whatever order fetches landed in. The typed game table is projected
+from those rows with the same code as the batch load.
 """
 
 from __future__ import annotations
@@ -16,7 +14,6 @@ from pyspark.sql import functions as F
 from fieldhouse.functions.names import snake_name
 from fieldhouse.operators.snapshots import SnapshotTable
 from fieldhouse.plans.pages import games_from_rows
-from fieldhouse.session import materialize
 from fieldhouse.sources.html_tables import NAMED_SCHEMA, named_table_rows
 from fieldhouse.sources.page_archive import in_range, latest_fetch
 from fieldhouse.streaming.common import file_stream, run_folders
@@ -25,40 +22,26 @@ from fieldhouse.streaming.common import file_stream, run_folders
 class PageStores:
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
-        self.winners = SnapshotTable(spark, f"{output}/winners")
         self.rows = SnapshotTable(spark, f"{output}/rows")
-        self.rejects = SnapshotTable(spark, f"{output}/rejects")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
+        if batch_id in self.rows.versions():
+            return
         # A fetch that lands twice within one batch counts once.
         fetches = latest_fetch(in_range(batch).dropDuplicates(["page_url", "fetched_at"]))
-        prev_w = self.winners.read(before=batch_id)
-        if prev_w is not None:
-            stale = (fetches["page_url"] == prev_w["page_url"]) & (prev_w["fetched_at"] >= fetches["fetched_at"])
-            fetches = fetches.join(prev_w, stale, "left_anti")
-        newer = materialize(fetches, "page-fetches")
-        urls = newer.select("page_url").distinct()
-        parsed = materialize(named_table_rows(newer, rename=snake_name), "page-rows")
-        prev_rows = self.rows.read(before=batch_id)
-        if prev_rows is None:
-            prev_rows = spark.createDataFrame([], NAMED_SCHEMA)
-        rows = prev_rows.join(urls, "page_url", "left_anti").unionByName(parsed.where(F.col("error").isNull()))
-        winners = newer.select("page_url", "fetched_at")
-        if prev_w is not None:
-            winners = prev_w.join(urls, "page_url", "left_anti").unionByName(winners)
-        prev_rej = self.rejects.read(before=batch_id)
-        new_rej = parsed.where(F.col("error").isNotNull()).select("page_url", "fetched_at", "http_status", "error")
-        rejects = new_rej if prev_rej is None else prev_rej.join(urls, "page_url", "left_anti").unionByName(new_rej)
-        self.rows.write(rows, batch_id)
-        self.rejects.write(rejects, batch_id)
-        self.winners.write(winners, batch_id)
+        self.rows.write(named_table_rows(fetches, rename=snake_name).withColumn("batch", F.lit(batch_id)), batch_id)
 
-    def games(self) -> DataFrame:
-        rows = self.rows.read()
+    def latest_rows(self) -> DataFrame:
+        """The parsed rows, or the reject, of each URL's latest fetch; of one that landed in two batches, one copy."""
+        rows = self.rows.read_all()
         if rows is None:
-            rows = self.spark.createDataFrame([], NAMED_SCHEMA)
-        return games_from_rows(rows)
+            return self.spark.createDataFrame([], NAMED_SCHEMA)
+        latest = rows.groupBy("page_url").agg(F.max(F.struct("fetched_at", "batch")).alias("latest")).select(
+            "page_url", "latest.fetched_at", "latest.batch")
+        return rows.join(latest, ["page_url", "fetched_at", "batch"], "left_semi").drop("batch")
+
+    def games(self) -> DataFrame:
+        return games_from_rows(self.latest_rows().where(F.col("error").isNull()))
 
 
 def run_page_ingest(spark: SparkSession, pages_dir: str, out_dir: str, max_files_per_trigger: int | None = None):

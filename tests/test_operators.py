@@ -79,12 +79,11 @@ def test_csv_export_round_trips_awkward_text(spark, tmp_path):
             (6, None), (7, "crlf\r\ninside")]
     df = spark.createDataFrame(rows, "id bigint, text string")
     folder = str(tmp_path / "out")
-    export_csv(df, folder)
-    with pytest.raises(FileExistsError):
-        export_csv(df, folder)  # existing output is never replaced or doubled
+    export_csv(df.limit(2), folder)
+    export_csv(df, folder)  # replaces the first export
     back = read_csv_export(spark, folder, df.schema)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda r: r[0])
-    header = next(p for p in (tmp_path / "out").glob("part-*.csv") if p.stat().st_size > 0).read_text().split("\n")[0]
+    header = next(p for p in sorted((tmp_path / "out").glob("run-*"))[-1].glob("part-*.csv") if p.stat().st_size > 0).read_text().split("\n")[0]
     assert header == "id,text"
 
 

@@ -122,9 +122,8 @@ def test_ingest_has_the_season_game_layout(spark, odd):
 
 def test_export_round_trip(spark, odd, tmp_path):
     folder = str(tmp_path / "export")
-    first = pages.export_season_games_csv(spark, odd, folder)
-    with pytest.raises(FileExistsError):
-        pages.export_season_games_csv(spark, odd, folder)
+    pages.export_season_games_csv(spark, odd, folder)
+    first = pages.export_season_games_csv(spark, odd, folder)  # one copy, however often it is written
     want, _ = pages.season_games_frame(spark, odd)
     assert first.schema == want.schema
     assert canon([tuple(r) for r in first.collect()]) == canon([tuple(r) for r in want.collect()])

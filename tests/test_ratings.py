@@ -56,19 +56,18 @@ def test_two_disconnected_sets_share_one_edge(spark):
         assert abs(got[team][1] - h) < 1e-9
 
 
-def test_conjugate_gradients_match_dense_solution(spark, odd):
-    from pyspark.sql import functions as F
-
+def test_a_team_against_itself_only_informs_the_home_edge(spark):
     from fieldhouse.plans.ratings import margin_ratings
-    games = spark.read.parquet(f"{odd}/game_lines.parquet").dropDuplicates().where(
-        F.col("score_home").isNotNull() & F.col("score_away").isNotNull() & F.col("schedule_season").isin(1990, 2024))
-    dense = {(r.schedule_season, r.team): (r.rating, r.home_edge) for r in margin_ratings(games).collect()}
-    iterative = {(r.schedule_season, r.team): (r.rating, r.home_edge)
-                 for r in margin_ratings(games, max_dense_teams=0).collect()}
-    assert set(dense) == set(iterative) and dense
-    for key, (rating, edge) in dense.items():
-        assert abs(iterative[key][0] - rating) <= max(1e-6, 1e-6 * abs(rating))
-        assert abs(iterative[key][1] - edge) <= max(1e-6, 1e-6 * abs(edge))
+
+    # Made-up games, one with the same team on both sides.
+    rows = [("A", "B", 10, False), ("B", "A", 4, False), ("A", "A", 6, False), ("B", "C", 1, True)]
+    df = spark.createDataFrame([(2001, h, a, m, 0, n) for h, a, m, n in rows],
+                               "schedule_season bigint, team_home string, team_away string, score_home bigint, score_away bigint, "
+                               "stadium_neutral boolean")
+    got = {r.team: (r.rating, r.home_edge) for r in margin_ratings(df).collect()}
+    h, ratings = brute_force(rows)
+    for team, value in ratings.items():
+        assert abs(got[team][0] - value) < 1e-9 and abs(got[team][1] - h) < 1e-9
 
 
 def test_forecast_accuracy_brute_force(spark, odd):

@@ -60,10 +60,9 @@ def test_line_drops_equal_batch_upsert(spark, odd):
     for part in [drops.where(F.col("landed_at") >= F.lit(cut)), drops.where(F.col("landed_at") < F.lit(cut))]:
         land(part.repartition(2), landing, "csv_drops")
         line_drops.run_line_drops(spark, landing, out, max_files_per_trigger=1)
-    store = line_drops.run_line_drops(spark, landing, out).read()
-    got = line_drops.typed_store(store)
+    got = line_drops.stored_games(line_drops.run_line_drops(spark, landing, out))
     want = line_files.line_results_upsert(spark, odd)
-    assert sorted(got.columns) == sorted(want.columns)
+    assert sorted(got.dtypes) == sorted(want.dtypes)
     assert rows(got.select(*want.columns)) == rows(want)
 
 
