@@ -23,6 +23,8 @@ MIN_CONTAINMENT = 0.8
 #: Bands of one row. A window that holds a notice shares at least a fifth of all shingles with it, so that it is
 #: missed by all bands with a probability of 0.8 ** 48, or 1 in 45,000, at most.
 BANDS = 48
+#: Words of so many letters are taken to be rare.
+RARE_LETTERS = 7
 #: Notices of at most so many words are looked for in windows an eighth longer.
 WINDOW_WORDS = (8, 16, 32, 64, 128, 256, 512)
 
@@ -35,7 +37,8 @@ def words_of(text: Column) -> Column:
 def telling_words(notices: list[tuple[str, str]]) -> list[str]:
     """Words of which every text that holds enough of any notice has at least one.
 
-    A word qualifies for a notice if so many shingles hold it that a match can't do without all of them.
+    They are chosen so that too many shingles of a notice hold one for a match to do without; long words
+    come first, as few other texts hold them.
     """
     chosen: list[str] = []
     for _, text in notices:
@@ -45,7 +48,7 @@ def telling_words(notices: list[tuple[str, str]]) -> list[str]:
         own: list[str] = []
         while sum(any(w in s for w in own + chosen) for s in shingles) <= spare:
             left = [s for s in shingles if not any(w in s for w in own + chosen)]
-            own.append(max(sorted(Counter(w for s in left for w in set(s)).items()), key=lambda c: (c[1], len(c[0])))[0])
+            own.append(max(sorted(Counter(w for s in left for w in set(s)).items()), key=lambda c: (len(c[0]) >= RARE_LETTERS, c[1], len(c[0])))[0])
         chosen += own
     return chosen
 
@@ -57,9 +60,12 @@ def with_shingles(windows: DataFrame) -> DataFrame:
 
 
 def with_bands(windows: DataFrame) -> DataFrame:
-    """A row for each band, with the lowest hash of the window's shingles under the band's function."""
+    """A row for each band, with the lowest hash of the window's shingles under the band's function.
+
+    The outer form of explode keeps Spark from testing the array for emptiness beforehand, which would compute it twice.
+    """
     lowest = F.expr(f"transform(sequence(1, {BANDS}), b -> struct(b AS band, array_min(transform(shingles, s -> xxhash64(s, b))) AS lowest))")
-    return windows.select("*", F.explode(lowest).alias("b")).select("*", "b.band", "b.lowest").drop("b")
+    return windows.select("*", F.explode_outer(lowest).alias("b")).select("*", "b.band", "b.lowest").drop("b")
 
 
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
@@ -78,14 +84,15 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> D
 
     telling = telling_words(notices)
     texts = docs.select("doc_id", "text").where(F.col("text").rlike("(?iu)" + "|".join(telling)))
-    words = texts.select("doc_id", words_of(F.col("text")).alias("all_words"))
+    # written once, so that texts are cut into words once and not for each window
+    words = materialize(texts.select("doc_id", words_of(F.col("text")).alias("all_words")), "notice-words")
     marks = F.array(*[F.lit(w) for w in telling])
     found = None
     for window in used:
         step = window // 8
         cut = F.filter(F.transform(F.sequence(F.lit(0), F.greatest(F.size("all_words") - window, F.lit(0)) + step - 1, F.lit(step)), lambda i: F.struct(
             i.alias("word"), F.slice("all_words", i + 1, window + step).alias("words"))), lambda w: F.arrays_overlap(w["words"], marks))
-        windows = words.select("doc_id", F.explode(cut).alias("w")).select("doc_id", F.lit(window).alias("window"), "w.word", "w.words")
+        windows = words.select("doc_id", F.explode_outer(cut).alias("w")).where("w IS NOT NULL").select("doc_id", F.lit(window).alias("window"), "w.word", "w.words")
         found = windows if found is None else found.unionByName(windows)
     banded = with_bands(with_shingles(found).drop("words"))
     shared = F.size(F.array_intersect("shingles", "wanted")) / F.size("wanted")
