@@ -11,6 +11,7 @@ import json
 import os
 import re
 from collections import deque
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,13 +88,14 @@ class PieceCounter:
         return total
 
 
-def load_counter(vocabulary_file: str) -> PieceCounter:
-    """A counter over the vocabulary of a tokenizer file whose pieces mark word ends with END_OF_WORD."""
+@cache
+def load_counter(vocabulary_file: str) -> Memo:
+    """Counts by word, shared by all tasks of a Python worker, from a counter over the vocabulary of a tokenizer file whose pieces mark word ends with END_OF_WORD."""
     with open(vocabulary_file, encoding="utf-8") as file:
         vocabulary = json.load(file)["model"]["vocab"]
     bytes_of = byte_of_char()
     plain = [(p.removesuffix(END_OF_WORD), p.endswith(END_OF_WORD)) for p in vocabulary]
-    return PieceCounter([(bytes(map(bytes_of.get, p)), ends) for p, ends in plain if all(c in bytes_of for c in p)])
+    return Memo(PieceCounter([(bytes(map(bytes_of.get, p)), ends) for p, ends in plain if all(c in bytes_of for c in p)]).count)
 
 
 def count_pieces(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
@@ -104,7 +106,7 @@ def count_pieces(docs: DataFrame, vocabulary_file: str | None = None) -> DataFra
     doc_id and text are ignored; repeated documents keep a row each.
     """
     def make():
-        counts = Memo(load_counter(vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)).count)
+        counts = load_counter(vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
         def measure(text: str | None) -> tuple[int, int]:
             words = WORDS.findall((text or "").lower())
