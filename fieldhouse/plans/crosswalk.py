@@ -20,6 +20,7 @@ from fieldhouse.sources.html_tables import named_table_rows
 from fieldhouse.sources.page_archive import latest_fetch, url_year
 from fieldhouse.sources.tables import read_table
 
+
 def archive_game_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(source, document, row_number, game_id) for every body row of each page's latest fetch and
     every odds row of each workbook's latest landing; game_id is null when no game matches.
@@ -48,3 +49,46 @@ def archive_game_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     odds_ids = odds_keys.join(ids, ["k_date", "k_home", "k_away"], "left").select(
         F.lit("odds").alias("source"), F.col("file_name").alias("document"), "row_number", "game_id")
     return archive.unionByName(odds_ids)
+
+
+def whole_number(value: F.Column) -> F.Column:
+    """Points from a number or text, or null if they aren't a whole number."""
+    text = value.cast("string")
+    return F.when(text.rlike(r"^[0-9]+(\.0+)?\z"), text.try_cast("double").cast("bigint"))
+
+
+def games_across_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every game that the game table, the season archive or the odds workbooks hold, which of them do, and its score if they agree.
+
+    A game is a date, a home and an away team. In the archive the winner was at home unless the unnamed cell
+    between the teams holds '@'. Rows are reduced to distinct readings first, so repeated ones cost little.
+    """
+    def reading(source: str, date, home, away, score_home, score_away) -> list[F.Column]:
+        points = whole_number(score_home), whole_number(score_away)
+        both = points[0].isNotNull() & points[1].isNotNull()
+        return [F.lit(source).alias("source"), date.alias("game_date"), home.cast("string").alias("team_home"), away.cast("string").alias("team_away"),
+                F.when(both, F.struct(points[0].alias("home"), points[1].alias("away"))).alias("score")]
+
+    c = F.col
+    lines = read_table(spark, tables_dir, "game_lines").select(
+        *reading("lines", c("schedule_date"), c("team_home"), c("team_away"), c("score_home"), c("score_away")))
+    named = named_table_rows(latest_fetch(read_table(spark, tables_dir, "season_pages")), rename=snake_name).where("row_number > 0")
+    at_loser = F.expr("exists(arrays_zip(names, cells, sequence(1, size(names))), x -> x.names RLIKE '^unnamed_[0-9]+$' AND x.cells = '@' "
+                      "AND x.`2` > array_position(names, 'winning_team') AND x.`2` < array_position(names, 'losing_team'))")
+    rows = named.select(row_date(named_cell("date"), url_year(c("page_url"))).alias("date"), at_loser.alias("at_loser"),
+                        *[F.nullif(named_cell(n), F.lit("")).alias(n) for n in ("winning_team", "losing_team", "pts_w", "pts_l")])
+
+    def by_place(winner: str, loser: str) -> list[F.Column]:
+        return [F.when(c("at_loser"), c(loser)).otherwise(c(winner)), F.when(c("at_loser"), c(winner)).otherwise(c(loser))]
+
+    archive = rows.select(*reading("archive", c("date"), *by_place("winning_team", "losing_team"), *by_place("pts_w", "pts_l")))
+    odds = odds_games_frame(spark, tables_dir)[0].select(
+        *reading("odds", c("date").try_cast("date"), c("home_team"), c("away_team"), c("home_score"), c("away_score")))
+    found = lines.unionByName(archive).unionByName(odds).dropna(subset=["game_date", "team_home", "team_away"])
+    game = ["game_date", "team_home", "team_away"]
+    sources = [F.bool_or(c("source") == s).alias(f"in_{s}") for s in ("lines", "archive", "odds")]
+    readings = found.groupBy(*game, "score").agg(*sources)
+    games = readings.groupBy(*game).agg(*[F.bool_or(f"in_{s}").alias(f"in_{s}") for s in ("lines", "archive", "odds")],
+                                        F.count("score").alias("scores"), F.max("score").alias("score"))
+    return games.select(*game, "in_lines", "in_archive", "in_odds", "scores",
+                        *[F.when(c("scores") == 1, c(f"score.{side}")).alias(f"score_{side}") for side in ("home", "away")])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.inference import WORKBOOK_CANDIDATES, apply_types, infer_types
@@ -32,27 +32,30 @@ def workbook_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heads.where(F.col("error").isNotNull()).select("file_name", "landed_at", F.lit(UNREADABLE).alias("error"))
 
 
-def odds_games_frame(spark: SparkSession, tables_dir: str, keep_provenance: bool = False, with_files: bool = False):
-    """(typed odds rows of each file's latest landing, rejected files[, readable file names]).
+def odds_rows(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(typed rows with the file they come from, rejected files, readable file names) of odds workbooks.
 
     Workbooks are parsed once; the parsed rows are written to the shared folder, and column
     discovery, typing and the rejects all read them from there. Columns are the snake-cased header
     names in order of first appearance, files ordered by landing time and name.
     """
-    named = materialize(named_workbook_rows(latest_landing(_docs(spark, tables_dir)), rename=snake_name),
-                        "workbook-rows")
+    named = materialize(named_workbook_rows(docs, rename=snake_name), "workbook-rows")
     columns = first_appearance(named, ["landed_at", "file_name"])
     rows = named.where(F.col("row_number") > 0).select(*_PROVENANCE, *[named_cell(c) for c in columns])
     types = infer_types(rows, columns, WORKBOOK_CANDIDATES)
     typed = apply_types(rows, types)
     if not columns:
         typed = with_declared_columns(typed, ODDS_GAMES_DDL)
+    rejects = named.where(F.col("error").isNotNull()).select("file_name", "landed_at", "error")
+    return typed, rejects, named.where(F.col("row_number") == 0).select("file_name")
+
+
+def odds_games_frame(spark: SparkSession, tables_dir: str, keep_provenance: bool = False, with_files: bool = False):
+    """(typed odds rows of each file's latest landing, rejected files[, readable file names])."""
+    typed, rejects, files = odds_rows(latest_landing(_docs(spark, tables_dir)))
     if not keep_provenance:
         typed = typed.drop(*_PROVENANCE)
-    rejects = named.where(F.col("error").isNotNull()).select("file_name", "landed_at", "error")
-    if with_files:
-        return typed, rejects, named.where(F.col("row_number") == 0).select("file_name")
-    return typed, rejects
+    return (typed, rejects, files) if with_files else (typed, rejects)
 
 
 def ingest_odds_workbooks(spark: SparkSession, tables_dir: str, namespace: str | None = None,
@@ -131,3 +134,29 @@ def odds_line_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("tm") != 0).alias("totals_moved"),
         F.avg(F.abs("tm")).alias("mean_abs_total_move"),
     )
+
+
+def closing_odds_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season, what one unit on every home team, away team, favourite and underdog would have paid on average.
+
+    A bet pays the closing odds if its team scored more, the stake on a tie, else nothing. Games with equal
+    odds have no favourite. January and February belong to the season before.
+    """
+    games, _ = odds_games_frame(spark, tables_dir)
+    date = F.col("date").try_cast("date")
+    games = games.select(
+        (F.year(date) - F.when(F.month(date) <= 2, 1).otherwise(0)).cast("bigint").alias("season"),
+        (F.col("home_score").try_cast("double") - F.col("away_score").try_cast("double")).alias("margin"),
+        F.col("home_odds_close").try_cast("double").alias("home"), F.col("away_odds_close").try_cast("double").alias("away")).dropna()
+
+    def bet(name: str, on_home: Column, placed: Column) -> Column:
+        margin = F.when(on_home, F.col("margin")).otherwise(-F.col("margin"))
+        odds = F.when(on_home, F.col("home")).otherwise(F.col("away"))
+        return F.when(placed, F.struct(F.lit(name).alias("bet"), (margin > 0).alias("won"),
+                                       F.when(margin > 0, odds).when(margin == 0, 1.0).otherwise(0.0).alias("paid")))
+
+    home_favoured, always, uneven = F.col("home") < F.col("away"), F.lit(True), F.col("home") != F.col("away")
+    bets = F.array_compact(F.array(bet("home", always, always), bet("away", ~always, always),
+                                   bet("favourite", home_favoured, uneven), bet("underdog", ~home_favoured, uneven)))
+    return games.select("season", F.inline(bets)).groupBy("season", "bet").agg(
+        F.count("*").alias("bets"), F.count_if("won").alias("wins"), F.avg("paid").alias("mean_payout"))
