@@ -3,7 +3,7 @@
 Texts are cut into overlapping windows a little longer than the notices. A notice and a window that share
 enough five-word shingles have, for one of many hash functions at least, the same lowest shingle; each
 function is a band, and equal bands bring a window and a notice together. The shingles of each such pair
-are then compared exactly. Everything is a DataFrame operation.
+are then compared exactly. Where several licenses match, the nearest one counts. Everything is a DataFrame operation.
 """
 
 from __future__ import annotations
@@ -25,8 +25,12 @@ MIN_CONTAINMENT = 0.8
 BANDS = 48
 #: Words of so many letters are taken to be rare.
 RARE_LETTERS = 7
+#: Shorter words that most texts hold.
+COMMON_WORDS = {"a", "and", "as", "by", "for", "in", "is", "of", "or", "the", "this", "to", "under", "with"}
 #: Notices of at most so many words are looked for in windows an eighth longer.
 WINDOW_WORDS = (8, 16, 32, 64, 128, 256, 512)
+#: Matches are compared with each other within stretches of so many words.
+PLACE_WORDS = 1024
 
 
 def words_of(text: Column) -> Column:
@@ -48,7 +52,7 @@ def telling_words(notices: list[tuple[str, str]]) -> list[str]:
         own: list[str] = []
         while sum(any(w in s for w in own + chosen) for s in shingles) <= spare:
             left = [s for s in shingles if not any(w in s for w in own + chosen)]
-            own.append(max(sorted(Counter(w for s in left for w in set(s)).items()), key=lambda c: (len(c[0]) >= RARE_LETTERS, c[1], len(c[0])))[0])
+            own.append(max(sorted(Counter(w for s in left for w in set(s)).items()), key=lambda c: (len(c[0]) >= RARE_LETTERS, c[0] not in COMMON_WORDS and not c[0].isdigit(), c[1], len(c[0])))[0])
         chosen += own
     return chosen
 
@@ -71,8 +75,8 @@ def with_bands(windows: DataFrame) -> DataFrame:
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """doc_id, license, containment and word (where the window starts) of the best match of each license in a document.
 
-    A match is a window with at least MIN_CONTAINMENT of a notice's distinct shingles. notices: (license, wording), of
-    5 to 512 words. Null and short texts match nothing. Columns other than doc_id and text are ignored.
+    Where several licenses match at one place, only the nearest is returned. A match is a window with at least
+    MIN_CONTAINMENT of a notice's distinct shingles. notices: (license, wording), of 5 to 512 words. Null and short texts match nothing. Columns other than doc_id and text are ignored.
     """
     spark = docs.sparkSession
     templates = spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, license string, text string")
@@ -83,7 +87,7 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> D
     used = [r["window"] for r in templates.select("window").distinct().orderBy("window").collect()]
 
     telling = telling_words(notices)
-    texts = docs.select("doc_id", "text").where(F.col("text").rlike("(?iu)" + "|".join(telling)))
+    texts = docs.select("doc_id", "text").where(F.col("text").rlike(rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(telling)})(?![\p{{L}}\p{{N}}])"))
     # written once, so that texts are cut into words once and not for each window
     words = materialize(texts.select("doc_id", words_of(F.col("text")).alias("all_words")), "notice-words")
     marks = F.array(*[F.lit(w) for w in telling])
@@ -95,13 +99,32 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> D
         windows = words.select("doc_id", F.explode_outer(cut).alias("w")).where("w IS NOT NULL").select("doc_id", F.lit(window).alias("window"), "w.word", "w.words")
         found = windows if found is None else found.unionByName(windows)
     banded = with_bands(with_shingles(found).drop("words"))
-    shared = F.size(F.array_intersect("shingles", "wanted")) / F.size("wanted")
-    met = banded.join(templates, ["window", "band", "lowest"]).select("doc_id", "license", "word", shared.alias("containment"))
+    met = banded.join(templates, ["window", "band", "lowest"]).select(
+        "doc_id", "license", "word", "window", F.array_intersect("shingles", "wanted").alias("shared"), F.size("wanted").alias("size"))
+    met = met.withColumn("containment", F.size("shared") / F.col("size")).where(F.col("containment") >= MIN_CONTAINMENT).drop("size").distinct()
     best = F.max(F.struct("containment", (-F.col("word")).alias("back"))).alias("best")
-    return met.where(F.col("containment") >= MIN_CONTAINMENT).groupBy("doc_id", "license").agg(best).select(
+    return nearest_licenses(met).groupBy("doc_id", "license").agg(best).select(
         "doc_id", "license", "best.containment", (-F.col("best.back")).alias("word"))
 
 
+def nearest_licenses(matches: DataFrame) -> DataFrame:
+    """The matches (doc_id, license, containment, word) without those that another license explains better.
+
+    Licenses borrow each other's wording. A match goes if all that it shares with the text is also shared by
+    another license there, and that one shares more or, if not, has the higher containment. Matches are compared within
+    stretches of PLACE_WORDS words, each with what reaches into its own, so that long texts full of notices are no burden.
+    """
+    reach = max(WINDOW_WORDS) * 9 // 8
+    stretches = F.sequence(F.floor((F.greatest(F.col("word") - reach, F.lit(0))) / PLACE_WORDS), F.floor((F.col("word") + reach) / PLACE_WORDS))
+    match = F.struct("license", "containment", "word", "window", "shared")
+    near = matches.select("doc_id", F.explode(stretches).alias("stretch"), match.alias("m")).groupBy("doc_id", "stretch").agg(F.collect_list("m").alias("all"))
+    left = F.expr(f"""filter(all, a -> floor(a.word / {PLACE_WORDS}) = stretch AND NOT exists(all, b ->
+        b.license != a.license AND b.word < a.word + a.window * 9 / 8 AND a.word < b.word + b.window * 9 / 8
+        AND (size(b.shared), b.containment, b.license) > (size(a.shared), a.containment, a.license)
+        AND size(array_except(a.shared, b.shared)) = 0))""")
+    return near.select("doc_id", F.explode(left).alias("m")).select("doc_id", "m.license", "m.containment", "m.word")
+
+
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The license notices that documents hold, so that their terms can be kept."""
     return find_notices(read_table(spark, tables_dir, "documents"))

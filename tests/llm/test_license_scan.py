@@ -38,3 +38,29 @@ def test_telling_words_are_in_every_match():
 
 def test_empty_table(spark):
     assert find_notices(documents(spark, [])).count() == 0
+
+
+def test_versions_and_variants_are_told_apart(spark):
+    gnu = "is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; "
+    later = "either version {} of the License, or (at your option) any later version."
+    bsd = [text for license_name, text in NOTICES if license_name in ("BSD-2-Clause", "BSD-3-Clause") and len(text) > 200]
+    cases = [
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        ("This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0"}),
+        ("This program " + gnu.format("General Public License") + later.format(2), {"GPL-2.0-or-later"}),
+        ("This program " + gnu.format("General Public License") + "version 2 of the License.", {"GPL-2.0"}),
+        ("This program " + gnu.format("Affero General Public License") + later.format(3), {"AGPL-3.0-or-later"}),
+        ("This library " + gnu.format("Lesser General Public License") + later.format(2.1), {"LGPL-2.1-or-later"}),
+        ("Use it under the GNU General Public License version 2 or the license of your choice.", {"GPL-2.0"}),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", {"CC-BY-SA-4.0"}),
+        ("This book is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License.", {"CC-BY-NC-4.0"}),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that "
+         "the above copyright notice and this permission notice appear in all copies.", {"ISC"}),
+        ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", {"CC0-1.0"}),
+        (bsd[0], {"BSD-2-Clause"}), (bsd[2].replace("the copyright holder", "Some Company Inc."), {"BSD-3-Clause"}),
+        ("Released under the MIT License. Data: GNU General Public License, version 2; older data: GNU General Public License, version 3.", {"MIT", "GPL-2.0", "GPL-3.0"}),
+        (bsd[0] + " word" * 900 + " " + bsd[2], {"BSD-2-Clause", "BSD-3-Clause"}),
+    ]
+    found = find_notices(documents(spark, [text for text, _ in cases])).collect()
+    for i, (text, want) in enumerate(cases):
+        assert {r["license"] for r in found if r["doc_id"] == i} == want, text
