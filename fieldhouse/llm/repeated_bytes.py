@@ -5,7 +5,8 @@ place, so only strings around equal anchors can be equal. Anchors are a small sh
 Where an anchor and all that surrounds it recur as a whole, nothing more needs to be compared. For the
 others, at the edges of repeated passages, the suffixes around the anchor are sorted: a merge sort in
 which the common extension of two suffixes is found by binary search over prefix hashes, and strings
-found equal are compared byte by byte.
+found equal are compared byte by byte. Strings around an anchor that very many texts hold are dealt out by
+their hashes instead, and compared byte by byte with another copy.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.llm.common import to_batch
@@ -28,6 +29,8 @@ STRETCH_BITS = 20
 STRETCH = 1 << STRETCH_BITS
 #: Bytes around anchors that are sorted at once.
 SORT_BYTES = 1 << 20
+#: An anchor with more different surroundings than this is spread over many tasks.
+HOT_ROWS = 1 << 12
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 
 
@@ -220,6 +223,33 @@ def repeated_starts(around: list[bytes], inside: np.ndarray, gram: np.ndarray) -
     return np.where(last < 0, -1, first), last
 
 
+def edges_at_hot_anchors(around: DataFrame) -> DataFrame:
+    """The same as edges_of_repeats, from the surroundings of anchors; no task needs all those of one anchor.
+
+    Equal strings have equal names, so a string whose name is unique is unique. Of the others, the first and the last
+    of each row are compared with another string of that name.
+    """
+    def string(bytes_: str, at: str) -> Column:
+        return F.expr(f"substring({bytes_}, CAST({at} + 1 AS INT), {REPEAT_BYTES})")
+
+    strings = around.select("doc_id", "start", "gram", "inside", "around", F.explode(F.expr(f"sequence(0, octet_length(around) - {REPEAT_BYTES})")).alias("at"))
+    parts = ["gram", F.col("inside") - F.col("at"), string("around", "at")]
+    strings = strings.select(F.struct("doc_id", "start", "at").alias("place"), F.xxhash64(*parts).alias("name"), F.xxhash64(F.lit(1), *parts).alias("name2"))
+    copies = strings.groupBy("name", "name2").agg(F.min("place").alias("one"), F.max("place").alias("other")).where("one != other")
+    other = F.when(F.col("place") == F.col("one"), F.col("other")).otherwise(F.col("one"))
+    end = F.struct(F.col("place.at").alias("at"), other.alias("copy"))
+    ends = strings.join(copies, ["name", "name2"]).groupBy("place.doc_id", "place.start").agg(F.min(end).alias("first"), F.max(end).alias("last"))
+    ends = ends.join(around.where("NOT whole").select("doc_id", "start", "around"), ["doc_id", "start"])
+    ends = ends.select("doc_id", "start", F.col("first.at").alias("first"), F.col("last.at").alias("last"), F.explode(F.array(*[
+        F.struct(F.col(f"{e}.copy").alias("copy"), string("around", f"{e}.at").alias("bytes")) for e in ("first", "last")])).alias("end"))
+    ends = ends.select("*", F.col("end.copy.doc_id").alias("copy_doc"), F.col("end.copy.start").alias("copy_start"))
+    held = around.select(F.col("doc_id").alias("copy_doc"), F.col("start").alias("copy_start"), "around")
+    equal = F.col("end.bytes") == string("around", "end.copy.at")
+    checked = ends.join(held, ["copy_doc", "copy_start"]).groupBy("doc_id", "start", "first", "last").agg(F.min(equal).alias("equal"))
+    return checked.where(F.when(F.col("equal"), True).otherwise(F.raise_error(F.lit("different strings had equal hashes")).cast("boolean"))).select(
+        "doc_id", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + REPEAT_BYTES).alias("past"))
+
+
 def edges_of_repeats(docs: DataFrame, anchors: DataFrame) -> DataFrame:
     """doc_id, first, last of the repeated bytes around the anchors that don't recur as a whole."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -265,7 +295,14 @@ def edges_of_repeats(docs: DataFrame, anchors: DataFrame) -> DataFrame:
 
     texts = docs.select("doc_id", "text").where(F.octet_length("text") >= REPEAT_BYTES).join(wanted.hint("merge"), "doc_id").mapInArrow(
         cut, f"doc_id {kind}, start long, inside int, gram long, whole boolean, around binary")
-    return texts.repartition("gram").sortWithinPartitions("gram").mapInArrow(sort, f"doc_id {kind}, first long, past long")
+    hot = materialize(anchors.where("sort").groupBy("gram").count().where(F.col("count") > HOT_ROWS).select("gram"), "hot-anchors")
+    spread = None
+    if not hot.isEmpty():
+        texts = materialize(texts, "surroundings")
+        spread = edges_at_hot_anchors(materialize(texts.join(hot, "gram", "left_semi"), "hot-surroundings"))
+        texts = texts.join(hot, "gram", "left_anti").select(*texts.columns)
+    edges = texts.repartition("gram").sortWithinPartitions("gram").mapInArrow(sort, f"doc_id {kind}, first long, past long")
+    return edges.unionByName(spread) if spread else edges
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:

@@ -81,3 +81,28 @@ def test_stage_keeps_columns(spark):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == {
         i: t and w[0].decode("utf-8", "ignore") for i, (t, w) in enumerate(zip(texts, want))}
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_anchors_that_many_texts_hold_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "HOT_ROWS", 3)
+    sort_all = repeated_bytes.repeated_starts
+
+    def sort_few(around, inside, gram):
+        assert max(Counter(gram.tolist()).values()) <= 3
+        return sort_all(around, inside, gram)
+
+    monkeypatch.setattr(repeated_bytes, "repeated_starts", sort_few)
+    line, passage = (random_texts(1, seed, most=200)[0].ljust(300, "w") for seed in (41, 42))
+    own = random_texts(60, 43, words=5000, most=60)
+    texts = [a + line[:150] + b for a, b in zip(own[:20], own[20:40])] + [a + passage[:260] + b for a, b in zip(own[40:], own)]
+    around = remove_repeats(documents(spark, texts)).collect()
+    want = brute_force(texts)
+    assert {r["doc_id"]: (bytes(r["kept"]), *tuple(r)[2:]) for r in around} == dict(enumerate(want))
+    assert sum(w[2] for w in want) >= 20 * 260
+
+
+def test_spread_anchors_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "HOT_ROWS", 2)
+    texts = ODD_TEXTS + mixed_texts(7)
+    got = {r["doc_id"]: (bytes(r["kept"]), *tuple(r)[2:]) for r in remove_repeats(documents(spark, texts)).collect()}
+    assert got == dict(enumerate(brute_force(texts)))
