@@ -140,15 +140,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents, all columns as they are, whose text is in a language that the model knows.
 
-    Texts that are null or hold no letter go, as does everything if the model knows no language.
+    Texts that are null or hold no letter go. If the model knows no language, all others stay.
     """
     ship_package(docs.sparkSession)
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = predict(batch.column(at).to_pylist(), model)
-            yield batch.filter(pa.array([p != UNDETERMINED for p, _ in found], pa.bool_()))
+            texts = batch.column(at).to_pylist()
+            if model.languages:
+                keep = [p != UNDETERMINED for p, _ in predict(texts, model)]
+            else:
+                keep = [t is not None and any(map(str.isalpha, t)) for t in texts]
+            yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

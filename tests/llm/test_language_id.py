@@ -26,3 +26,9 @@ def test_without_labels_everything_is_undetermined(spark):
     docs = documents(spark, ["some text", None], langs=(None,))
     found = identify_languages(docs, train_language_model(docs)).collect()
     assert [(r["lang_pred"], r["score"]) for r in found] == [(UNDETERMINED, 0.0)] * 2
+
+
+def test_without_labels_only_texts_without_letters_go(spark):
+    docs = documents(spark, ["some text", None, "", "12 ...", "é"], langs=(None,))
+    kept = keep_identified(docs, train_language_model(docs)).collect()
+    assert {r["doc_id"] for r in kept} == {0, 4}
