@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fieldhouse.session import ship_package
+from fieldhouse.session import materialize, ship_package
 
 
 def to_batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -37,6 +38,21 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[str | None], tuple]]
     return source.mapInArrow(run, schema)
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """The documents with one row for each doc_id, as the operators that cut texts need.
+
+    Of equal rows one stays. Of different texts under one id the longest stays, and of equally long ones the last in
+    order. Ids are counted first, so that texts are only grouped where an id recurs. Rows without an id stay as they are.
+    """
+    repeated = materialize(docs.groupBy(F.col("doc_id").alias("id")).count().where("id IS NOT NULL AND count > 1").select("id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    same = docs["doc_id"] == repeated["id"]
+    row = F.struct(F.length("text").alias("size"), F.struct(*docs.columns).alias("row"))
+    best = docs.join(repeated, same, "left_semi").groupBy("doc_id").agg(F.max(row).alias("best"))
+    return docs.join(repeated, same, "left_anti").unionByName(best.select("best.row.*"))
+
+
 class Memo(dict):
     """A dict that computes missing values and holds at most two generations of `limit` entries.
 

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -138,21 +139,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents, all columns as they are, whose text is in a language that the model knows.
+    """The documents whose text is in a language, which fills in `lang` where that is null; all else is as it was.
 
-    Texts that are null or hold no letter go. If the model knows no language, all others stay.
+    Texts that are null or hold no letter go. If the model knows no language, all others stay without one.
     """
     ship_package(docs.sparkSession)
-    at = docs.columns.index("text")
+    at, lang_at = docs.columns.index("text"), docs.columns.index("lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(at).to_pylist()
+            texts, columns = batch.column(at).to_pylist(), batch.columns
             if model.languages:
-                keep = [p != UNDETERMINED for p, _ in predict(texts, model)]
+                found = [p for p, _ in predict(texts, model)]
+                keep = [p != UNDETERMINED for p in found]
+                columns[lang_at] = pc.coalesce(columns[lang_at], pa.array(found, columns[lang_at].type))
             else:
                 keep = [t is not None and any(map(str.isalpha, t)) for t in texts]
-            yield batch.filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -104,10 +104,11 @@ def sample_documents(docs: DataFrame) -> DataFrame:
 
 
 def recurring(samples: DataFrame) -> DataFrame:
-    """The samples whose anchor recurs, with `whole`: all around it recurs too, and `sort`: its strings must be compared.
+    """The samples whose anchor recurs, with `whole`: all around it recurs too, `sort`: its strings must be compared,
+    and `first`: no equal surroundings stand before it, by doc_id and start.
 
     Rows come sorted by anchor and surroundings, so a look at the row before and after is enough and no group
-    is held. Of equal surroundings the last stands for all.
+    is held. Of equal surroundings the first place, which comes last here, stands for all.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, before, alone = None, (None, None), True  # the last row; gram and around before it; is its run the first of its gram
@@ -135,11 +136,11 @@ def recurring(samples: DataFrame) -> DataFrame:
         sort = last & (~first_run | same_gram[1:])
         whole = same[:-1] | same[1:]
         keep = pa.array(whole | sort)
-        out = pa.RecordBatch.from_arrays([*rows.columns, pa.array(whole), pa.array(sort)], names=[*rows.schema.names, "whole", "sort"])
+        out = pa.RecordBatch.from_arrays([*rows.columns, pa.array(whole), pa.array(sort), pa.array(last)], names=[*rows.schema.names, "whole", "sort", "first"])
         return out.filter(keep), (gram[-1], around[-1]), bool(first_run[-1])
 
-    schema = samples.schema.add("whole", "boolean").add("sort", "boolean")
-    return samples.repartition("gram").sortWithinPartitions("gram", "around").mapInArrow(run, schema)
+    schema = samples.schema.add("whole", "boolean").add("sort", "boolean").add("first", "boolean")
+    return samples.repartition("gram").sortWithinPartitions("gram", "around", F.desc("doc_id"), F.desc("start")).mapInArrow(run, schema)
 
 
 def merge_sorted(group: np.ndarray, suffix: np.ndarray, data: np.ndarray, hashes: PrefixHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -187,8 +188,11 @@ def merge_sorted(group: np.ndarray, suffix: np.ndarray, data: np.ndarray, hashes
     return suffix, shared
 
 
-def repeated_starts(around: list[bytes], inside: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of each anchor's surroundings, the first and last start of a string that another one holds too (-1: none)."""
+def repeated_starts(around: list[bytes], inside: np.ndarray, gram: np.ndarray, later: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Of each anchor's surroundings, the first and last start of a string that another one holds too (-1: none).
+
+    With `later`, only one before it counts. Equal strings keep their order when they are sorted.
+    """
     data = np.frombuffer(b"".join(around), np.uint8)
     sizes = np.array([len(a) for a in around])
     base = np.cumsum(sizes) - sizes
@@ -216,14 +220,14 @@ def repeated_starts(around: list[bytes], inside: np.ndarray, gram: np.ndarray) -
             break
     else:
         raise ArithmeticError("different strings had equal hashes for every multiplier")
-    found = string_at[np.concatenate([suffix[equal], suffix[equal - 1]])]
+    found = string_at[suffix[equal] if later else np.concatenate([suffix[equal], suffix[equal - 1]])]
     first, last = np.full(len(around), REPEAT_BYTES * 2), np.full(len(around), -1)
     np.minimum.at(first, owner[found], start[found])
     np.maximum.at(last, owner[found], start[found])
     return np.where(last < 0, -1, first), last
 
 
-def edges_at_hot_anchors(around: DataFrame) -> DataFrame:
+def edges_at_hot_anchors(around: DataFrame, later: bool) -> DataFrame:
     """The same as edges_of_repeats, from the surroundings of anchors; no task needs all those of one anchor.
 
     Equal strings have equal names, so a string whose name is unique is unique. Of the others, the first and the last
@@ -238,7 +242,7 @@ def edges_at_hot_anchors(around: DataFrame) -> DataFrame:
     copies = strings.groupBy("name", "name2").agg(F.min("place").alias("one"), F.max("place").alias("other")).where("one != other")
     other = F.when(F.col("place") == F.col("one"), F.col("other")).otherwise(F.col("one"))
     end = F.struct(F.col("place.at").alias("at"), other.alias("copy"))
-    ends = strings.join(copies, ["name", "name2"]).groupBy("place.doc_id", "place.start").agg(F.min(end).alias("first"), F.max(end).alias("last"))
+    ends = strings.join(copies, ["name", "name2"]).where("place != one" if later else "true").groupBy("place.doc_id", "place.start").agg(F.min(end).alias("first"), F.max(end).alias("last"))
     ends = ends.join(around.where("NOT whole").select("doc_id", "start", "around"), ["doc_id", "start"])
     ends = ends.select("doc_id", "start", F.col("first.at").alias("first"), F.col("last.at").alias("last"), F.explode(F.array(*[
         F.struct(F.col(f"{e}.copy").alias("copy"), string("around", f"{e}.at").alias("bytes")) for e in ("first", "last")])).alias("end"))
@@ -250,8 +254,8 @@ def edges_at_hot_anchors(around: DataFrame) -> DataFrame:
         "doc_id", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + REPEAT_BYTES).alias("past"))
 
 
-def edges_of_repeats(docs: DataFrame, anchors: DataFrame) -> DataFrame:
-    """doc_id, first, last of the repeated bytes around the anchors that don't recur as a whole."""
+def edges_of_repeats(docs: DataFrame, anchors: DataFrame, later: bool) -> DataFrame:
+    """doc_id, first, past of the repeated bytes around the anchors that don't recur as a whole."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     wanted = anchors.where("sort").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "more", "inside", "gram", "whole")).alias("anchors"))
@@ -271,7 +275,7 @@ def edges_of_repeats(docs: DataFrame, anchors: DataFrame) -> DataFrame:
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def ranges(rows: pa.RecordBatch) -> pa.RecordBatch:
-            first, last = repeated_starts(rows.column("around").to_pylist(), rows.column("inside").to_numpy(), rows.column("gram").to_numpy())
+            first, last = repeated_starts(rows.column("around").to_pylist(), rows.column("inside").to_numpy(), rows.column("gram").to_numpy(), later)
             start = rows.column("start").to_numpy()
             keep = pa.array((last >= 0) & ~rows.column("whole").to_numpy(zero_copy_only=False))
             return pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(start + first), pa.array(start + last + REPEAT_BYTES)],
@@ -299,21 +303,24 @@ def edges_of_repeats(docs: DataFrame, anchors: DataFrame) -> DataFrame:
     spread = None
     if not hot.isEmpty():
         texts = materialize(texts, "surroundings")
-        spread = edges_at_hot_anchors(materialize(texts.join(hot, "gram", "left_semi"), "hot-surroundings"))
+        spread = edges_at_hot_anchors(materialize(texts.join(hot, "gram", "left_semi"), "hot-surroundings"), later)
         texts = texts.join(hot, "gram", "left_anti").select(*texts.columns)
-    edges = texts.repartition("gram").sortWithinPartitions("gram").mapInArrow(sort, f"doc_id {kind}, first long, past long")
+    edges = texts.repartition("gram").sortWithinPartitions("gram", "doc_id", "start").mapInArrow(sort, f"doc_id {kind}, first long, past long")
     return edges.unionByName(spread) if spread else edges
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
+def repeated_ranges(docs: DataFrame, later: bool = False) -> DataFrame:
     """doc_id and ranges (first, past) of the bytes in a string of REPEAT_BYTES bytes that also starts elsewhere.
 
+    With `later`, only strings that also start earlier count, by doc_id and place in the text.
     They grow with the texts, so texts meet them in merge joins at every size.
     """
     ship_package(docs.sparkSession)
     anchors = materialize(recurring(sample_documents(docs)), "anchors")
+    if later:  # the first of equal surroundings stays, except for strings that stand earlier in other surroundings
+        anchors = anchors.withColumn("whole", F.expr("whole AND NOT first"))
     whole = anchors.where("whole").select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("more") + REPEAT_BYTES).alias("past"))
-    edges = materialize(edges_of_repeats(docs, anchors), "edges")
+    edges = materialize(edges_of_repeats(docs, anchors, later), "edges")
     return whole.unionByName(edges).groupBy("doc_id").agg(F.collect_list(F.struct("first", "past")).alias("ranges"))
 
 
@@ -354,8 +361,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         run, f"doc_id {kind}, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
-    """The documents, all columns as they are, with the repeated bytes cut from text; characters that a cut breaks go too."""
+def cut_repeats(docs: DataFrame, keep_first: bool = False) -> DataFrame:
+    """The documents, all columns as they are, with the repeated bytes cut from text; characters that a cut breaks go too.
+
+    With keep_first, a string stays where it stands first, by doc_id and place in the text, so every passage survives.
+    """
     at, width = docs.columns.index("text"), len(docs.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -366,7 +376,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
             columns[at] = pa.array(texts, batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays(columns, schema=pa.schema([batch.schema.field(i) for i in range(width)]))
 
-    ranges = repeated_ranges(docs).withColumnRenamed("doc_id", "range_doc")
+    ranges = repeated_ranges(docs, keep_first).withColumnRenamed("doc_id", "range_doc")
     joined = docs.join(ranges.hint("merge"), docs["doc_id"] == ranges["range_doc"], "left").select(*[docs[c] for c in docs.columns], ranges["ranges"])
     return joined.mapInArrow(run, docs.schema)
 

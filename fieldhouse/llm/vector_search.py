@@ -42,6 +42,9 @@ class Shard:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
         order = np.lexsort((ids, *vectors.T))
         ids, vectors = ids[order], vectors[order]
+        repeated = np.zeros(len(ids), bool)
+        repeated[1:] = (ids[1:] == ids[:-1]) & (vectors[1:] == vectors[:-1]).all(axis=1)
+        ids, vectors = ids[~repeated], vectors[~repeated]
         if len(ids) > k + 1:
             fresh = np.ones(len(ids), bool)
             fresh[k + 1:] = (vectors[k + 1:] != vectors[:-k - 1]).any(axis=1)
@@ -138,11 +141,13 @@ def top_products(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS, shard_v
 
     vectors: vec_id and v, integer components of one common number. is_query: a condition on vec_id. Ties go
     to the smaller vec_id; a query with fewer than k others gets them all. Null vectors must be filtered before.
+    Repeated rows count once. An id with several vectors can be found by each of them, and asks with the smallest.
     """
     vectors = materialize(vectors.selectExpr("vec_id AS id", "v"), "vectors")
     shards = max(1, -(-vectors.count() // shard_vectors))
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    queries = vectors.withColumnRenamed("id", "vec_id").where(is_query).withColumnRenamed("vec_id", "id")
+    asked = vectors.withColumnRenamed("id", "vec_id").where(is_query).groupBy("vec_id").agg(F.min("v").alias("v"))
+    queries = materialize(asked.withColumnRenamed("vec_id", "id"), "queries")
     found = search_shards(dealt.where("shard = 0"), queries.select(F.lit(0).alias("shard"), "id", "v", F.lit(NO_MARK).alias("mark")), k)
     if shards > 1:
         found = materialize(found, "first-shard")

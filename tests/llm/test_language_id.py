@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from fieldhouse.llm.language_id import UNDETERMINED, document_languages, identify_languages, keep_identified, train_language_model
 from fieldhouse.sources.tables import read_table
 from tests.llm.texts import ODD_TEXTS, documents
@@ -22,6 +24,15 @@ def test_odd_texts(spark, sf001):
     assert {r["doc_id"] for r in kept.collect()} == set(range(len(ODD_TEXTS))) - nothing
 
 
+def test_missing_languages_are_filled_in(spark, sf001):
+    docs = read_table(spark, sf001, "documents").where("length(text) > 100")
+    kept = keep_identified(docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang"))), train_language_model(docs))
+    known = docs.select("doc_id", F.col("lang").alias("true_lang")).where("true_lang IS NOT NULL")
+    pairs = kept.join(known, "doc_id").select("doc_id", "lang", "true_lang").collect()
+    assert len(pairs) > 100 and all(r["lang"] == r["true_lang"] for r in pairs if r["doc_id"] % 2 == 0)
+    assert sum(r["lang"] == r["true_lang"] for r in pairs) >= 0.98 * len(pairs)
+
+
 def test_without_labels_everything_is_undetermined(spark):
     docs = documents(spark, ["some text", None], langs=(None,))
     found = identify_languages(docs, train_language_model(docs)).collect()

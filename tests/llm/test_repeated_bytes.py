@@ -10,16 +10,17 @@ from tests.llm.texts import ODD_TEXTS, documents, random_texts
 N = repeated_bytes.REPEAT_BYTES
 
 
-def brute_force(texts):
-    """(kept, bytes, removed, runs) by counting every string of N bytes."""
+def brute_force(texts, later=False):
+    """(kept, bytes, removed, runs) by counting every string of N bytes, or with `later` only those before it."""
     data = [(t or "").encode() for t in texts]
-    counts = Counter(d[i:i + N] for d in data for i in range(len(d) - N + 1))
+    counts, seen = Counter(d[i:i + N] for d in data for i in range(len(d) - N + 1)), set()
     out = []
     for d in data:
         gone = np.zeros(len(d) + 1, bool)
         for i in range(len(d) - N + 1):
-            if counts[d[i:i + N]] > 1:
+            if d[i:i + N] in seen if later else counts[d[i:i + N]] > 1:
                 gone[i:i + N] = True
+            seen.add(d[i:i + N])
         kept = bytes(b for b, g in zip(d, gone) if not g)
         out.append((kept, len(d), int(gone.sum()), int((gone[1:] & ~gone[:-1]).sum() + gone[0])))
     return out
@@ -87,9 +88,9 @@ def test_anchors_that_many_texts_hold_are_spread(spark, monkeypatch):
     monkeypatch.setattr(repeated_bytes, "HOT_ROWS", 3)
     sort_all = repeated_bytes.repeated_starts
 
-    def sort_few(around, inside, gram):
+    def sort_few(around, inside, gram, later):
         assert max(Counter(gram.tolist()).values()) <= 3
-        return sort_all(around, inside, gram)
+        return sort_all(around, inside, gram, later)
 
     monkeypatch.setattr(repeated_bytes, "repeated_starts", sort_few)
     line, passage = (random_texts(1, seed, most=200)[0].ljust(300, "w") for seed in (41, 42))
@@ -106,3 +107,12 @@ def test_spread_anchors_equal_brute_force(spark, monkeypatch):
     texts = ODD_TEXTS + mixed_texts(7)
     got = {r["doc_id"]: (bytes(r["kept"]), *tuple(r)[2:]) for r in remove_repeats(documents(spark, texts)).collect()}
     assert got == dict(enumerate(brute_force(texts)))
+
+
+def test_first_copies_can_stay(spark, monkeypatch):
+    texts = mixed_texts(9) + ODD_TEXTS + mixed_texts(9)[:20]
+    want = [t and w[0].decode("utf-8", "ignore") for t, w in zip(texts, brute_force(texts, later=True))]
+    for hot in (repeated_bytes.HOT_ROWS, 2):
+        monkeypatch.setattr(repeated_bytes, "HOT_ROWS", hot)
+        got = cut_repeats(documents(spark, texts), keep_first=True).orderBy("doc_id")
+        assert [r["text"] for r in got.collect()] == want

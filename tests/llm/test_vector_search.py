@@ -23,6 +23,15 @@ def test_results_equal_brute_force(spark):
         assert sorted(map(tuple, got)) == brute_force(rows, 5)
 
 
+def test_repeated_rows_count_once(spark):
+    draw = np.random.default_rng(9)
+    rows = [(i, draw.integers(-9, 9, 4).tolist()) for i in range(400)]
+    df = spark.createDataFrame(rows + rows[:150] * 2, "vec_id long, v array<long>")
+    for size in (5000, 100):
+        got = top_products(df, "vec_id % 10 = 0", 5, size).collect()
+        assert sorted(map(tuple, got)) == brute_force(rows, 5)
+
+
 def test_unusable_vectors_and_few_candidates(spark, tmp_path):
     rows = [(0, [1.0, 0.5]), (1, None), (2, [None, 1.0]), (3, [float("nan"), 1.0]), (4, [float("inf"), 0.0]), (5, [-0.0001, 1.0]), (100, [0.0, 2.0])]
     spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
