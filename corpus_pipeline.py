@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldhouse.llm.common import one_row_per_id
 from fieldhouse.llm.language_id import keep_identified, train_language_model
 from fieldhouse.llm.line_runs import delete_copied_lines
 from fieldhouse.llm.packing import pack_documents, with_checksums
@@ -19,7 +20,11 @@ from fieldhouse.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents written in a language; texts that are null or hold no letter go."""
+    """Documents written in a language, named where it was missing; texts that are null or hold no letter go.
+
+    Documents that were delivered twice are reduced to one row here, as the later stages cut what recurs.
+    """
+    docs = one_row_per_id(docs)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -34,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages that others hold too."""
-    return cut_repeats(docs)
+    """Documents without the passages that stand in earlier documents, or earlier in the same text."""
+    return cut_repeats(docs, keep_first=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
