@@ -9,28 +9,40 @@ from pyspark.sql import functions as F
 
 _NON_ALNUM = re.compile(r"[^a-z0-9]+")
 
+# Columns that say which file a record comes from, when that landed, and the record's number in it. No column
+# of a source file gets such a name, so files may have columns called file_name or landed_at.
+FILE, LANDED, RECORD = PROVENANCE = ["@file", "@landed", "@record"]
 
-def header_names(cells: list[str | None]) -> list[str]:
+
+def header_names(cells: list[str | None], taken: list[str] | tuple = (), ignore_case: bool = False) -> list[str]:
     """Header texts as column names: blank gives 'Unnamed: N' (N the 0-based position), and a
-    repeated name gets '.1', '.2', ... in order of repetition."""
+    repeated name, or one already taken, gets '.1', '.2', ... in order of repetition."""
     seen: dict[str, int] = {}
-    taken: set[str] = set()
+    fold = str.lower if ignore_case else str
+    taken = set(map(fold, taken))
     out = []
     for pos, cell in enumerate(cells):
         name = cell if cell not in (None, "") else f"Unnamed: {pos}"
-        if name in taken:
-            n = seen.get(name, 0)
+        if fold(name) in taken:
+            n = seen.get(fold(name), 0)
             candidate = name
-            while candidate in taken:
+            while fold(candidate) in taken:
                 n += 1
                 candidate = f"{name}.{n}"
-            seen[name] = n
+            seen[fold(name)] = n
             name = candidate
-        taken.add(name)
+        taken.add(fold(name))
         out.append(name)
     return out
 
 
+def file_first(rows: DataFrame, name: str) -> DataFrame:
+    """Records with their file under the given name, then all columns of the files; one of the same name gets '.1'."""
+    columns = [c for c in rows.columns if c not in PROVENANCE]
+    names = header_names([name, *columns], ignore_case=True)
+    return rows.select(F.col(FILE).alias(name), *[F.col(f"`{c}`").alias(n) for c, n in zip(columns, names[1:])])
+
+
 def snake_name(name: str) -> str:
     """Lower-case, each run of characters other than a-z and 0-9 made one underscore, none at the ends."""
     return _NON_ALNUM.sub("_", name.lower()).strip("_")
@@ -55,7 +67,7 @@ def named_cell(name: str) -> Column:
     or null when the document has no such column. Lets documents with different layouts align by
     name inside one projection."""
     pos = F.array_position(F.col("names"), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.col("cells"), pos.cast("int"))).alias(name)
+    return F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int"))).alias(name)
 
 
 def first_appearance(named_rows: DataFrame, order_cols: list[str]) -> list[str]:

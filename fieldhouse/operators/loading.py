@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldhouse.session import file_system
 
 _SUCCESS = "_SUCCESS"
+#: Seconds after which the file system gives a new file a later time.
+CLOCK_TICK = 0.01
 
 
 def completed_runs(spark: SparkSession, table_dir: str) -> list[str]:
@@ -27,8 +29,9 @@ def completed_runs(spark: SparkSession, table_dir: str) -> list[str]:
     for status in fs.listStatus(root):
         child = status.getPath()
         if status.isDirectory() and child.getName().startswith("run-"):
-            if fs.exists(child.suffix(f"/{_SUCCESS}")):
-                done.append((status.getModificationTime(), child.getName(), child.toString()))
+            marker = child.suffix(f"/{_SUCCESS}")
+            if fs.exists(marker):
+                done.append((fs.getFileStatus(marker).getModificationTime(), child.getName(), child.toString()))
     return [path for _, _, path in sorted(done)]
 
 
@@ -44,9 +47,14 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`{where}")
 
 
-def load_if_absent(spark: SparkSession, df, namespace: str, table: str, base_dir: str) -> bool:
+def load_if_absent(spark: SparkSession, df, namespace: str, table: str, base_dir: str, order: list[str] | None = None) -> bool:
     """Create `namespace.table` from df unless it exists; return True when this call created it.
 
+    With `order`, rows are dealt to files by ranges of these columns and sorted, so that a query for a few of their
+    values skips most files by their statistics. Columns that df lacks are left out.
+
+    Of several loads at the same time the first to finish makes the table, and only that one returns True.
+
     df may be a DataFrame or a function returning one, called only when the table is absent, so an
     existing table costs no work. An existing table is left untouched: no append, no refresh, no
     deduplication. A table whose data folder completed in an earlier session is re-registered
@@ -62,8 +70,13 @@ def load_if_absent(spark: SparkSession, df, namespace: str, table: str, base_dir
         target = f"{table_dir}/run-{uuid.uuid4().hex[:12]}"
         if callable(df):
             df = df()
+        by = [c for c in order or [] if c in df.columns]
+        if by:
+            df = df.repartitionByRange(*by).sortWithinPartitions(*by)
         df.write.mode("errorifexists").parquet(target)
-        previous, created = target, True
+        time.sleep(CLOCK_TICK)  # by now every load that finished no later than this one can be seen
+        previous = completed_load(spark, table_dir)
+        created = previous.endswith(target.rsplit("/", 1)[-1])
     else:
         created = False
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{previous}'")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldhouse.functions.names import named_cell, snake_name
+from fieldhouse.functions.names import FILE, RECORD, named_cell, snake_name
 from fieldhouse.plans.odds import odds_games_frame
 from fieldhouse.plans.pages import row_date
 from fieldhouse.plans.quality import game_identity
@@ -43,7 +43,7 @@ def archive_game_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("archive").alias("source"), F.col("page_url").alias("document"), "row_number",
         F.coalesce("id_w", "id_l").alias("game_id"))
     odds, _ = odds_games_frame(spark, tables_dir, keep_provenance=True)
-    odds_keys = odds.select("file_name", "row_number", F.col("date").try_cast("date").alias("k_date"),
+    odds_keys = odds.select(F.col(FILE).alias("file_name"), F.col(RECORD).alias("row_number"), F.col("date").try_cast("date").alias("k_date"),
                             F.col("home_team").cast("string").alias("k_home"),
                             F.col("away_team").cast("string").alias("k_away"))
     odds_ids = odds_keys.join(ids, ["k_date", "k_home", "k_away"], "left").select(

@@ -6,15 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.inference import WORKBOOK_CANDIDATES, apply_types, infer_types
-from fieldhouse.functions.names import first_appearance, named_cell, snake_name
+from fieldhouse.functions.names import FILE, PROVENANCE, RECORD, first_appearance, named_cell, snake_name
 from fieldhouse.operators.loading import export_csv, load_if_absent, read_csv_export
 from fieldhouse.plans.betting import with_favorite_side
-from fieldhouse.session import fresh_work_dir, materialize, unique_name
+from fieldhouse.session import fresh_work_dir, unique_name
 from fieldhouse.sources.csv_documents import latest_landing
-from fieldhouse.sources.tables import ODDS_GAMES_DDL, read_table, with_declared_columns
+from fieldhouse.sources.tables import ODDS_GAMES_DDL, TABLE_LAYOUT, read_table, with_declared_columns
 from fieldhouse.sources.workbooks import UNREADABLE, named_workbook_rows, workbook_headers, workbook_rows
 
-_PROVENANCE = ["file_name", "landed_at", "row_number"]
 
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,13 +34,12 @@ def workbook_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def odds_rows(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(typed rows with the file they come from, rejected files, readable file names) of odds workbooks.
 
-    Workbooks are parsed once; the parsed rows are written to the shared folder, and column
-    discovery, typing and the rejects all read them from there. Columns are the snake-cased header
+    Workbooks are parsed once; column discovery, typing and the rejects all read the parsed rows. Columns are the snake-cased header
     names in order of first appearance, files ordered by landing time and name.
     """
-    named = materialize(named_workbook_rows(docs, rename=snake_name), "workbook-rows")
+    named = named_workbook_rows(docs, rename=snake_name)
     columns = first_appearance(named, ["landed_at", "file_name"])
-    rows = named.where(F.col("row_number") > 0).select(*_PROVENANCE, *[named_cell(c) for c in columns])
+    rows = named.where(F.col("row_number") > 0).select(*[F.col(c).alias(p) for c, p in zip(("file_name", "landed_at", "row_number"), PROVENANCE)], *[named_cell(c) for c in columns])
     types = infer_types(rows, columns, WORKBOOK_CANDIDATES)
     typed = apply_types(rows, types)
     if not columns:
@@ -54,7 +52,7 @@ def odds_games_frame(spark: SparkSession, tables_dir: str, keep_provenance: bool
     """(typed odds rows of each file's latest landing, rejected files[, readable file names])."""
     typed, rejects, files = odds_rows(latest_landing(_docs(spark, tables_dir)))
     if not keep_provenance:
-        typed = typed.drop(*_PROVENANCE)
+        typed = typed.drop(*PROVENANCE)
     return (typed, rejects, files) if with_files else (typed, rejects)
 
 
@@ -69,7 +67,7 @@ def ingest_odds_workbooks(spark: SparkSession, tables_dir: str, namespace: str |
         load_if_absent(spark, rejects, namespace, "workbook_rejects", base_dir)
         return typed
 
-    load_if_absent(spark, games, namespace, "odds_games", base_dir)
+    load_if_absent(spark, games, namespace, "odds_games", base_dir, TABLE_LAYOUT["odds_games"])
     return spark.table(f"`{namespace}`.`odds_games`")
 
 
@@ -86,7 +84,7 @@ def odds_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     home line agrees with the game's home line (the favourite's spread seen from the home side)."""
     odds, _, files = odds_games_frame(spark, tables_dir, keep_provenance=True, with_files=True)
     rows = odds.select(
-        "file_name", "row_number",
+        F.col(FILE).alias("file_name"), F.col(RECORD).alias("row_number"),
         F.col("date").try_cast("date").alias("k_date"), F.col("home_team").cast("string").alias("k_home"),
         F.col("away_team").cast("string").alias("k_away"), F.col("home_score").try_cast("bigint").alias("k_sh"),
         F.col("away_score").try_cast("bigint").alias("k_sa"),

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldhouse.functions.inference import CSV_CANDIDATES, apply_types, infer_types
-from fieldhouse.functions.names import named_cell, snake_name
+from fieldhouse.functions.names import FILE, file_first, named_cell, snake_name
 from fieldhouse.operators.loading import export_csv, load_if_absent, read_csv_export
 from fieldhouse.operators.snapshots import SnapshotTable
 from fieldhouse.session import fresh_work_dir, materialize, unique_name
 from fieldhouse.sources.html_tables import named_table_rows, table_headers, table_rows
 from fieldhouse.sources.page_archive import coverage, in_range, latest_fetch, missing_pages, url_year
-from fieldhouse.sources.tables import read_table
+from fieldhouse.sources.tables import TABLE_LAYOUT, read_table
 
 YEAR = "year"
 # Month names that belong to the following calendar year within a season (post-season games).
@@ -80,19 +80,20 @@ def game_table_columns(named_rows: DataFrame) -> list[str]:
     return sorted(ranks, key=lambda n: ranks[n])
 
 
-def games_from_rows(named_rows: DataFrame) -> DataFrame:
+def games_from_rows(named_rows: DataFrame, with_page: bool = False) -> DataFrame:
     """The typed season game table from one-pass page rows (see named_table_rows).
 
     Each cell is picked by the position of its column name in the row's own header names, so pages
     with different layouts align by name inside one projection; 'year' comes from the URL; then
-    every other column takes the type inferred from all of its values.
+    every other column takes the type inferred from all of its values. With with_page, page_url comes first.
     """
     columns = game_table_columns(named_rows)
     body = named_rows.where(F.col("row_number") > 0)
-    tagged = body.select(*[url_year(F.col("page_url")).alias(YEAR) if c == YEAR else named_cell(c) for c in columns])
+    tagged = body.select(F.col("page_url").alias(FILE), *[url_year(F.col("page_url")).alias(YEAR) if c == YEAR else named_cell(c) for c in columns])
     cell_columns = [c for c in columns if c != YEAR]
     types = infer_types(tagged, cell_columns, CSV_CANDIDATES)
-    return apply_types(tagged, types)
+    typed = apply_types(tagged, types)
+    return file_first(typed, "page_url") if with_page else typed.drop(FILE)
 
 
 def season_games_frame(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -121,7 +122,7 @@ def ingest_season_pages(spark: SparkSession, tables_dir: str, namespace: str | N
         load_if_absent(spark, rejects, namespace, "season_page_rejects", base_dir)
         return typed
 
-    load_if_absent(spark, games, namespace, "season_games", base_dir)
+    load_if_absent(spark, games, namespace, "season_games", base_dir, TABLE_LAYOUT["season_games"])
     return spark.table(f"`{namespace}`.`season_games`")
 
 

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.functions.names import header_names
+from fieldhouse.functions.names import FILE, LANDED, PROVENANCE, RECORD, header_names
 from fieldhouse.sources import spread_documents
 
 BATCH_ROWS = 4096
@@ -36,6 +36,11 @@ def latest_landing(docs: DataFrame, key: str = "file_name", order: str = "landed
     return docs.join(latest, (docs[key] == latest[key]) & (docs[order] == latest["__latest"]), "left_semi")
 
 
+def column_names(header: list[str]) -> list[str]:
+    """A file's column names. Spark ignores their case, so names that differ in nothing else count as repeated."""
+    return header_names(header, PROVENANCE, ignore_case=True)
+
+
 def _reader(text: str):
     return csv.reader(io.StringIO(text, newline=""))
 
@@ -55,7 +60,7 @@ def _header_batches(batches: Iterator[pd.DataFrame], count_records: bool) -> Ite
             out["file_name"].append(name)
             out["landed_at"].append(landed)
             out["columns"].append(list(header) if header is not None else [])
-            out["names"].append(header_names(list(header)) if header is not None else [])
+            out["names"].append(column_names(list(header)) if header is not None else [])
             out["records"].append(sum(1 for _ in it) if count_records else None)
         yield pd.DataFrame(out)
 
@@ -68,19 +73,20 @@ def csv_headers(docs: DataFrame, count_records: bool = False) -> DataFrame:
 
 def column_order(headers: DataFrame) -> list[str]:
     """All column names (blank and repeated header names made unique per file), in order of first
-    appearance, files ordered by landing time and name. One row per distinct name reaches the driver."""
+    appearance, files ordered by landing time and name. Of names that differ in case, the first stands for all.
+    One row per distinct name reaches the driver."""
     firsts = headers.select(
         "landed_at", "file_name", F.posexplode(F.col("names")).alias("pos", "name")
-    ).groupBy("name").agg(F.min(F.struct("landed_at", "file_name", "pos")).alias("first"))
+    ).groupBy(F.lower("name")).agg(F.min(F.struct("landed_at", "file_name", "pos", "name")).alias("first"))
     rows = firsts.collect()
-    return [r.name for r in sorted(rows, key=lambda r: (r.first.landed_at, r.first.file_name, r.first.pos))]
+    return [r.first.name for r in sorted(rows, key=lambda r: (r.first.landed_at, r.first.file_name, r.first.pos))]
 
 
 def _record_batches(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
-    index = {name: i for i, name in enumerate(columns)}
+    index = {name.lower(): i for i, name in enumerate(columns)}
 
     def empty():
-        return {"file_name": [], "landed_at": [], "record_number": [], **{f"c{i}": [] for i in range(len(columns))}}
+        return {FILE: [], LANDED: [], RECORD: [], **{f"c{i}": [] for i in range(len(columns))}}
 
     for pdf in batches:
         out, n = empty(), 0
@@ -89,16 +95,16 @@ def _record_batches(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iter
             header = next(it, None)
             if header is None:
                 continue
-            slots = [index[h] for h in header_names(list(header))]
+            slots = [index[h.lower()] for h in column_names(list(header))]
             for number, record in enumerate(it, start=1):
                 if any(record[len(slots):]):
                     raise ValueError(f"{name}, record {number}: {len(record)} fields under {len(slots)} column names")
                 row = [None] * len(columns)
                 for slot, value in zip(slots, record):
                     row[slot] = value if value != "" else None
-                out["file_name"].append(name)
-                out["landed_at"].append(landed)
-                out["record_number"].append(number)
+                out[FILE].append(name)
+                out[LANDED].append(landed)
+                out[RECORD].append(number)
                 for i, value in enumerate(row):
                     out[f"c{i}"].append(value)
                 n += 1
@@ -110,16 +116,16 @@ def _record_batches(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iter
 
 
 def csv_records(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per data record: file_name, landed_at, record_number, then every column as text.
+    """One row per data record: its file, landing time and number (PROVENANCE), then every column as text.
 
     Columns a file lacks are null. A record with values beyond its file's header fails the job, naming the
     file and record, as nobody can say which column they belong to.
     """
     inputs = spread_documents(docs.select("file_name", "landed_at", "content"))
-    schema = ", ".join(["file_name string", "landed_at timestamp", "record_number bigint",
+    schema = ", ".join([f"`{FILE}` string", f"`{LANDED}` timestamp", f"`{RECORD}` bigint",
                         *[f"c{i} string" for i in range(len(columns))]])
     parsed = inputs.mapInPandas(lambda it: _record_batches(it, columns), schema)
-    return parsed.select("file_name", "landed_at", "record_number",
+    return parsed.select(*PROVENANCE,
                          *[F.col(f"c{i}").alias(name) for i, name in enumerate(columns)])
 
 

@@ -39,6 +39,10 @@ ODDS_GAMES_DDL = (
 )
 
 
+# Seasons are what most queries ask for, so the files of a loaded table hold ranges of these columns.
+TABLE_LAYOUT = {"loaded_lines": ["schedule_season", "schedule_date", "team_home"], "season_games": ["year", "week"], "odds_games": ["date", "home_team"]}
+
+
 def with_declared_columns(df: DataFrame, ddl: str) -> DataFrame:
     """df with every declared column it lacks added as a typed null column, after its own columns.
 

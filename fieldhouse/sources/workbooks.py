@@ -23,8 +23,10 @@ from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldhouse.functions.names import distinct_names, header_names
+from fieldhouse.session import materialize
 from fieldhouse.sources import spread_documents
 
 UNREADABLE = "unreadable"
@@ -242,7 +244,6 @@ def first_sheet(content: bytes | None, dates_as_iso: bool = False):
 
 
 HEADER_SCHEMA = "file_name string, landed_at timestamp, columns array<string>, error string"
-ROW_SCHEMA = "file_name string, landed_at timestamp, row_number bigint, cells array<string>"
 
 
 def _header_batches(batches):
@@ -269,90 +270,52 @@ def workbook_headers(docs: DataFrame) -> DataFrame:
     return inputs.mapInPandas(_header_batches, HEADER_SCHEMA)
 
 
-def sheet_rows(content, dates_as_iso: bool = False):
-    """(header, rows iterator) of a readable first sheet, or None when the workbook is unreadable.
-
-    The sheet is read to its end once without keeping rows, so a damaged one gives none at any size; the rows
-    then come from a second reading.
-    """
-    try:
-        for _ in first_sheet(content, dates_as_iso)[1]:
-            pass
-    except Exception:
-        return None
-    return first_sheet(content, dates_as_iso)
-
-
-def _row_batches(batches, dates_as_iso):
-    def empty():
-        return {"file_name": [], "landed_at": [], "row_number": [], "cells": []}
-
-    for pdf in batches:
-        out = empty()
-        for name, landed, content in zip(pdf["file_name"], pdf["landed_at"], pdf["content"]):
-            opened = sheet_rows(content, dates_as_iso)
-            if opened is None:
-                continue
-            for number, cells in opened[1]:
-                out["file_name"].append(name)
-                out["landed_at"].append(landed)
-                out["row_number"].append(number)
-                out["cells"].append(cells)
-                if len(out["cells"]) >= BATCH_ROWS:
-                    yield pd.DataFrame(out)
-                    out = empty()
-        if out["cells"]:
-            yield pd.DataFrame(out)
-
-
-def workbook_rows(docs: DataFrame, dates_as_iso: bool = False) -> DataFrame:
-    """One row per data row of each readable workbook's first sheet: cells in header column order.
-
-    Values are raw text (numbers as stored); with dates_as_iso, date-styled numbers become
-    yyyy-MM-dd dates in the workbook's own date system.
-    """
-    inputs = spread_documents(docs.select("file_name", "landed_at", "content"))
-    return inputs.mapInPandas(lambda it: _row_batches(it, dates_as_iso), ROW_SCHEMA)
-
-
 NAMED_SCHEMA = ("file_name string, landed_at timestamp, row_number bigint, names array<string>, "
                 "cells array<string>, error string")
 
 
-def _named_batches(batches, rename):
+def _named_batches(batches, rename, dates_as_iso):
+    """Rows as they are read. What a damaged sheet gave before its end is followed by a row with the error."""
     def empty():
         return {"file_name": [], "landed_at": [], "row_number": [], "names": [], "cells": [], "error": []}
 
-    def add(out, name, landed, number, names, cells, error):
-        out["file_name"].append(name)
-        out["landed_at"].append(landed)
-        out["row_number"].append(number)
-        out["names"].append(names)
-        out["cells"].append(cells)
-        out["error"].append(error)
+    def add(out, *values):
+        for column, value in zip(out.values(), values):
+            column.append(value)
 
     for pdf in batches:
         out = empty()
         for name, landed, content in zip(pdf["file_name"], pdf["landed_at"], pdf["content"]):
-            opened = sheet_rows(content, dates_as_iso=True)
-            if opened is None:
+            try:
+                header, rows = first_sheet(content, dates_as_iso)
+                names = distinct_names([rename(h) for h in header_names(header)])
+                add(out, name, landed, 0, names, None, None)
+                for number, cells in rows:
+                    add(out, name, landed, number, names, cells, None)
+                    if len(out["file_name"]) >= BATCH_ROWS:
+                        yield pd.DataFrame(out)
+                        out = empty()
+            except Exception:
                 add(out, name, landed, None, None, None, UNREADABLE)
-                continue
-            header, rows = opened
-            names = distinct_names([rename(h) for h in header_names(header)])
-            add(out, name, landed, 0, names, None, None)
-            for number, cells in rows:
-                add(out, name, landed, number, names, cells, None)
-                if len(out["file_name"]) >= BATCH_ROWS:
-                    yield pd.DataFrame(out)
-                    out = empty()
         if out["file_name"]:
             yield pd.DataFrame(out)
 
 
-def named_workbook_rows(docs: DataFrame, rename=lambda n: n) -> DataFrame:
-    """Every workbook's first sheet in one pass: a row_number 0 row carrying the (renamed) header
-    names, one row per data row with its cells (date-styled numbers as yyyy-MM-dd) and the names,
-    or one row with error 'unreadable'."""
+def named_workbook_rows(docs: DataFrame, rename=lambda n: n, dates_as_iso: bool = True) -> DataFrame:
+    """Every workbook's first sheet: a row_number 0 row carrying the (renamed) header names, one row per data
+    row with its cells (raw text; with dates_as_iso, date-styled numbers as yyyy-MM-dd) and the names, or just one row
+    with error 'unreadable'.
+
+    Each workbook is read once. The rows are written to the shared folder, where those of workbooks that turned out
+    to be damaged are left out by the name and landing time of the file.
+    """
     inputs = spread_documents(docs.select("file_name", "landed_at", "content"))
-    return inputs.mapInPandas(lambda it: _named_batches(it, rename), NAMED_SCHEMA)
+    rows = materialize(inputs.mapInPandas(lambda it: _named_batches(it, rename, dates_as_iso), NAMED_SCHEMA), "workbook-rows")
+    damaged = rows.where("error IS NOT NULL").select(F.col("file_name").alias("name"), F.col("landed_at").alias("landed"))
+    same = F.col("file_name").eqNullSafe(F.col("name")) & F.col("landed_at").eqNullSafe(F.col("landed"))
+    return rows.where("error IS NULL").join(damaged, same, "left_anti").unionByName(rows.where("error IS NOT NULL"))
+
+
+def workbook_rows(docs: DataFrame, dates_as_iso: bool = False) -> DataFrame:
+    """One row per data row of each readable workbook's first sheet: cells in header column order."""
+    return named_workbook_rows(docs, dates_as_iso=dates_as_iso).where("row_number > 0").select("file_name", "landed_at", "row_number", "cells")

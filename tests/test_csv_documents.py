@@ -33,6 +33,6 @@ def test_documents_align_by_name(spark):
     docs = spark.createDataFrame(files, "file_name string, landed_at timestamp, content string")
     records, columns = read_csv_documents(docs)
     assert columns == ["k", "v", "extra"]
-    got = sorted((r.file_name, r.k, r.v, r.extra) for r in records.collect())
+    got = sorted((r["@file"], r.k, r.v, r.extra) for r in records.collect())
     assert got == [("drops/x/one.csv", "1", ' a, "b"\n c ', None), ("drops/x/one.csv", "2", None, None),
                    ("drops/x/two.csv", "3", "q", "e")]

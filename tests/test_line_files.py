@@ -1,3 +1,4 @@
+import datetime as dt
 import glob
 import io
 import os
@@ -152,3 +153,17 @@ def test_upsert_matches_brute_force(spark, odd):
     for key, rec in store.items():
         assert rows[key].score_home == (int(rec["score_home"]) if rec.get("score_home") else None)
         assert rows[key].over_under_line == rec.get("over_under_line")
+
+
+def test_columns_named_like_the_readers_own(spark, tmp_path):
+    # a file made up for the test
+    text = "file_name,landed_at,record_number,Row_Number,row_number,@file\nx,2020-01-02,7,8,9,y\n"
+    spark.createDataFrame([("a/lines_2020.csv", dt.datetime(2020, 1, 1), text)], "file_name string, landed_at timestamp, content string").write.parquet(
+        str(tmp_path / "csv_drops.parquet"))
+    tables = str(tmp_path)
+    loaded = line_files.ingest_line_files(spark, tables)
+    assert loaded.columns == ["file_name", "landed_at", "record_number", "Row_Number", "row_number.1", "@file.1"]
+    assert tuple(loaded.first()) == ("x", dt.date(2020, 1, 2), 7, 8, 9, "y")
+    raw = line_files.line_file_text_rows(spark, tables)
+    assert raw.columns[:3] == ["file_name", "file_name.1", "landed_at"] and tuple(raw.first())[:3] == ("a/lines_2020.csv", "x", "2020-01-02")
+    assert {r.column_name for r in line_files.infer_line_types(spark, tables).collect()} == set(loaded.columns)
