@@ -12,7 +12,7 @@ The equations are summed once from the games; each step is one join with them an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldhouse.operators.dedup import distinct_rows
@@ -21,7 +21,33 @@ from fieldhouse.session import materialize
 from fieldhouse.sources.tables import read_table
 
 #: A season is solved once its residual is this small against the right-hand side, both squared.
-TOLERANCE = 1e-22
+TOLERANCE = 1e-18
+#: Steps between two writes. Each write cuts the plan and tells whether all seasons are solved.
+STEPS_PER_WRITE = 2
+
+
+def written(state: DataFrame) -> tuple[DataFrame, int]:
+    """The state written to the shared folder, and how many unknowns belong to unsolved seasons, counted on the way."""
+    seen = Observation()
+    state = materialize(state.observe(seen, F.count_if(F.col("rr") > F.col("goal")).alias("unsolved")), "rating-state")
+    return state, seen.get["unsolved"]
+
+
+def next_step(state: DataFrame, equations: DataFrame) -> DataFrame:
+    """One step of conjugate gradients for all unsolved seasons; solved ones stay as they are."""
+    season = Window.partitionBy("season")
+    moved = state.where("rr > goal").select("season", F.col("i").alias("j"), "p").join(equations, ["season", "j"]).select(
+        "season", "i", *[F.lit(0.0).alias(c) for c in ("x", "r", "p", "rr", "goal")], (F.col("w") * F.col("p")).alias("ap"))
+    step = state.withColumn("ap", F.lit(0.0)).unionByName(moved).groupBy("season", "i").agg(
+        *[F.sum(c).alias(c) for c in ("x", "r", "p", "rr", "goal", "ap")])
+    step = step.withColumn("pap", F.sum(F.col("p") * F.col("ap")).over(season))
+    size = F.when(F.col("pap") > 0, F.col("rr") / F.col("pap")).otherwise(0.0)
+    step = step.select("season", "i", (F.col("x") + size * F.col("p")).alias("x"), (F.col("r") - size * F.col("ap")).alias("r"), "p",
+                       F.col("rr").alias("before"), "goal", "pap")
+    # a season that has no way left to go is solved as well as rounding allows
+    step = step.withColumn("rr", F.when(F.col("pap") > 0, F.sum(F.col("r") * F.col("r")).over(season)).otherwise(0.0))
+    further = F.when(F.col("before") > 0, F.col("rr") / F.col("before")).otherwise(0.0)
+    return step.select("season", "i", "x", "r", (F.col("r") + further * F.col("p")).alias("p"), "rr", "goal")
 
 
 def margin_ratings(games: DataFrame) -> DataFrame:
@@ -41,20 +67,11 @@ def margin_ratings(games: DataFrame) -> DataFrame:
     season = Window.partitionBy("season")
     state = left.groupBy("season", "i").agg(F.sum(F.col("f") * F.col("y")).alias("r")).select(
         "season", "i", F.lit(0.0).alias("x"), "r", F.col("r").alias("p"), F.sum(F.col("r") * F.col("r")).over(season).alias("rr"))
-    state = materialize(state.withColumn("goal", F.col("rr") * TOLERANCE), "rating-state")
-    while not state.where("rr > goal").isEmpty():
-        moved = state.where("rr > goal").select("season", F.col("i").alias("j"), "p").join(equations, ["season", "j"]).select(
-            "season", "i", *[F.lit(0.0).alias(c) for c in ("x", "r", "p", "rr", "goal")], (F.col("w") * F.col("p")).alias("ap"))
-        step = state.withColumn("ap", F.lit(0.0)).unionByName(moved).groupBy("season", "i").agg(
-            *[F.sum(c).alias(c) for c in ("x", "r", "p", "rr", "goal", "ap")])
-        step = step.withColumn("pap", F.sum(F.col("p") * F.col("ap")).over(season))
-        size = F.when(F.col("pap") > 0, F.col("rr") / F.col("pap")).otherwise(0.0)
-        step = step.select("season", "i", (F.col("x") + size * F.col("p")).alias("x"), (F.col("r") - size * F.col("ap")).alias("r"), "p",
-                           F.col("rr").alias("before"), "goal", "pap")
-        # a season that has no way left to go is solved as well as rounding allows
-        step = step.withColumn("rr", F.when(F.col("pap") > 0, F.sum(F.col("r") * F.col("r")).over(season)).otherwise(0.0))
-        state = materialize(step.select("season", "i", "x", "r", (F.col("r") + F.when(F.col("before") > 0, F.col("rr") / F.col("before")).otherwise(0.0)
-                                                                  * F.col("p")).alias("p"), "rr", "goal"), "rating-state")
+    state, unsolved = written(state.withColumn("goal", F.col("rr") * TOLERANCE))
+    while unsolved:
+        for _ in range(STEPS_PER_WRITE):
+            state = next_step(state, equations)
+        state, unsolved = written(state)
     edge = state.where("i = ''").select("season", F.col("x").alias("home_edge"))
     return state.where("i <> ''").join(edge, "season").select(
         F.col("season").alias("schedule_season"), F.substring("i", 2, 1 << 30).alias("team"), F.col("x").alias("rating"), "home_edge")

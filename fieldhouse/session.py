@@ -134,4 +134,4 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = fresh_work_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)  # naming the schema saves a job that looks for it
