@@ -76,6 +76,10 @@ def load_encoder(tokenizer_file: str) -> TextEncoder:
     return TextEncoder(tokenizer_file)
 
 
+#: Numbers of a mixture that a task keeps at most, over all windows and queues.
+KEPT_NUMBERS = 1 << 20
+
+
 class Mixture:
     """Where the tokens of each queue go in the packed stream.
 
@@ -90,9 +94,13 @@ class Mixture:
         if len(self.weights) != len(totals) or (self.weights <= 0).any():
             raise ValueError("every queue needs a weight above zero")
         self.window, self.windows = window, -(-int(self.totals.sum()) // window)
-        self.turns = np.concatenate([[0.0], np.sort(self.totals / self.weights)])
-        self.filled = np.minimum(self.totals, self.weights * self.turns[:, None]).sum(axis=1)
-        self.between = lru_cache(4096)(self._between)
+        order = np.argsort(self.totals / self.weights, kind="stable")
+        turns, totals, weights = (self.totals / self.weights)[order], self.totals[order], self.weights[order]
+        # when a queue runs out, those before it have given all they had, and those after it go on by their weights
+        after = np.cumsum(weights[::-1])[::-1] - weights
+        self.turns = np.concatenate([[0.0], turns])
+        self.filled = np.concatenate([[0.0], np.cumsum(totals) + after * turns])
+        self.between = lru_cache(max(4, KEPT_NUMBERS // max(1, len(totals))))(self._between)
 
     def granted(self, n: int) -> np.ndarray:
         """What each queue has given after n windows."""
@@ -105,10 +113,14 @@ class Mixture:
         first, last = self.granted(n), self.granted(n + 1)
         return first.tolist(), last.tolist(), (first.sum() + np.cumsum(last - first) - (last - first)).tolist()
 
+    def _window_before(self, queue: int, token: int) -> int:
+        """The window that a queue's token lies in, or one shortly before it."""
+        given = np.interp((token + 1) / self.weights[queue], self.turns, self.filled)
+        return max(0, min(self.windows - 1, int(given) // self.window - 1))
+
     def place(self, queue: int, start: int, end: int) -> Iterator[tuple[int, int, int]]:
         """(start, end, place in the stream) of the runs that a queue's tokens from start to end fall into."""
-        turn = np.minimum(self.totals, self.weights * (start / self.weights[queue])).sum()
-        n = max(0, min(self.windows - 1, int(turn) // self.window))
+        n = self._window_before(queue, start)
         while self.between(n)[0][queue] > start:
             n -= 1
         while start < end:
@@ -116,6 +128,7 @@ class Mixture:
             if last > start:
                 yield start, min(end, last), place + start - first
                 start = min(end, last)
+                n = max(n, self._window_before(queue, start) - 1)
             n += 1
 
 
