@@ -8,7 +8,7 @@ partial aggregation before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.numbers import decimal_or_null
@@ -19,6 +19,12 @@ from fieldhouse.sources.tables import read_table
 PICK_CODE = "PICK"
 
 
+def spread_for_home() -> Column:
+    """The betting line seen from the home side: the favourite's spread, with the other sign if that is the visitor."""
+    return (F.when(F.col("favorite_side") == "home", F.col("spread_favorite")).when(F.col("favorite_side") == "away", -F.col("spread_favorite"))
+            .when(F.col("favorite_side") == "pick", F.lit(0.0)))
+
+
 def with_favorite_side(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Add favorite_side: 'pick', 'home', 'away' or null, from the favourite's team code.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldhouse.functions.inference import WORKBOOK_CANDIDATES, apply_types, infer_types
 from fieldhouse.functions.names import FILE, PROVENANCE, RECORD, first_appearance, named_cell, snake_name
 from fieldhouse.operators.loading import export_csv, load_if_absent, read_csv_export
-from fieldhouse.plans.betting import with_favorite_side
+from fieldhouse.plans.betting import spread_for_home, with_favorite_side
 from fieldhouse.session import fresh_work_dir, unique_name
 from fieldhouse.sources.csv_documents import latest_landing
 from fieldhouse.sources.tables import ODDS_GAMES_DDL, TABLE_LAYOUT, read_table, with_declared_columns
@@ -91,9 +91,7 @@ def odds_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("home_line_close").try_cast("double").alias("close"),
     )
     games = with_favorite_side(read_table(spark, tables_dir, "game_lines"), read_table(spark, tables_dir, "teams"))
-    home_line = (F.when(F.col("favorite_side") == "home", F.col("spread_favorite"))
-                 .when(F.col("favorite_side") == "away", -F.col("spread_favorite"))
-                 .when(F.col("favorite_side") == "pick", F.lit(0.0)))
+    home_line = spread_for_home()
     keys = ["k_date", "k_home", "k_away", "k_sh", "k_sa"]
     game_keys = games.select(
         F.col("schedule_date").alias("k_date"), F.col("team_home").alias("k_home"), F.col("team_away").alias("k_away"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldhouse.operators.dedup import distinct_rows
-from fieldhouse.plans.betting import with_favorite_side
+from fieldhouse.plans.betting import spread_for_home, with_favorite_side
 from fieldhouse.session import materialize
 from fieldhouse.sources.tables import read_table
 
@@ -118,3 +118,25 @@ def rating_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.count_if((F.col("m") != 0) & (F.signum(F.col("m")) == F.signum(F.col("fr"))))
          / F.greatest(F.count_if(F.col("m") != 0), F.lit(1))).alias("rating_winner_rate"),
     )
+
+
+def upcoming_game_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast margin of every distinct game without a result, next to its betting line.
+
+    The forecast is the home team's rating less the visitor's, plus the home edge off a neutral site, from the
+    season's results so far; null if either team has no rating yet. line_gap is above 0 where the forecast is better for
+    the home team than the line is.
+    """
+    games = distinct_rows(read_table(spark, tables_dir, "game_lines"))
+    finished = F.col("score_home").isNotNull() & F.col("score_away").isNotNull()
+    ahead = games.where(~finished)
+    seasons = ahead.select("schedule_season").distinct()  # other seasons need no ratings
+    ratings = materialize(margin_ratings(games.where(finished).join(seasons, "schedule_season", "left_semi")), "season-ratings")
+    home = ratings.select("schedule_season", F.col("team").alias("team_home"), F.col("rating").alias("r_home"), "home_edge")
+    away = ratings.select("schedule_season", F.col("team").alias("team_away"), F.col("rating").alias("r_away"))
+    rated = with_favorite_side(ahead, read_table(spark, tables_dir, "teams")).join(
+        home, ["schedule_season", "team_home"], "left").join(away, ["schedule_season", "team_away"], "left")
+    edge = F.when(F.col("stadium_neutral") == F.lit(False), F.col("home_edge")).otherwise(0.0)
+    forecast, line = F.col("r_home") - F.col("r_away") + edge, spread_for_home()
+    return rated.select("schedule_season", "schedule_date", "team_home", "team_away", forecast.alias("forecast_margin"),
+                        line.alias("home_line"), (forecast + line).alias("line_gap"))

@@ -39,10 +39,9 @@ def run_line_drops(spark: SparkSession, drops_dir: str, out_dir: str | None, max
 
 def stored_games(store: SnapshotTable) -> DataFrame:
     """The current games of a store; game columns first, in their usual order, then others the files carried."""
-    text = store.read_all()
-    if text is None:
+    if store.read_all() is None:
         return store.spark.createDataFrame([], GAME_LINES_DDL)
-    games = current_games(text)
+    games = current_games(store)
     return games.select(*[c for c in GAME_COLUMNS if c in games.columns], *[c for c in games.columns if c not in GAME_COLUMNS])
 
 

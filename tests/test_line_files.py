@@ -167,3 +167,20 @@ def test_columns_named_like_the_readers_own(spark, tmp_path):
     raw = line_files.line_file_text_rows(spark, tables)
     assert raw.columns[:3] == ["file_name", "file_name.1", "landed_at"] and tuple(raw.first())[:3] == ("a/lines_2020.csv", "x", "2020-01-02")
     assert {r.column_name for r in line_files.infer_line_types(spark, tables).collect()} == set(loaded.columns)
+
+
+def test_types_come_from_the_counts_of_every_batch(spark, tmp_path, monkeypatch):
+    # landings made up for the test: the second one makes a column text
+    def landing(day, value):
+        text = f"schedule_date,team_home,team_away,score_home\n1/{day}/2020,A,B,{value}\n"
+        return ("x/lines_2020.csv", dt.datetime(2020, 2, day), text)
+
+    counted, count = [], line_files.type_counts
+    monkeypatch.setattr(line_files, "type_counts", lambda text, *rest: counted.append(text.count()) or count(text, *rest))
+    for batches, kind in ((1, "bigint"), (2, "string"), (3, "string")):
+        rows = [landing(day, value) for day, value in enumerate(["7", "n/a", "9"][:batches], start=1)]
+        tables = str(tmp_path / str(batches))
+        spark.createDataFrame(rows, "file_name string, landed_at timestamp, content string").write.parquet(f"{tables}/csv_drops.parquet")
+        games = line_files.line_results_upsert(spark, tables, str(tmp_path / "store"))
+        assert dict(games.dtypes)["score_home"] == kind and games.count() == batches
+    assert counted == [1, 1, 1]

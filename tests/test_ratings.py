@@ -105,3 +105,19 @@ def test_forecast_accuracy_brute_force(spark, odd):
         assert row.spread_games == len(spread)
         if spread:
             assert abs(row.spread_mean_abs_error - sum(spread) / len(spread)) < 1e-9
+
+
+def test_forecasts_of_games_ahead(spark, odd):
+    from fieldhouse.plans.ratings import upcoming_game_forecasts
+    ratings = {(r.schedule_season, r.team): r for r in team_margin_ratings(spark, odd).collect()}
+    con = duck(odd)
+    games = con.execute("SELECT schedule_season, schedule_date, team_home, team_away, stadium_neutral FROM "
+                        "(SELECT DISTINCT * FROM game_lines) WHERE score_home IS NULL OR score_away IS NULL").fetchall()
+    want = []
+    for season, date, home, away, neutral in games:
+        h, a = ratings.get((season, home)), ratings.get((season, away))
+        want.append((season, date, home, away, h and a and round(h.rating - a.rating + h.home_edge * (neutral is False), 4)))
+    rows = upcoming_game_forecasts(spark, odd).collect()
+    got = [(*tuple(r)[:4], None if r.forecast_margin is None else round(r.forecast_margin, 4)) for r in rows]
+    assert sorted(map(str, got)) == sorted(map(str, want)) and any(w[4] for w in want)
+    assert all(r.line_gap is None if None in (r.forecast_margin, r.home_line) else abs(r.line_gap - r.forecast_margin - r.home_line) < 1e-9 for r in rows)
