@@ -13,11 +13,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldhouse.operators.ordering import in_order
 from fieldhouse.session import file_system
 
 _SUCCESS = "_SUCCESS"
 #: Seconds after which the file system gives a new file a later time.
 CLOCK_TICK = 0.01
+#: Rows of each exported CSV file.
+ROWS_PER_FILE = 1_000_000
 
 
 def completed_runs(spark: SparkSession, table_dir: str) -> list[str]:
@@ -118,14 +121,17 @@ CSV_READ_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, folder: str) -> None:
+def export_csv(df: DataFrame, folder: str, order: list[str] | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write rows to a CSV folder with a header and no index, replacing what was exported there before.
 
+    Rows are sorted by the `order` columns, then by all others, and every file but the last holds rows_per_file of
+    them. So two exports of the same rows are equal file by file, and what changed shows in a plain comparison.
+
     Each export is a run folder of its own under the given one, and the latest complete run is the export; a
     stopped one changes nothing. Part files are written in parallel. Earlier runs are left for their owner to remove.
     """
     target = f"{folder.rstrip('/')}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(target)
+    in_order(df, order or [], rows_per_file).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(target)
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema) -> DataFrame:

@@ -75,7 +75,7 @@ def export_odds_csv(spark: SparkSession, tables_dir: str, folder: str | None = N
     """Write the typed odds rows to a CSV folder (header, no index) and read them back."""
     folder = folder or fresh_work_dir(spark, "odds-csv")
     games, _ = odds_games_frame(spark, tables_dir)
-    export_csv(games, folder)
+    export_csv(games, folder, TABLE_LAYOUT["odds_games"])
     return read_csv_export(spark, folder, games.schema)
 
 

@@ -57,8 +57,9 @@ def page_store_upsert(spark: SparkSession, tables_dir: str, folder: str | None =
 
     Each call writes only what is new, so applying the same fetches again writes nothing.
     """
-    store = SnapshotTable(spark, folder or fresh_work_dir(spark, "page-store"))
-    return latest_fetch(store.add_missing(_pages(spark, tables_dir), ["page_url", "fetched_at"]))
+    key = ["page_url", "fetched_at"]
+    store = SnapshotTable(spark, folder or fresh_work_dir(spark, "page-store"), key)
+    return latest_fetch(store.add_missing(_pages(spark, tables_dir), key))
 
 
 def game_table_columns(named_rows: DataFrame) -> list[str]:
@@ -131,7 +132,7 @@ def export_season_games_csv(spark: SparkSession, tables_dir: str, folder: str |
     folder = folder or fresh_work_dir(spark, "season-games-csv")
     games, _ = season_games_frame(spark, tables_dir)
     schema: StructType = games.schema
-    export_csv(games, folder)
+    export_csv(games, folder, TABLE_LAYOUT["season_games"])
     return read_csv_export(spark, folder, schema)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldhouse.functions.names import PROVENANCE
 from fieldhouse.operators.snapshots import SnapshotTable
 from fieldhouse.plans.line_files import LINES_FILE_PATTERN, current_games
 from fieldhouse.plans.models import GAME_COLUMNS
@@ -23,12 +24,12 @@ from fieldhouse.streaming.common import file_stream, run_folders
 def run_line_drops(spark: SparkSession, drops_dir: str, out_dir: str | None, max_files_per_trigger: int | None = None) -> SnapshotTable:
     """Process every landing that has arrived in drops_dir, resuming from earlier progress."""
     output, progress = run_folders(spark, "line-drops", out_dir)
-    store = SnapshotTable(spark, output)
+    store = SnapshotTable(spark, output, PROVENANCE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id not in store.versions():
             landings = materialize(batch.where(F.col("file_name").rlike(LINES_FILE_PATTERN)), "line-landings")
-            store.write(read_csv_documents(landings)[0], batch_id)
+            store.append(read_csv_documents(landings)[0], batch_id)
 
     stream = file_stream(spark, drops_dir, "csv_drops", max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress)

@@ -22,14 +22,14 @@ from fieldhouse.streaming.common import file_stream, run_folders
 class PageStores:
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
-        self.rows = SnapshotTable(spark, f"{output}/rows")
+        self.rows = SnapshotTable(spark, f"{output}/rows", ["page_url", "fetched_at", "row_number"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in self.rows.versions():
             return
         # A fetch that lands twice within one batch counts once.
         fetches = latest_fetch(in_range(batch).dropDuplicates(["page_url", "fetched_at"]))
-        self.rows.write(named_table_rows(fetches, rename=snake_name).withColumn("batch", F.lit(batch_id)), batch_id)
+        self.rows.append(named_table_rows(fetches, rename=snake_name).withColumn("batch", F.lit(batch_id)), batch_id)
 
     def latest_rows(self) -> DataFrame:
         """The parsed rows, or the reject, of each URL's latest fetch; of one that landed in two batches, one copy."""
