@@ -53,6 +53,33 @@ def _bsd_notices() -> list[tuple[str, str]]:
     return found
 
 
+def _short_mentions() -> list[tuple[str, str]]:
+    found = [("Apache-2.0", "is Apache 2.0 licensed")]
+    for label in ("MIT", "ISC"):
+        for what in ("project", "software", "code", "library", "package", "program"):
+            found += [(label, f"This {what} is {label} licensed"), (label, f"{what} is licensed under {label}")]
+    return found
+
+
+def _license_links() -> list[tuple[str, str]]:
+    found = [("Apache-2.0", "apache.org/licenses/LICENSE-2.0"), ("MPL-2.0", "mozilla.org/MPL/2.0"), ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+             ("GPL-2.0", "gnu.org/licenses/old-licenses/gpl-2.0"), ("LGPL-2.1", "gnu.org/licenses/old-licenses/lgpl-2.1")]
+    found += [(f"{name}-3.0", f"gnu.org/licenses/{name.lower()}-3.0") for name in ("GPL", "LGPL", "AGPL")]
+    found += [(f"CC-{short}-{v}", f"creativecommons.org/licenses/{short.lower()}/{v}") for short, _ in _CREATIVE_COMMONS for v in ("1.0", "2.0", "2.5", "3.0", "4.0")]
+    for label in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0"):
+        found += [(label, f"{scheme}://opensource.org/{folder}/{label}") for scheme in ("http", "https") for folder in ("license", "licenses")]
+    return found
+
+
+def _tags(labels: set[str]) -> list[tuple[str, str]]:
+    """What SPDX tags with these identifiers read like, see SPDX_TAG."""
+    found = [(label, f"{SPDX_TAG}{label}") for label in sorted(labels)]
+    return found + [(label, f"{tag}-only") for label, tag in found if label.split("-")[0] in ("GPL", "AGPL", "LGPL", "GFDL") and not label.endswith("later")]
+
+
+#: How the start of an SPDX tag is read. As it stands, a tag such as that of MIT would have fewer words than a shingle.
+SPDX_TAG = "SPDX license identifier, SPDX license: "
+
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -108,4 +135,7 @@ NOTICES = [
     ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
     ("CC0-1.0", "have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide"),
     *_creative_commons_notices(),
+    *_short_mentions(),
+    *_license_links(),
 ]
+NOTICES += _tags({label for label, _ in NOTICES} - {"BSD"})

@@ -14,7 +14,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldhouse.llm.license_notices import NOTICES
+from fieldhouse.llm.license_notices import NOTICES, SPDX_TAG
 from fieldhouse.session import materialize
 from fieldhouse.sources.tables import read_table
 
@@ -34,8 +34,8 @@ PLACE_WORDS = 1024
 
 
 def words_of(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    """Lower-case runs of letters and digits; the start of an SPDX tag is read as SPDX_TAG."""
+    return F.array_remove(F.split(F.lower(F.regexp_replace(text, "(?i)SPDX-License-Identifier:", SPDX_TAG)), r"[^\p{L}\p{N}]+"), "")
 
 
 def telling_words(notices: list[tuple[str, str]]) -> list[str]:
@@ -76,8 +76,12 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> D
     """doc_id, license, containment and word (where the window starts) of the best match of each license in a document.
 
     Where several licenses match at one place, only the nearest is returned. A match is a window with at least
-    MIN_CONTAINMENT of a notice's distinct shingles. notices: (license, wording), of 5 to 512 words. Null and short texts match nothing. Columns other than doc_id and text are ignored.
+    MIN_CONTAINMENT of a notice's distinct shingles. notices: (license, wording); a wording that hasn't 5 to 512 words is refused.
+    Null and short texts match nothing. Of an SPDX tag with several licenses the first is found. Repeated rows count once. Columns other than doc_id and text are ignored.
     """
+    for license_name, wording in notices:
+        if not SHINGLE_WORDS <= len(re.findall(r"[^\W_]+", wording)) <= max(WINDOW_WORDS):
+            raise ValueError(f"a notice of {license_name} hasn't {SHINGLE_WORDS} to {max(WINDOW_WORDS)} words: {wording[:80]}")
     spark = docs.sparkSession
     templates = spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, license string, text string")
     templates = with_shingles(templates.select("notice", "license", words_of(F.col("text")).alias("words")))

@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from fieldhouse.llm.license_notices import NOTICES
 from fieldhouse.llm.license_scan import find_notices, telling_words
 from tests.llm.texts import ODD_TEXTS, documents, random_texts
@@ -64,3 +66,58 @@ def test_versions_and_variants_are_told_apart(spark):
     found = find_notices(documents(spark, [text for text, _ in cases])).collect()
     for i, (text, want) in enumerate(cases):
         assert {r["license"] for r in found if r["doc_id"] == i} == want, text
+
+
+def test_tags_links_and_short_mentions_are_found(spark):
+    cases = [
+        ("// SPDX-License-Identifier: GPL-2.0-only", {"GPL-2.0"}), ("# SPDX-License-Identifier: MIT", {"MIT"}),
+        ("/* spdx-license-identifier: LGPL-2.1-or-later */ int x;", {"LGPL-2.1-or-later"}), ("SPDX-License-Identifier: BSD-3-Clause", {"BSD-3-Clause"}),
+        ("SPDX-License-Identifier: Unheard-Of-7.0", set()),
+        ("Text: https://creativecommons.org/licenses/by-sa/4.0/", {"CC-BY-SA-4.0"}), ("see http://creativecommons.org/licenses/by-nc-nd/3.0/deed.en", {"CC-BY-NC-ND-3.0"}),
+        ("https://creativecommons.org/licenses/", set()), ("<a href='https://opensource.org/licenses/MIT'>", {"MIT"}),
+        ("This project is MIT licensed.", {"MIT"}), ("The library is licensed under MIT", {"MIT"}), ("This project is not licensed.", set()),
+    ]
+    found = find_notices(documents(spark, [text for text, _ in cases])).collect()
+    for i, (text, want) in enumerate(cases):
+        assert {r["license"] for r in found if r["doc_id"] == i} == want, text
+
+
+def test_matches_equal_those_of_all_windows(spark):
+    """Without bands: every window is compared with every notice."""
+    draw, vocabulary = random.Random(18), [f"term{i}" for i in range(400)]
+    notices = [(f"L{n}", " ".join(draw.sample(vocabulary, n))) for n in (5, 8, 13, 30, 64)]
+    texts = []
+    for _ in range(120):
+        words = draw.choices(vocabulary, k=draw.randint(0, 150))
+        for _, wording in draw.sample(notices, 2):
+            copy = [w if draw.random() > 0.03 else "changed" for w in wording.split()]
+            at = draw.randint(0, len(words))
+            words[at:at] = copy
+        texts.append(" ".join(words))
+
+    def shingles(words):
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    want = {}
+    for doc, text in enumerate(texts):
+        words = text.split()
+        for name, wording in notices:
+            wanted = shingles(wording.split())
+            size = next(s for s in (8, 16, 32, 64) if s >= len(wording.split()))
+            step = size // 8
+            best = max(len(wanted & shingles(words[at:at + size + step])) for at in range(0, max(len(words) - size, 0) + step, step)) / len(wanted)
+            if best >= 0.8:
+                want[doc, name] = round(best, 9)
+    found = find_notices(documents(spark, texts), notices).collect()
+    assert {(r["doc_id"], r["license"]): round(r["containment"], 9) for r in found} == want and len(want) > 100
+
+
+def test_notices_of_unfit_length_are_refused(spark):
+    for wording in ("Use it freely.", "word " * 513):
+        with pytest.raises(ValueError):
+            find_notices(documents(spark, ["any"]), [("Own", wording)])
+
+
+def test_repeated_rows_count_once(spark):
+    docs = documents(spark, ["Released under the MIT License."])
+    assert find_notices(docs.union(docs)).count() == 1
