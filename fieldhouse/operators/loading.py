@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldhouse.operators.ordering import in_order
 from fieldhouse.session import file_system
@@ -23,7 +24,7 @@ CLOCK_TICK = 0.01
 ROWS_PER_FILE = 1_000_000
 
 
-def completed_runs(spark: SparkSession, table_dir: str) -> list[str]:
+def completed_runs(spark: SparkSession, table_dir: str, prefix: str = "run-") -> list[str]:
     """The completed run folders under a folder, oldest first."""
     fs, root = file_system(spark, table_dir)
     if not fs.exists(root):
@@ -31,7 +32,7 @@ def completed_runs(spark: SparkSession, table_dir: str) -> list[str]:
     done = []
     for status in fs.listStatus(root):
         child = status.getPath()
-        if status.isDirectory() and child.getName().startswith("run-"):
+        if status.isDirectory() and child.getName().startswith(prefix):
             marker = child.suffix(f"/{_SUCCESS}")
             if fs.exists(marker):
                 done.append((fs.getFileStatus(marker).getModificationTime(), child.getName(), child.toString()))
@@ -39,8 +40,8 @@ def completed_runs(spark: SparkSession, table_dir: str) -> list[str]:
 
 
 def completed_load(spark: SparkSession, table_dir: str) -> str | None:
-    """The first completed run folder under a table's folder, or None when no load finished."""
-    return next(iter(completed_runs(spark, table_dir)), None)
+    """The folder that holds a table: its latest refresh, else the first load that finished, else None."""
+    return next(iter(completed_runs(spark, table_dir, "refresh-")[::-1] + completed_runs(spark, table_dir)), None)
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
@@ -50,6 +51,13 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`{where}")
 
 
+def _write(df: DataFrame, target: str, order: list[str] | None) -> None:
+    by = [c for c in order or [] if c in df.columns]
+    if by:
+        df = df.repartitionByRange(*by).sortWithinPartitions(*by)
+    df.write.mode("errorifexists").parquet(target)
+
+
 def load_if_absent(spark: SparkSession, df, namespace: str, table: str, base_dir: str, order: list[str] | None = None) -> bool:
     """Create `namespace.table` from df unless it exists; return True when this call created it.
 
@@ -73,10 +81,7 @@ def load_if_absent(spark: SparkSession, df, namespace: str, table: str, base_dir
         target = f"{table_dir}/run-{uuid.uuid4().hex[:12]}"
         if callable(df):
             df = df()
-        by = [c for c in order or [] if c in df.columns]
-        if by:
-            df = df.repartitionByRange(*by).sortWithinPartitions(*by)
-        df.write.mode("errorifexists").parquet(target)
+        _write(df, target, order)
         time.sleep(CLOCK_TICK)  # by now every load that finished no later than this one can be seen
         previous = completed_load(spark, table_dir)
         created = previous.endswith(target.rsplit("/", 1)[-1])
@@ -86,6 +91,40 @@ def load_if_absent(spark: SparkSession, df, namespace: str, table: str, base_dir
     return created
 
 
+def replace_rows(spark: SparkSession, df: DataFrame, namespace: str, table: str, base_dir: str, order: list[str] | None = None) -> tuple[int, int, int, int]:
+    """Bring a table that load_if_absent made to the rows and columns of df, and tell (rows before, added, removed, rows after).
+
+    added and removed are the fewest rows that turn the old table into the new one; rows are equal if all columns are, in
+    the new types. The rows are written to a folder of their own, and then the table's location changes, so a refresh
+    that was stopped changes nothing and queries that are running keep their files. A table that is missing is loaded.
+    """
+    if load_if_absent(spark, df, namespace, table, base_dir, order):
+        loaded = spark.table(f"`{namespace}`.`{table}`").count()
+        return 0, loaded, 0, loaded
+    if spark.catalog.getTable(f"{namespace}.{table}").tableType != "EXTERNAL":
+        raise ValueError(f"{namespace}.{table} isn't an external table, so its rows can't be replaced without deleting them")
+    qualified, target = f"`{namespace}`.`{table}`", f"{base_dir.rstrip('/')}/{table}/refresh-{uuid.uuid4().hex[:12]}"
+    _write(df, target, order)
+    old, new = spark.table(qualified), spark.read.schema(df.schema).parquet(target)
+    types = {f.name.lower(): f.dataType for f in [*old.schema, *new.schema]}
+
+    def rows(side: DataFrame, sign: int) -> DataFrame:
+        present = {c.lower() for c in side.columns}
+        values = [(F.col(f"`{c}`").try_cast(t) if c in present else F.lit(None).cast(t)).alias(f"c{i}") for i, (c, t) in enumerate(types.items())]
+        return side.select(F.struct(*values).alias("row"), F.lit(sign).alias("copies"))
+
+    copies = rows(new, 1).unionAll(rows(old, -1)).groupBy("row").agg(F.sum("copies").alias("copies"))
+    added, removed = copies.agg(*[F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0)) for n in (F.col("copies"), -F.col("copies"))]).first()
+    counts = old.count(), added, removed, new.count()
+    if old.dtypes != new.dtypes:  # the data stays where it is when an external table is dropped
+        spark.sql(f"DROP TABLE {qualified}")
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{target}'")
+    elif added or removed:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{target}'")
+    spark.catalog.refreshTable(qualified)
+    return counts
+
+
 def table_row_count(spark: SparkSession, namespace: str, table: str) -> int | None:
     if not spark.catalog.tableExists(f"{namespace}.{table}"):
         return None

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import duckdb
 
@@ -105,3 +106,53 @@ def test_warehouse_views_outlast_the_session(spark, odd):
     other.sql(f"INSERT INTO {namespace}.loaded_teams SELECT * FROM {namespace}.loaded_teams LIMIT 1")
     # read where it was written, as other sessions keep their list of the table's files until REFRESH TABLE
     assert other.table(f"{namespace}.dim_teams").count() == report["dim_teams"].row_count + 1
+
+
+def test_game_facts(spark, tmp_path, odd):
+    # games made up for the test: the archive holds one twice with different turnovers
+    page = ("<table><tr><th>Date</th><th>Winning team</th><th></th><th>Losing team</th><th>Pts W</th><th>Pts L</th><th>Yds W</th><th>TO W</th><th>Yds L</th><th>TO L</th></tr>"
+            "<tr><td>September 7</td><td>Owls</td><td>@</td><td>Bees</td><td>10</td><td>3</td><td>310</td><td>0</td><td>-4</td><td>many</td></tr>"
+            "<tr><td>January 3</td><td>Cats</td><td></td><td>Bees</td><td>7</td><td>0</td><td>200</td><td>1</td><td>150</td><td>2</td></tr>"
+            "<tr><td>January 3</td><td>Cats</td><td></td><td>Bees</td><td></td><td></td><td>200</td><td>3</td><td></td><td>2</td></tr></table>")
+    spark.createDataFrame([("https://example.org/l/years/2020/games.htm", dt.datetime(2021, 2, 1), 200, page)],
+                          "page_url string, fetched_at timestamp, http_status int, body string").write.parquet(str(tmp_path / "season_pages.parquet"))
+    lines = [(dt.date(2020, 9, 7), "Bees", "Owls", 3, 10, "OW", -2.5, " 41.5 "), (dt.date(2021, 1, 3), "Cats", "Bees", 7, 0, "CA", -3.0, "40"),
+             (dt.date(2021, 1, 3), "Cats", "Bees", 7, 0, "CA", -4.0, "40"), (dt.date(2021, 2, 1), "Cats", "Owls", None, None, "PICK", 0.0, None)]
+    spark.createDataFrame(lines, "schedule_date date, team_home string, team_away string, score_home long, score_away long, team_favorite_id string, "
+                                 "spread_favorite double, over_under_line string").write.parquet(str(tmp_path / "game_lines.parquet"))
+    spark.createDataFrame([("Owls", "OW"), ("Cats", "CA"), ("Cats", "CA")], "team_name string, team_id string").write.parquet(str(tmp_path / "teams.parquet"))
+    spark.read.parquet(f"{odd}/odds_workbooks.parquet").limit(0).write.parquet(str(tmp_path / "odds_workbooks.parquet"))
+    got = [tuple(r) for r in crosswalk.game_facts(spark, str(tmp_path)).orderBy("game_date").collect()]
+    assert got == [
+        (dt.date(2020, 9, 7), "Bees", "Owls", 2020, 3, 10, 2.5, 41.5, None, None, -4, 310, None, 0),
+        (dt.date(2021, 1, 3), "Cats", "Bees", 2020, 7, 0, None, 40.0, None, None, 200, 150, None, 2),
+        (dt.date(2021, 2, 1), "Cats", "Owls", 2020, None, None, 0.0, None, None, None, None, None, None, None)]
+
+
+def test_game_history_equals_a_replay_of_the_landings(spark, tmp_path):
+    draw, rows = random.Random(5), []  # landings made up for the test
+    for n in range(14):
+        games = [(draw.choice(["1/1/2020", "1/2/2020", ""]), draw.choice("AB"), "C", draw.choice(["", "1", "2"])) for _ in range(4)]
+        text = "schedule_date,team_home,team_away,score_home\n" + "".join(",".join(g) + "\n" for g in games)
+        rows.append((f"drops/lines_{2000 + n % 3}.csv", dt.datetime(2020, 2, 1 + n // 2), text, games))
+    schema = "file_name string, landed_at timestamp, content string"
+    history = {}
+    for name, landed, _, games in sorted(rows):
+        for date, home, away, score in games:
+            if date:
+                history.setdefault((date, home, away), {})[landed] = score  # a later file or record replaces an earlier one
+    want = set()
+    for key, landings in history.items():
+        times = sorted(landings)
+        starts = [t for i, t in enumerate(times) if i == 0 or landings[t] != landings[times[i - 1]]]
+        want |= {(key, landings[t], t, end) for t, end in zip(starts, [*starts[1:], None])}
+    store = str(tmp_path / "store")
+    for part, count in enumerate((6, 14, 14)):  # the history is kept in a folder from run to run
+        tables = tmp_path / str(part)
+        spark.createDataFrame([r[:3] for r in rows[:count]], schema).write.parquet(str(tables / "csv_drops.parquet"))
+        got = line_files.game_line_history(spark, str(tables), store)
+    found = [((f"{r.schedule_date.month}/{r.schedule_date.day}/2020", r.team_home, r.team_away), "" if r.score_home is None else str(r.score_home), r.valid_from, r.valid_to)
+             for r in got.collect()]
+    assert len(found) == len(want) and set(found) == want
+    current = line_files.line_results_upsert(spark, str(tables))
+    assert sorted(map(str, got.where("valid_to IS NULL").select(*current.columns).collect())) == sorted(map(str, current.collect()))
