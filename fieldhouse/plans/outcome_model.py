@@ -10,7 +10,7 @@ the reported accuracy is measured on games the model never saw, next to the majo
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fieldhouse.functions.numbers import decimal_or_null
 from fieldhouse.operators.dedup import distinct_rows
 from fieldhouse.plans.betting import with_favorite_side
-from fieldhouse.session import materialize
+from fieldhouse.session import fresh_work_dir, materialize
 from fieldhouse.sources.tables import read_table
 
 HELD_OUT_SEASONS = 5
@@ -77,6 +77,14 @@ def _pipeline(label: str) -> Pipeline:
     ])
 
 
+def _fitted(train: DataFrame, label: str) -> PipelineModel:
+    """The model, saved and read again. A model fresh from training holds its session, which can't be sent to tasks
+    once any DataFrame of that session was observed."""
+    path = fresh_work_dir(train.sparkSession, "outcome-model")
+    _pipeline(label).fit(train).save(path)
+    return PipelineModel.load(path)
+
+
 def evaluate_target(rows: DataFrame, label: str, test_from_season: int) -> tuple:
     data = rows.where(F.col(label).isNotNull())
     train = data.where(F.col("season_key") < test_from_season).persist()
@@ -85,8 +93,7 @@ def evaluate_target(rows: DataFrame, label: str, test_from_season: int) -> tuple
         n_train, positives = train.agg(F.count(F.lit(1)), F.sum(label)).first()
         if not n_train:
             return label, 0, test.count(), None, None, None
-        model = _pipeline(label).fit(train)
-        scored = model.transform(test)
+        scored = _fitted(train, label).transform(test)
         stats = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col(label)).alias("hit"),
                            F.sum(label).alias("pos")).first()
         majority = 1.0 if positives * 2 >= n_train else 0.0

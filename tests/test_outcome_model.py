@@ -1,6 +1,7 @@
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from fieldhouse.plans.outcome_model import HELD_OUT_SEASONS, feature_rows, line_outcome_model
+from fieldhouse.plans.outcome_model import HELD_OUT_SEASONS, INDICATORS, MEASURED, evaluate_target, feature_rows, line_outcome_model
 
 
 def test_held_out_accuracy(spark, odd):
@@ -19,3 +20,14 @@ def test_held_out_accuracy(spark, odd):
     # more common outcome on seasons it never saw.
     assert metrics["goes_over"].test_accuracy > metrics["goes_over"].majority_baseline
     assert metrics["goes_over"].test_auc > 0.55
+
+
+def test_scores_in_a_session_with_observed_frames(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    numbers = [F.lit(0.0).alias(c) for c in [*MEASURED[1:], *[f"{m}_missing" for m in MEASURED], *INDICATORS]]
+    rows = spark.range(80).select((F.col("id") % 8).alias("season_key"), (F.col("id") % 5).cast("double").alias("spread_size"), *numbers,
+                                  F.lit("outdoor").alias("venue_type"), (F.col("id") % 5 > 2).cast("double").alias("covers"))
+    label, n_train, n_test, accuracy, baseline, _ = evaluate_target(rows, "covers", 6)
+    assert (label, n_train, n_test, accuracy, baseline) == ("covers", 60, 20, 1.0, 0.6)
