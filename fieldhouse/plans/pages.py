@@ -170,7 +170,7 @@ def page_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     games = read_table(spark, tables_dir, "game_lines").select(
         F.col("schedule_date").alias("k_date"), F.col("team_home").alias("k_home"),
         F.col("team_away").alias("k_away"), F.col("score_home").alias("k_sh"),
-        F.col("score_away").alias("k_sa")).distinct()
+        F.col("score_away").alias("k_sa")).distinct().hint("merge")  # many games in memory are large, though small in files
     keys = ["k_date", "k_home", "k_away", "k_sh", "k_sa"]
     hits = readings.join(games, keys, "left_semi").select("page_url", "row_number").distinct()
     played_n = played.groupBy("page_url").agg(F.count(F.lit(1)).alias("played"))

@@ -1,6 +1,8 @@
 import datetime as dt
 import re
 
+import pytest
+
 from fieldhouse.plans import odds, pages
 from fieldhouse.plans.betting import FAVORITE_SIDE_SQL
 from fieldhouse.sources.workbooks import first_sheet
@@ -76,3 +78,10 @@ def test_odds_reconciliation_brute_force(spark, odd):
         want[name] = (len(rows), matched, agrees)
     got = {r.file_name: (r.rows, r.matched, r.line_agrees) for r in odds.odds_line_reconciliation(spark, odd).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("job", [pages.page_line_reconciliation, odds.odds_line_reconciliation], ids=["pages", "odds"])
+def test_games_are_merged_not_broadcast(spark, sf001, capsys, job):
+    job(spark, sf001).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftSemi" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
