@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame
 
 
+#: Documents differ in size, so each core gets several tasks.
+TASKS_PER_CORE = 2
+
+
 def spread_documents(docs: DataFrame) -> DataFrame:
-    """Spread documents over as many tasks as the cluster has cores before parsing them.
+    """Spread documents evenly over the cluster's cores before parsing them.
 
-    A small table of large documents often scans as a single partition, which would parse every
-    document in one task. Round-robin placement spreads them evenly even when one page or file
-    name accounts for a large share of the documents. Inputs that already scan as enough partitions
-    are left as they are, so large tables pay no extra shuffle. The partitions are those of the plain scan
-    of the files; asking the documents' own plan would run its joins.
+    A table of large documents often has one row group, which one task reads whole, into however many
+    partitions its file is cut. So documents are always dealt out anew, round-robin, which is even also when one page or
+    file name accounts for a large share of them. Large tables get as many tasks for each partition of the plain
+    scan of their files; asking the documents' own plan would run its joins.
     """
     spark = docs.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     files = docs.inputFiles()
-    if len(files) >= cores or files and all(".parquet" in f for f in files) and spark.read.parquet(*files).rdd.getNumPartitions() >= cores:
-        return docs
-    return docs.repartition(cores)
+    scanned = spark.read.parquet(*files).rdd.getNumPartitions() if files and all(".parquet" in f for f in files) else len(files)
+    return docs.repartition(TASKS_PER_CORE * max(spark.sparkContext.defaultParallelism, scanned))
