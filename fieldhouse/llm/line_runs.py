@@ -1,15 +1,14 @@
-"""Delete later copies of runs of lines, found by prefix doubling over line ids.
+"""Delete later copies of runs of lines, found by sorting the suffixes of all texts by prefix doubling.
 
-Every line that isn't blank has an id. Positions whose id occurs more than once are grouped; a group is
-an interval of the suffix array whose suffixes share at least one line. Two neighbouring intervals of n
-lines give those of 2n lines, and two overlapping ones give those of any number in between. Only positions
-in a group are carried on, so each step handles less than the one before. All steps are DataFrame operations.
+A suffix is a text from one of its lines on. Every line that isn't blank has a rank. Suffixes of equal rank share
+their first line and are an interval of the suffix array. The ranks of two neighbouring runs of n lines, sorted as pairs,
+rank the runs of 2n lines, and two overlapping ones rank those of any number in between. Only suffixes that share
+their first n lines with another one are carried on, until none are left, so each step handles less than the one
+before. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,27 +24,28 @@ def name_of(*parts: Column | str) -> Column:
     return F.struct(F.xxhash64(*parts).alias("one"), F.xxhash64(F.lit(1), *parts).alias("other"))
 
 
-def recurring_runs(runs: DataFrame) -> DataFrame:
-    """The runs whose id occurs more than once, with `later`: the same run stands earlier, by doc_id and line.
+#: What tells texts apart, as different ones may come under one doc_id. Equal rows are one text.
+TEXT = ["doc_id", "text_id"]
+
+
+def ranked(runs: DataFrame) -> DataFrame:
+    """The runs that occur more than once, with `rank`, which sorts like `run`, and `later`: the same run stands earlier, by doc_id and line.
 
-    Ids are counted and their first places found before rows meet them, so a frequent line is no burden.
+    Ranks are written before rows meet them, so that Spark can split the join at a frequent line.
     """
-    places = runs.groupBy("run").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "nth")).alias("place"))
-    groups = places.where("copies > 1").select("run", F.col("place.doc_id").alias("first_doc"), F.col("place.nth").alias("first_nth"))
-    return runs.join(groups, "run").withColumn(
-        "later", (F.col("doc_id") > F.col("first_doc")) | (F.col("nth") > F.col("first_nth"))).drop("first_doc", "first_nth")
+    groups = runs.groupBy("run").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "nth")).alias("first")).where("copies > 1")
+    groups = materialize(groups.orderBy("run").select("run", "first", F.monotonically_increasing_id().alias("rank")), "run-ranks")
+    later = (F.col("doc_id") > F.col("first.doc_id")) | (F.col("nth") > F.col("first.nth"))
+    return runs.join(groups, "run").withColumn("later", later).drop("run", "first")
 
 
 def shortest_runs(lines: DataFrame, min_chars: int) -> DataFrame:
-    """For each line, the shortest runs with min_chars characters that start and that end with it: doc_id, nth and lines.
+    """For each line, the shortest runs with min_chars characters that start and that end with it: text, nth and size in lines.
 
     Every run with so many characters is made of such runs, and copies of it are made of the same ones.
     """
-    in_doc = Window.partitionBy("doc_id").orderBy("nth")
-    placed = lines.select("doc_id", "nth", "line", "chars", (F.col("nth") - F.row_number().over(in_doc)).alias("stretch"),
-                          F.sum("chars").over(in_doc).alias("end")).withColumn("start", F.col("end") - F.col("chars"))
-    stretch = Window.partitionBy("doc_id", "stretch")
-    found = [placed.select("doc_id", F.min("nth").over(w).alias("nth"), F.collect_list("line").over(w).alias("lines"), F.sum("chars").over(w).alias("chars"))
+    stretch = Window.partitionBy(*TEXT, "stretch")
+    found = [lines.select(*TEXT, F.min("nth").over(w).alias("nth"), F.count("*").over(w).alias("size"), F.sum(F.col("end") - F.col("start")).over(w).alias("chars"))
              for w in (stretch.orderBy("start").rangeBetween(0, min_chars - 1), stretch.orderBy("end").rangeBetween(1 - min_chars, 0))]
     return found[0].unionByName(found[1]).where(F.col("chars") >= min_chars).drop("chars").distinct()
 
@@ -55,28 +55,29 @@ def later_copies(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     Runs of any number of lines count if they have min_chars characters in all.
     """
-    lines = docs.select("doc_id", F.posexplode(F.expr(
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.expr(
         "filter(transform(split(text, '\\n', -1), (l, i) -> struct(i AS line, l AS content)), x -> x.content RLIKE '[^\\\\x09-\\\\x0D ]')")).alias("nth", "l"))
-    lines = lines.select("doc_id", "nth", "l.line", name_of("l.content").alias("run"), F.length("l.content").cast("long").alias("chars"))
-    if min_chars <= 1:  # each line of a later copy is a later copy itself
-        return recurring_runs(lines).where("later").select("doc_id", "line").distinct()
-    runs = materialize(recurring_runs(lines), "line-runs")
-    wanted = materialize(shortest_runs(runs, min_chars), "long-runs")
-    longest = wanted.agg(F.max(F.size("lines"))).first()[0] or 0
-    runs, size, copied = runs.select("doc_id", "nth", "run"), 1, []
-    while True:
-        # a run of size to 2 * size - 1 lines is named by the runs of size lines that it starts and ends with
-        some = wanted.where(F.size("lines").between(size, 2 * size - 1)).withColumn("last", F.col("nth") + F.size("lines") - size)
-        ends = runs.select("doc_id", F.col("nth").alias("last"), F.col("run").alias("last_run"))
-        named = some.join(runs, ["doc_id", "nth"]).join(ends, ["doc_id", "last"]).select(
-            "doc_id", "nth", "lines", name_of("run", "last_run", F.size("lines")).alias("run"))
-        copied.append(recurring_runs(named).where("later").select("doc_id", F.explode("lines").alias("line")))
-        if longest < 2 * size:
-            return reduce(DataFrame.unionByName, copied).distinct()
-        ahead = runs.select("doc_id", (F.col("nth") - size).alias("nth"), F.col("run").alias("next_run"))
-        doubled = runs.join(ahead, ["doc_id", "nth"]).select("doc_id", "nth", name_of("run", "next_run").alias("run"))
-        runs = materialize(recurring_runs(doubled).drop("later"), "line-runs")
+    lines = ranked(lines.select(*TEXT, "nth", "l.line", name_of("l.content").alias("run"), F.length("l.content").cast("long").alias("chars"))).distinct()
+    in_text = Window.partitionBy(*TEXT).orderBy("nth")
+    # start and end count the characters of recurring lines; a stretch is a row of such lines without a gap
+    lines = materialize(lines.withColumns({"end": F.sum("chars").over(in_text), "stretch": F.col("nth") - F.row_number().over(in_text)}).withColumn(
+        "start", F.col("end") - F.col("chars")), "recurring-lines")
+    wanted = materialize(shortest_runs(lines, min_chars), "long-runs")
+    runs, size = lines.select(*TEXT, "nth", F.lit(1).cast("long").alias("size"), "start", "end", "rank", "later"), 1
+    reached = lines.select(*TEXT, "nth", "line", F.col("nth").cast("long").alias("until"))
+    while not runs.isEmpty():
+        copies = runs.where(F.col("later") & (F.col("end") - F.col("start") >= min_chars))
+        reached = reached.unionByName(copies.select(*TEXT, "nth", F.lit(None).cast("int").alias("line"), (F.col("nth") + F.col("size")).alias("until")))
+        # a run of size + 1 to 2 * size lines is ranked by the runs of size lines that it starts and ends with
+        whole = runs.where(F.col("size") == size)
+        longer = whole.select(*TEXT, "nth", F.lit(2 * size).cast("long").alias("size")).unionByName(
+            wanted.where(F.col("size").between(size + 1, 2 * size - 1)))
+        first = whole.select(*TEXT, "nth", "start", F.col("rank").alias("first_rank"))
+        last = whole.select(*TEXT, F.col("nth").cast("long").alias("last"), "end", F.col("rank").alias("last_rank"))
+        found = longer.join(first, [*TEXT, "nth"]).withColumn("last", F.col("nth") + F.col("size") - size).join(last, [*TEXT, "last"])
+        runs = materialize(ranked(found.select(*TEXT, "nth", "size", "start", "end", F.struct("first_rank", "last_rank", "size").alias("run"))), "line-runs")
         size *= 2
+    return reached.withColumn("reach", F.max("until").over(in_text)).where("line IS NOT NULL AND reach > nth").select("doc_id", "line").distinct()
 
 
 def delete_copied_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 
+from fieldhouse.llm import line_runs
 from fieldhouse.llm.line_runs import delete_copied_lines
 from tests.llm.texts import ODD_TEXTS, documents, random_texts
 
@@ -50,3 +51,26 @@ def test_every_later_copy_goes_by_default(spark):
     rows = {r["doc_id"]: r["text"] for r in delete_copied_lines(documents(spark, texts)).collect()}
     assert [rows[i] for i in range(len(texts))] == brute_force(texts, 1)
     assert rows[len(texts) - 1] == "more\n\n"
+
+
+def test_suffixes_are_sorted_by_ever_longer_prefixes(spark, monkeypatch):
+    lengths, ranked = [], line_runs.ranked
+
+    def seen(runs):
+        out = ranked(runs)
+        if "size" in runs.columns:
+            lengths.extend(r["size"] for r in out.select("size").distinct().collect())
+        return out
+
+    monkeypatch.setattr(line_runs, "ranked", seen)
+    verse = "\n".join(f"line {i} of a verse" for i in range(9))
+    got = delete_copied_lines(documents(spark, [f"one\n{verse}", f"{verse}\ntwo"])).orderBy("doc_id")
+    assert [r["text"] for r in got.collect()] == [f"one\n{verse}", "two"]
+    assert lengths == [2, 4, 8]
+
+
+def test_documents_delivered_twice(spark):
+    verse = "a first line\na second one\na third"
+    docs = documents(spark, [verse, f"{verse}\nnew"])
+    got = delete_copied_lines(docs.union(docs), 30).orderBy("doc_id")
+    assert [r["text"] for r in got.collect()] == [verse, verse, "new", "new"]
