@@ -7,11 +7,15 @@ solution where the minimum is not unique.
 
 The home edge and the ratings of all seasons are found together by conjugate gradients on the normal
 equations. Starting from zero, these lead to the least-norm solution without looking for connected sets.
-The equations are summed once from the games; each step is one join with them and one aggregation.
+Each season is dealt to one task, which keeps its games as a few numbers each, so games are shuffled once and not at every step.
+A season with more games than a task should hold is solved by all tasks together: its equations are summed once
+from the games, and each step is one join with them and one aggregation.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +28,9 @@ from fieldhouse.sources.tables import read_table
 TOLERANCE = 1e-18
 #: Steps between two writes. Each write cuts the plan and tells whether all seasons are solved.
 STEPS_PER_WRITE = 2
+#: Games of a season that one task solves, which takes some 150 bytes for each.
+GAMES_PER_TASK = 4_000_000
+RATINGS_SCHEMA = "schedule_season bigint, team string, rating double, home_edge double"
 
 
 def written(state: DataFrame) -> tuple[DataFrame, int]:
@@ -50,17 +57,51 @@ def next_step(state: DataFrame, equations: DataFrame) -> DataFrame:
     return step.select("season", "i", "x", "r", (F.col("r") + further * F.col("p")).alias("p"), "rr", "goal")
 
 
-def margin_ratings(games: DataFrame) -> DataFrame:
+def season_ratings(games: pa.Table) -> pa.Table:
+    """The ratings of one season by conjugate gradients; the last unknown is the home edge."""
+    names = pa.chunked_array(games["team_home"].chunks + games["team_away"].chunks).combine_chunks().dictionary_encode("encode")
+    home, away = np.split(names.indices.to_numpy(), 2)
+    site, margin, teams = games["site"].to_numpy(), games["margin"].to_numpy(), len(names.dictionary)
+
+    def summed(values: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(home, values, teams) - np.bincount(away, values, teams), site @ values)
+
+    r = summed(margin)
+    x, p, rr = np.zeros(teams + 1), r, r @ r
+    goal = rr * TOLERANCE
+    while rr > goal:
+        ap = summed(p[home] - p[away] + site * p[-1])
+        pap = p @ ap
+        if pap <= 0:  # no way left to go
+            break
+        x, r = x + rr / pap * p, r - rr / pap * ap
+        before, rr = rr, r @ r
+        p = r + rr / before * p
+    season = pa.array([games["season"][0].as_py()] * teams, pa.int64())
+    return pa.table([season, names.dictionary, pa.array(x[:-1]), pa.array(np.full(teams, x[-1]))],
+                    names=["schedule_season", "team", "rating", "home_edge"])
+
+
+def margin_ratings(games: DataFrame, games_per_task: int = GAMES_PER_TASK) -> DataFrame:
     """(schedule_season, team, rating, home_edge) from completed distinct game rows.
 
     A row whose home and away team are the same says nothing about the team, only about the home edge.
     """
-    margin = (F.col("score_home") - F.col("score_away")).cast("double")
     site = F.when(F.col("stadium_neutral") == F.lit(False), 1.0).otherwise(0.0)
+    games = materialize(games.select(F.col("schedule_season").alias("season"), "team_home", "team_away", site.alias("site"),
+                                     (F.col("score_home") - F.col("score_away")).cast("double").alias("margin")), "season-results")
+    large = materialize(games.groupBy("season").count().where(F.col("count") > games_per_task).select("season"), "large-seasons")
+    found = games.join(large, "season", "left_anti").groupBy("season").applyInArrow(season_ratings, RATINGS_SCHEMA).where("team IS NOT NULL")
+    return found if large.isEmpty() else found.unionByName(shared_ratings(games.join(large, "season", "left_semi")))
+
+
+def shared_ratings(games: DataFrame) -> DataFrame:
+    """The ratings of seasons of any size, each step taken by all tasks together."""
+    site = F.col("site")
     # the unknowns of a game with their factors; the one without a team is the home edge
     unknowns = F.array(F.struct(F.lit("").alias("i"), site.alias("f")), F.struct(F.concat(F.lit("="), "team_home").alias("i"), F.lit(1.0).alias("f")),
                        F.struct(F.concat(F.lit("="), "team_away").alias("i"), F.lit(-1.0).alias("f")))
-    rows = games.select(F.col("schedule_season").alias("season"), margin.alias("y"), unknowns.alias("u"))
+    rows = games.select("season", F.col("margin").alias("y"), unknowns.alias("u"))
     left = rows.select("season", "y", "u", F.inline("u"))
     equations = materialize(left.select("season", "i", "f", F.inline("u").alias("j", "g")).groupBy("season", "i", "j").agg(
         F.sum(F.col("f") * F.col("g")).alias("w")).where("w <> 0"), "rating-equations")

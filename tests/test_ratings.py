@@ -56,6 +56,24 @@ def test_two_disconnected_sets_share_one_edge(spark):
         assert abs(got[team][1] - h) < 1e-9
 
 
+def test_seasons_are_solved_without_shuffling_games_at_each_step(spark, monkeypatch):
+    from fieldhouse.plans import ratings
+
+    # Made-up games of two seasons, one of them too large for a task.
+    rows = [(2001, "A", "B", 10, False), (2001, "B", "C", 4, False), (2002, "A", "B", 3, False), (2002, "B", "C", 1, True),
+            (2002, "C", "A", 7, False), (2002, "B", "A", 2, None)]
+    df = spark.createDataFrame([(s, h, a, m, 0, n) for s, h, a, m, n in rows],
+                               "schedule_season bigint, team_home string, team_away string, score_home bigint, score_away bigint, "
+                               "stadium_neutral boolean")
+    steps, step = [], ratings.next_step
+    monkeypatch.setattr(ratings, "next_step", lambda *a: steps.append(1) or step(*a))
+    alone = {(r.schedule_season, r.team): (r.rating, r.home_edge) for r in ratings.margin_ratings(df).collect()}
+    assert not steps
+    shared = {(r.schedule_season, r.team): (r.rating, r.home_edge) for r in ratings.margin_ratings(df, games_per_task=3).collect()}
+    assert steps and set(alone) == set(shared) == {(s, t) for s in (2001, 2002) for t in "ABC"}
+    assert all(abs(x - y) < 1e-9 for k in alone for x, y in zip(alone[k], shared[k]))
+
+
 def test_a_team_against_itself_only_informs_the_home_edge(spark):
     from fieldhouse.plans.ratings import margin_ratings
 
