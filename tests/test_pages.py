@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from fieldhouse.functions.names import header_names, snake_name
 from fieldhouse.plans import pages
+from fieldhouse.sources import html_tables
 from fieldhouse.sources.html_tables import parse_first_table
 from tests.conftest import assert_same_rows, canon, duck
 
@@ -49,6 +50,20 @@ def test_leading_th_rows_are_the_header_without_thead():
     assert names == ["Week", "Day"] and rows == [["1", "Sun"]]
 
 
+def test_plain_rows_need_no_call_for_each_tag(monkeypatch):
+    plain = '<tr class="x"><th scope="row">1</th><td><a href="/t">A &amp; B</a> c<td>&nbsp;</td></tr>\n'
+    calls, start = [], html_tables._FirstTableParser.handle_starttag
+    monkeypatch.setattr(html_tables._FirstTableParser, "handle_starttag", lambda self, tag, attrs: calls.append(tag) or start(self, tag, attrs))
+    names, rows, _ = parse_first_table(f"<table><tbody><tr><td colspan=3>top</td></tr>{plain * 50}<tr><td style='display:none'>x</td><td>y</table>")
+    assert rows == [["top"] * 3, *[["1", "A & B c", None]] * 50, ["y", None, None]]
+    assert len(calls) < 10
+
+
+def test_rows_without_end_tags_before_a_hidden_row():
+    page = "<table><tr><td>a<td>b<tr style='display:none'><td>c<tr><td>d</table>"
+    assert parse_first_table(page)[1] == parse_first_table(page.replace("<td>", "<td >"))[1]  # the second has no plain row
+
+
 cell_text = st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cc", "Zs", "Zl", "Zp")), min_size=1,
                     max_size=12)
 
