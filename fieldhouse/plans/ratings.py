@@ -136,7 +136,7 @@ def rating_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     games = read_table(spark, tables_dir, "game_lines")
     teams = read_table(spark, tables_dir, "teams")
-    done = distinct_rows(games).where(F.col("score_home").isNotNull() & F.col("score_away").isNotNull())
+    done = materialize(distinct_rows(games).where(F.col("score_home").isNotNull() & F.col("score_away").isNotNull()), "played-games")
     ratings = materialize(margin_ratings(done), "season-ratings")
     prior = ratings.select((F.col("schedule_season") + 1).alias("schedule_season"), "team", "rating", "home_edge")
     home = prior.select("schedule_season", F.col("team").alias("team_home"), F.col("rating").alias("r_home"),
