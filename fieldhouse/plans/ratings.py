@@ -168,7 +168,7 @@ def upcoming_game_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     season's results so far; null if either team has no rating yet. line_gap is above 0 where the forecast is better for
     the home team than the line is.
     """
-    games = distinct_rows(read_table(spark, tables_dir, "game_lines"))
+    games = materialize(distinct_rows(read_table(spark, tables_dir, "game_lines")), "distinct-games")
     finished = F.col("score_home").isNotNull() & F.col("score_away").isNotNull()
     ahead = games.where(~finished)
     seasons = ahead.select("schedule_season").distinct()  # other seasons need no ratings
