@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from collections.abc import Iterator
 from functools import cache, lru_cache
 
@@ -56,18 +57,21 @@ class TextEncoder:
 
     def _word(self, word: str) -> bytes:
         rest = word[1:] if word[:1] == "\n" else word
-        if not rest or rest.split() != [rest] or any(m in rest for m in self.marks):
+        if rest.split() != [rest]:
             raise LookupError("the words of this text can't be encoded one by one")
-        return np.array(self.encode_word(word if word[0] == "\n" else " " + word), "<u4").tobytes()
+        ids = self.encode_word(word if word[0] == "\n" else " " + word)
+        return struct.pack(f"<{len(ids)}I", *ids)  # for so few numbers an array costs more
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        try:
-            return b"".join(map(self.words.__getitem__, ("\n" + text).replace("\n", " \n")[1:].split(" ")))[self.line_break:]
-        except LookupError:
-            return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if not any(m in text for m in self.marks):
+            try:
+                return b"".join(map(self.words.__getitem__, ("\n" + text).replace("\n", " \n")[1:].split(" ")))[self.line_break:]
+            except LookupError:
+                pass
+        return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @cache
