@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldhouse.functions.inference import CSV_CANDIDATES, apply_types, infer_types
+from fieldhouse.functions.inference import CSV_CANDIDATES, apply_types, infer_named_types
 from fieldhouse.functions.names import FILE, file_first, named_cell, snake_name, with_named_cells
 from fieldhouse.operators.loading import export_csv, load_if_absent, read_csv_export
 from fieldhouse.operators.snapshots import SnapshotTable
@@ -93,8 +93,8 @@ def games_from_rows(named_rows: DataFrame, with_page: bool = False) -> DataFrame
     cell_columns = [c for c in columns if c != YEAR]
     tagged = with_named_cells(body, cell_columns, F.col("page_url").alias(FILE), url_year(F.col("page_url")).alias(YEAR)).select(
         FILE, *[F.col(f"`{c}`") for c in columns])
-    types = infer_types(tagged, cell_columns, CSV_CANDIDATES)
-    typed = apply_types(tagged, types)
+    types = infer_named_types(body, CSV_CANDIDATES)
+    typed = apply_types(tagged, {c: types[c] for c in cell_columns if c in types})
     return file_first(typed, "page_url") if with_page else typed.drop(FILE)
 
 

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fieldhouse.functions.inference import infer_named_types
 from fieldhouse.functions.names import header_names, snake_name
 from fieldhouse.plans import pages
 from fieldhouse.sources import html_tables
@@ -209,3 +210,10 @@ def test_hidden_rows_and_cells_are_skipped_even_without_end_tags():
     page = ('<table><tr><th>A<th>B<tr style="display:none"><td>x<td>y<tr><td>1<td>2'
             '<tr><td>3<td style="display: none">h<td>4</table>')
     assert parse_first_table(page) == (["A", "B"], [["1", "2"], ["3", "4"]], None)
+
+
+def test_types_are_found_without_looking_up_columns(spark):
+    """Made-up rows of two layouts: a column that one lacks, a null, a code with a leading zero."""
+    rows = spark.createDataFrame([(["pts", "code"], ["24", "02035"]), (["code", "day", "pts"], ["17", "2021-11-08", None]),
+                                  (["pts", "day"], ["3.5", "9/8/2018"])], "names array<string>, cells array<string>")
+    assert infer_named_types(rows) == {"pts": "DOUBLE", "code": "STRING", "day": "DATE"}
