@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fieldhouse.functions import inference
 from fieldhouse.functions.inference import infer_named_types
 from fieldhouse.functions.names import header_names, snake_name
 from fieldhouse.plans import pages
@@ -217,3 +218,14 @@ def test_types_are_found_without_looking_up_columns(spark):
     rows = spark.createDataFrame([(["pts", "code"], ["24", "02035"]), (["code", "day", "pts"], ["17", "2021-11-08", None]),
                                   (["pts", "day"], ["3.5", "9/8/2018"])], "names array<string>, cells array<string>")
     assert infer_named_types(rows) == {"pts": "DOUBLE", "code": "STRING", "day": "DATE"}
+
+
+def test_types_that_first_rows_rule_out_are_not_tested_on_the_others(spark, monkeypatch):
+    tested, count = [], inference._entry_counts
+    monkeypatch.setattr(inference, "FIRST_ROWS", 2)
+    monkeypatch.setattr(inference, "_entry_counts", lambda entries, candidates, ruled_out=None: tested.append(ruled_out) or count(entries, candidates, ruled_out))
+    rows = spark.createDataFrame([(["n", "text", "late"], [n, "x", late]) for n, late in (("1", None), ("2.5", "3"), ("7", "4"), ("8", "y"))],
+                                 "names array<string>, cells array<string>").coalesce(1)
+    assert infer_named_types(rows.unionByName(spark.createDataFrame([(["new"], ["true"])], rows.schema))) == {
+        "n": "DOUBLE", "text": "STRING", "late": "STRING", "new": "BOOLEAN"}
+    assert tested[0] is None and set(tested[1]["BIGINT"]) == {"n", "text"} and tested[1]["DOUBLE"] == ["text"]
